@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewise.functions.cleansing import strip_outer
+
 # A trailing "(S - E)" group: S four digits starting with 1 or 2, spaces around
 # the dash optional, E the text up to the closing parenthesis. The greedy name
 # group makes the match take the last such group, so parentheses inside the
@@ -23,7 +25,7 @@ def extract_period(df: DataFrame, colname: str = "Description") -> DataFrame:
     matched = text.rlike(PERIOD_PATTERN)
     return df.withColumns(
         {
-            "CarrierName": F.when(matched, F.trim(F.regexp_extract(text, PERIOD_PATTERN, 1))),
+            "CarrierName": F.when(matched, strip_outer(F.regexp_extract(text, PERIOD_PATTERN, 1))),
             "OperationsStartYear": F.when(
                 matched, F.regexp_extract(text, PERIOD_PATTERN, 2).try_cast("smallint")
             ),
