@@ -100,12 +100,12 @@ def strip_outer(c: ColumnOrName) -> Column:
 
 def parse_iso_date(c: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` text forming a real date, else NULL."""
-    return F.try_to_date(_col(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(c), "yyyy-MM-dd")
 
 
 def parse_date(c: ColumnOrName, formats: Iterable[str] = ("yyyy-MM-dd",)) -> Column:
     """The first of ``formats`` that parses the text to a real date, else NULL."""
-    return F.coalesce(*[F.try_to_date(_col(c), F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(_col(c), fmt) for fmt in formats])
 
 
 def null_sentinel(c: ColumnOrName, sentinel) -> Column:

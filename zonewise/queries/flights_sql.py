@@ -12,7 +12,7 @@ from __future__ import annotations
 _WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
-def _int(col: str, sql_type: str) -> str:
+def whole_number_sql(col: str, sql_type: str) -> str:
     """Whole-number text within the type's range, else NULL."""
     return (
         f"CASE WHEN regexp_full_match({col}, '[ \\t\\r\\n]*[+-]?[0-9]+[ \\t\\r\\n]*') "
@@ -21,7 +21,7 @@ def _int(col: str, sql_type: str) -> str:
 
 
 def _clock(col: str) -> str:
-    v = f"CAST({_int(col, 'SMALLINT')} AS INTEGER)"
+    v = f"CAST({whole_number_sql(col, 'SMALLINT')} AS INTEGER)"
     return f"CAST(({v}) // 100 * 60 + ({v}) % 100 AS SMALLINT)"
 
 
@@ -35,19 +35,19 @@ _CLEAN_COLUMNS = [
     f"{_clock('ArrTime')} AS ArrTime",
     f"{_clock('CRSArrTime')} AS CRSArrTime",
     "UniqueCarrier",
-    f"{_int('FlightNum', 'SMALLINT')} AS FlightNum",
+    f"{whole_number_sql('FlightNum', 'SMALLINT')} AS FlightNum",
     "NULLIF(TailNum, 'NA') AS TailNum",
-    *[f"{_int(c, 'SMALLINT')} AS {c}" for c in ("ActualElapsedTime", "CRSElapsedTime", "AirTime", "ArrDelay", "DepDelay")],
+    *[f"{whole_number_sql(c, 'SMALLINT')} AS {c}" for c in ("ActualElapsedTime", "CRSElapsedTime", "AirTime", "ArrDelay", "DepDelay")],
     "Origin",
     "Dest",
-    f"{_int('Distance', 'INTEGER')} AS Distance",
-    f"{_int('TaxiIn', 'SMALLINT')} AS TaxiIn",
-    f"{_int('TaxiOut', 'SMALLINT')} AS TaxiOut",
+    f"{whole_number_sql('Distance', 'INTEGER')} AS Distance",
+    f"{whole_number_sql('TaxiIn', 'SMALLINT')} AS TaxiIn",
+    f"{whole_number_sql('TaxiOut', 'SMALLINT')} AS TaxiOut",
     f"{_flag('Cancelled')} AS Cancelled",
     "NULLIF(CancellationCode, 'NA') AS CancellationCode",
     f"{_flag('Diverted')} AS Diverted",
-    *[f"{_int(c, 'SMALLINT')} AS {c}" for c in ("CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay")],
-    f"TRY(make_date({_int('Year', 'SMALLINT')}, {_int('Month', 'TINYINT')}, {_int('DayofMonth', 'TINYINT')})) AS Date",
+    *[f"{whole_number_sql(c, 'SMALLINT')} AS {c}" for c in ("CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay")],
+    f"TRY(make_date({whole_number_sql('Year', 'SMALLINT')}, {whole_number_sql('Month', 'TINYINT')}, {whole_number_sql('DayofMonth', 'TINYINT')})) AS Date",
 ]
 
 CLEAN_FLIGHTS_SQL = "SELECT " + ",\n       ".join(_CLEAN_COLUMNS) + "\nFROM raw_flights"
@@ -59,9 +59,9 @@ SELECT Code, Description,
        CASE WHEN regexp_matches(Description, '{_PERIOD}')
             THEN regexp_replace(regexp_extract(Description, '{_PERIOD}', 1), '{_WS}', '', 'g') END AS CarrierName,
        CASE WHEN regexp_matches(Description, '{_PERIOD}')
-            THEN {_int(f"regexp_extract(Description, '{_PERIOD}', 2)", 'SMALLINT')} END AS OperationsStartYear,
+            THEN {whole_number_sql(f"regexp_extract(Description, '{_PERIOD}', 2)", 'SMALLINT')} END AS OperationsStartYear,
        CASE WHEN regexp_matches(Description, '{_PERIOD}')
-            THEN {_int(f"regexp_extract(Description, '{_PERIOD}', 3)", 'SMALLINT')} END AS OperationsEndYear
+            THEN {whole_number_sql(f"regexp_extract(Description, '{_PERIOD}', 3)", 'SMALLINT')} END AS OperationsEndYear
 FROM raw_carriers
 """
 
@@ -81,7 +81,7 @@ MASTER_FLIGHTS_SQL = _WITH_CLEAN + _MASTER_SELECT
 
 _WITH_MASTER = _WITH_CLEAN + f", master AS ({_MASTER_SELECT})\n"
 
-def _holiday(d: str) -> str:
+def holiday_test(d: str) -> str:
     """Belgian holiday test of a date column: a fixed day, or Easter Sunday plus
     1, 39 or 50 days, with Easter by the anonymous Gregorian computus."""
     y = f"CAST(year({d}) AS INTEGER)"
@@ -100,7 +100,7 @@ def _holiday(d: str) -> str:
     return f"COALESCE(({fixed}) OR ({movable}), false)"
 
 
-MASTER_FLIGHTS_HOLIDAYS_SQL = _WITH_MASTER + f"SELECT *, {_holiday('Date')} AS is_belgian_holiday FROM master"
+MASTER_FLIGHTS_HOLIDAYS_SQL = _WITH_MASTER + f"SELECT *, {holiday_test('Date')} AS is_belgian_holiday FROM master"
 
 DELAY_RATE_BY_WEEKDAY_SQL = _WITH_MASTER + """
 SELECT CAST(dayofweek(Date) + 1 AS INTEGER) AS weekday, count(*) AS flights,
@@ -266,7 +266,7 @@ def _invalid(c: str) -> str:
     present = f"{c} IS NOT NULL AND {c} <> 'NA'"
     if c in ("Cancelled", "Diverted"):
         return f"count(*) FILTER (WHERE {present} AND {c} NOT IN ('0', '1'))"
-    return f"count(*) FILTER (WHERE {present} AND ({_int(c, _RAW_TYPES.get(c, 'SMALLINT'))}) IS NULL)"
+    return f"count(*) FILTER (WHERE {present} AND ({whole_number_sql(c, _RAW_TYPES.get(c, 'SMALLINT'))}) IS NULL)"
 
 
 VALIDATE_RAW_FLIGHTS_SQL = "\nUNION ALL\n".join(
@@ -276,9 +276,9 @@ VALIDATE_RAW_FLIGHTS_SQL = "\nUNION ALL\n".join(
 ) + f"""
 UNION ALL
 SELECT 'Date', CAST(0 AS BIGINT), CAST(0 AS BIGINT), count(*) FILTER (
-  WHERE ({_int('Year', 'SMALLINT')}) IS NOT NULL AND ({_int('Month', 'TINYINT')}) IS NOT NULL
-    AND ({_int('DayofMonth', 'TINYINT')}) IS NOT NULL
-    AND TRY(make_date({_int('Year', 'SMALLINT')}, {_int('Month', 'TINYINT')}, {_int('DayofMonth', 'TINYINT')})) IS NULL)
+  WHERE ({whole_number_sql('Year', 'SMALLINT')}) IS NOT NULL AND ({whole_number_sql('Month', 'TINYINT')}) IS NOT NULL
+    AND ({whole_number_sql('DayofMonth', 'TINYINT')}) IS NOT NULL
+    AND TRY(make_date({whole_number_sql('Year', 'SMALLINT')}, {whole_number_sql('Month', 'TINYINT')}, {whole_number_sql('DayofMonth', 'TINYINT')})) IS NULL)
 FROM raw_flights
 """
 
@@ -340,4 +340,4 @@ UNION ALL SELECT y, make_date(y, 12, 25), 'Christmas Day' FROM easter
 
 LABEL_WEEKEND_SQL = f"SELECT *, dayofweek(Date) IN (0, 6) AS is_weekend FROM ({CLEAN_FLIGHTS_SQL}) c"
 
-LABEL_HOLIDAYS_SQL = f"SELECT *, {_holiday('Date')} AS is_belgian_holiday FROM ({CLEAN_FLIGHTS_SQL}) c"
+LABEL_HOLIDAYS_SQL = f"SELECT *, {holiday_test('Date')} AS is_belgian_holiday FROM ({CLEAN_FLIGHTS_SQL}) c"
