@@ -95,13 +95,14 @@ def latest_episode_sessions(series: DataFrame) -> DataFrame:
     return rows_at_group_max(_with_keys(series), SEASON_KEYS, "episode").select(*SERIES_SESSION_COLUMNS)
 
 
-def binge_watchers(series: DataFrame, max_days: int = 7) -> DataFrame:
+def binge_watchers(series: DataFrame, max_days: int = 7, keep_season: bool = False) -> DataFrame:
     """Pairs of a first-episode viewing and a viewing of the season's highest episode seen.
 
     Every episode-0001 row pairs with every row at the group's highest episode;
     ``days_spread`` counts calendar days from the first to the last viewing
     (negative when the last came earlier) and pairs up to ``max_days`` are kept.
-    A season seen only at episode 1 pairs its rows with themselves.
+    A season seen only at episode 1 pairs its rows with themselves. With
+    ``keep_season`` the season key is kept as a last column.
     """
     keyed = _with_keys(series)
     last = rows_at_group_max(keyed, SEASON_KEYS, "episode", max_name="max_episode").select(
@@ -116,7 +117,8 @@ def binge_watchers(series: DataFrame, max_days: int = 7) -> DataFrame:
     )
     pairs = first.join(last, list(SEASON_KEYS), "inner")
     spread = F.datediff(F.to_date("last_date"), F.to_date("first_date"))
-    return pairs.withColumn("days_spread", spread).where(F.col("days_spread") <= max_days).select(*BINGE_COLUMNS)
+    out = pairs.withColumn("days_spread", spread).where(F.col("days_spread") <= max_days)
+    return out.select(*BINGE_COLUMNS, "season") if keep_season else out.select(*BINGE_COLUMNS)
 
 
 def binge_share_by_series(series: DataFrame, binges: DataFrame) -> DataFrame:
