@@ -161,3 +161,13 @@ def test_holiday_join_with_given_calendar(spark):
     calendar = spark.createDataFrame([(dt.date(2019, 1, 2),), (dt.date(2019, 1, 2),)], "date date")
     got = sorted(tuple(r) for r in holidays.label_holidays_join(df, "date", calendar).collect())
     assert got == [(dt.date(2019, 1, 1), False), (dt.date(2019, 1, 2), True)]
+
+
+def test_parameterized_udf_and_map_rows(spark):
+    from zonewise.operators.udfs import map_rows, parameterized_udf
+
+    cut = parameterized_udf(lambda s, start, length: s[start - 1:start - 1 + length], start=16, length=2)
+    df = spark.createDataFrame([("prg-0000275-00101-0005",), ("short",), (None,)], "code string")
+    assert [r[0] for r in df.select(cut("code")).collect()] == ["01", "", None]
+    mapped = map_rows(df, lambda pdf: pdf.assign(n=pdf["code"].str.len().fillna(-1).astype("int64")), "code string, n long")
+    assert sorted((r.code or "", r.n) for r in mapped.collect()) == [("", -1), ("prg-0000275-00101-0005", 22), ("short", 5)]

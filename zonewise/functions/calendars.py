@@ -74,13 +74,15 @@ def data_years(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def is_belgian_holiday_col(c: ColumnOrName) -> Column:
-    """Holiday label evaluated row by row as a native expression; False for NULL."""
+    """Holiday label evaluated row by row as a native expression; False for NULL.
+
+    Fixed days are matched on ``month * 100 + day`` and movable ones on the
+    day's offset from Easter Sunday of its year, all integer arithmetic.
+    """
     day = _col(c)
-    y = F.year(day)
-    fixed = F.struct(F.month(day), F.dayofmonth(day)).isin(
-        *[F.struct(F.lit(month), F.lit(d)) for _, month, d in FIXED_HOLIDAYS]
-    )
-    offset = F.datediff(day, easter_sunday_col(y))
+    month_day = F.month(day) * 100 + F.dayofmonth(day)
+    fixed = month_day.isin(*[month * 100 + d for _, month, d in FIXED_HOLIDAYS])
+    offset = F.datediff(day, easter_sunday_col(F.year(day)))
     movable = offset.isin(*[o for _, o in EASTER_OFFSET_HOLIDAYS])
     return F.coalesce(fixed | movable, F.lit(False))
 

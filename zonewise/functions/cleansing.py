@@ -24,12 +24,19 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Text of an optionally signed whole number with outer blanks.
+WHOLE_NUMBER_PATTERN = r"^[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*$"
+
+
 def whole_number(c: ColumnOrName, dtype: str = "int") -> Column:
     """An optionally signed whole number with outer blanks, within the range of ``dtype``.
 
     Anything else (``NA``, empty text, ``12.7``, ``1e2``, out of range, NULL) gives NULL.
+    The pattern test comes first because a failed ``try_cast`` costs an
+    exception inside the JVM; placeholder-heavy columns would pay it on most rows.
     """
-    return _col(c).try_cast(dtype)
+    text = _col(c)
+    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast(dtype))
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # partition counts from runtime statistics and splits skewed join partitions;
-# a pinned UTC session zone keeps wall-clock timestamps unshifted.
+# a pinned UTC session zone keeps wall-clock timestamps unshifted. Wide
+# cleansing projections generate long methods: above 8000 bytes of bytecode
+# the JVM no longer compiles them, so such stages fall back to per-operator
+# code that it does compile.
 DEFAULT_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
