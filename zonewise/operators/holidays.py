@@ -51,11 +51,17 @@ def label_holidays_join(
     Without ``calendar`` one is generated for the distinct years of ``colname``.
     Dates are deduplicated first, so two holidays on one day keep one row.
     """
+    key = "__holiday_date"
     if calendar is None:
         calendar = holiday_calendar(data_years(df, colname))
-    key = "__holiday_date"
-    dates = calendar.select(F.col("date").alias(key)).where(F.col(key).isNotNull()).distinct()
-    dates = bounded_broadcast(dates)
+        dates = calendar.select(F.col("date").alias(key)).distinct()
+        # A generated calendar has at most ten dates per distinct year of the
+        # date type's range, so it is small by construction: broadcast it
+        # without a counting pass over the facts.
+        dates = F.broadcast(dates)
+    else:
+        dates = calendar.select(F.col("date").alias(key)).where(F.col(key).isNotNull()).distinct()
+        dates = bounded_broadcast(dates)
     joined = df.join(dates, df[colname] == dates[key], "left")
     return joined.withColumn(label, F.col(key).isNotNull()).drop(key)
 
