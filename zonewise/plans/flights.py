@@ -15,7 +15,7 @@ from zonewise.functions.cleansing import date_from_parts, hhmm_to_minutes, null_
 from zonewise.functions.calendars import is_weekend_col
 from zonewise.functions.periods import extract_period
 from zonewise.operators.holidays import label_holidays_expr, label_holidays_join
-from zonewise.operators.joins import bounded_broadcast, in_validity, latest_valid_row, lookup_join, validity_join
+from zonewise.operators.joins import bounded_broadcast, in_validity, lookup_join, validity_join
 from zonewise.operators.metrics import grouped_rate, positive_counts, top_by
 
 CLOCK_COLUMNS = ("DepTime", "CRSDepTime", "ArrTime", "CRSArrTime")
@@ -113,31 +113,25 @@ def master_flights(flights: DataFrame, airports: DataFrame, periods: DataFrame)
 def master_flights_latest_carrier(flights: DataFrame, airports: DataFrame, periods: DataFrame) -> DataFrame:
     """Every flight exactly once, with the latest carrier period covering its year, or none.
 
-    The choice depends only on (code, year), so it is made on the distinct
-    (code, year) pairs of the facts, a small aggregate, and then attached with a
-    left equi-join; the facts are never joined to the periods directly.
+    The periods of each code travel as one small array per code (a broadcast
+    dimension); each flight keeps the valid period with the greatest start year,
+    ties to the smallest description, using array functions inside the same
+    stage. No shuffle of the facts and no extra pass over them.
     """
-    named = with_airport_names(flights, airports).withColumn("__year", F.year("Date"))
-    keys = named.select(F.col("UniqueCarrier").alias("__code"), "__year").where(
-        F.col("__code").isNotNull() & F.col("__year").isNotNull()
-    )
-    chosen = latest_valid_row(
-        periods.select(*CARRIER_COLUMNS),
-        key="Code",
-        start="OperationsStartYear",
-        end="OperationsEndYear",
-        at_values=keys,
-        at_col="__year",
-        at_key="__code",
-        order=[F.col("OperationsStartYear").desc(), F.col("Description").asc()],
-    )
-    chosen = bounded_broadcast(chosen)
-    out = named.join(
-        chosen,
-        (named["UniqueCarrier"] == chosen["__code"]) & (named["__year"] == chosen["__year"]),
-        "left",
+    named = with_airport_names(flights, airports)
+    per_code = periods.where(F.col("OperationsStartYear").isNotNull()).groupBy(F.col("Code").alias("__code")).agg(
+        F.collect_list(F.struct(*CARRIER_COLUMNS)).alias("__periods")
     )
-    return out.select(*[named[c] if c in named.columns else chosen[c] for c in MASTER_COLUMNS])
+    per_code = bounded_broadcast(per_code)
+    out = named.join(per_code, named["UniqueCarrier"] == per_code["__code"], "left")
+    year = F.year(out["Date"])
+    valid = F.filter("__periods", lambda p: in_validity(year, p["OperationsStartYear"], p["OperationsEndYear"]))
+    # The smallest (-start, description) is the latest start, ties to the smallest description.
+    ranked = F.transform(valid, lambda p: F.struct(
+        (-p["OperationsStartYear"].cast("int")).alias("k"), p["Description"].alias("d"), p.alias("p")))
+    chosen = F.array_min(ranked)["p"]
+    return out.select(*CLEAN_FLIGHT_COLUMNS, "OriginDescription", "DestinationDescription",
+                      *[chosen[c].alias(c) for c in CARRIER_COLUMNS])
 
 
 def master_flights_holidays(master: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
