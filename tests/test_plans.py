@@ -12,7 +12,10 @@ def formatted(df):
 
 
 def test_cleansing_is_one_stage_without_shuffle_or_python(spark, tables_root):
-    text = formatted(flights.clean_flights(spark, f"{tables_root}/sf0.001"))
+    from zonewise.plans.flights import clean_flights
+    from zonewise.queries.tables import read_input
+
+    text = formatted(clean_flights(read_input(spark, f"{tables_root}/sf0.001", "raw_flights")))
     assert "Exchange" not in text
     assert "Python" not in text
 

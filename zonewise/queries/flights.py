@@ -10,7 +10,7 @@ from zonewise.operators import holidays
 from zonewise.operators.metrics import null_counts, profile
 from zonewise.plans import flights as plan
 from zonewise.plans import quality, routes
-from zonewise.queries.tables import read_input
+from zonewise.queries.tables import read_input, read_landing_flights
 
 # The carrier wildcard used on the bundled tables, whose carrier names contain
 # no "American Airlines"; the pipeline functions default to that name.
@@ -19,7 +19,7 @@ SAMPLE_CARRIER_PATTERN = "%Jet%"
 
 def clean_flights(spark: SparkSession, root: str) -> DataFrame:
     """Landing flights typed into the 26 clean columns."""
-    return plan.clean_flights(read_input(spark, root, "raw_flights"))
+    return plan.clean_flights(read_landing_flights(spark, root))
 
 
 def clean_airports(spark: SparkSession, root: str) -> DataFrame:
@@ -126,16 +126,16 @@ def clean_flights_null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_raw_flights(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_raw_flights(read_input(spark, root, "raw_flights"))
+    return quality.validate_raw_flights(read_landing_flights(spark, root))
 
 
 def dedupe_raw_flights(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dedupe_raw_flights(read_input(spark, root, "raw_flights"))
+    return quality.dedupe_raw_flights(read_landing_flights(spark, root))
 
 
 def unknown_flight_codes(spark: SparkSession, root: str) -> DataFrame:
     return quality.unknown_flight_codes(
-        read_input(spark, root, "raw_flights"),
+        read_landing_flights(spark, root),
         read_input(spark, root, "raw_airports"),
         read_input(spark, root, "raw_carriers"),
     )
