@@ -49,6 +49,8 @@ def test_binge_stream_revises_pairs_when_a_higher_episode_arrives_late(spark, tm
         [row(1, t(2018, 3, 1), "01", "0001"), row(1, t(2018, 3, 2), "01", "0003")],
         [row(1, t(2018, 3, 4), "01", "0005"), row(2, t(2018, 4, 1), "02", "0001")],
         [row(1, t(2018, 3, 1, 5), "01", "0001")],
+        # A file with nothing qualifying (a film) leaves the result unchanged.
+        [(2018, 3, "films", 1, "box", 3, t(2018, 3, 1), None, "F", None)],
     ]
     landing, state, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/state", f"{tmp_out}/checkpoint"
     everything = []

@@ -5,27 +5,29 @@ an append-only sink. Binge detection is not: a viewing that arrives late can
 raise a season's highest episode and invalidate pairs already emitted. The
 binge stream therefore keeps its state as tables in the checkpoint folder and,
 for every micro-batch, recomputes the pairs of only the seasons the batch
-touched:
-
-* ``viewings/epoch=E/bucket=B``: the series viewings of batch ``E``, laid out by
-  a hash bucket of the (customer, series, season) key so a batch reads back
-  only the buckets it touches;
-* ``touched/epoch=E``: the season keys batch ``E`` recomputed;
-* ``pairs/epoch=E``: the complete pair set of those keys after batch ``E``.
-
-The current result holds, for every key, the pairs of the latest batch that
-touched it (:func:`read_binge_watchers`). Every write of batch ``E`` replaces
-its own ``epoch=E`` folder, so a batch replayed after a failure rewrites the
-same files: no loss and no duplicates.
+touched. Per season key only two kinds of viewings can ever matter again:
+episode-1 viewings and viewings of the highest episode seen so far (the
+highest episode only grows), so the state holds just those.
+
+* ``touched/epoch=E/bucket=B``: the season keys batch ``E`` recomputed, laid
+  out by a hash bucket of the key so a batch reads back only its buckets;
+* ``rows/epoch=E/bucket=B``: the relevant viewings of those keys after ``E``;
+* ``pairs/epoch=E``: the complete pair set of those keys after ``E``.
+
+For every key the current state and result are those of the latest batch
+that touched it (:func:`read_binge_watchers`). Every write of batch ``E``
+replaces its own ``epoch=E`` folder, so a batch replayed after a failure
+rewrites the same files: no loss and no duplicates.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonewise.plans.viewing import BINGE_COLUMNS, SEASON_KEYS, binge_watchers, series_sessions
+from zonewise.plans.viewing import BINGE_COLUMNS, FIRST_EPISODE, SEASON_KEYS, binge_watchers, series_sessions
 from zonewise.sources.schemas import TV_SESSIONS_DDL
 
 # Hash buckets of the season key in the viewings state table.
@@ -80,42 +82,58 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
+def _latest_state(spark: SparkSession, state: str, keys: DataFrame, buckets: list[int], epoch_id: int) -> DataFrame:
+    """Relevant viewings of ``keys`` as left by the latest earlier batch that touched each key."""
+    try:
+        touched = spark.read.parquet(f"{state}/touched")
+        rows = spark.read.parquet(f"{state}/rows")
+    except AnalysisException:
+        # No earlier batch has written state yet.
+        return None
+    earlier = (
+        touched.where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch_id))
+        .join(keys, list(SEASON_KEYS), "left_semi")
+        .groupBy(*SEASON_KEYS)
+        .agg(F.max("epoch").alias("epoch"))
+    )
+    current = rows.where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch_id))
+    return current.join(earlier, [*SEASON_KEYS, "epoch"], "left_semi").drop("epoch", "bucket")
+
+
+def _relevant(viewings: DataFrame) -> DataFrame:
+    """Episode-1 viewings and viewings of each key's highest episode."""
+    highest = viewings.groupBy(*SEASON_KEYS).agg(F.max("episode").alias("__max"))
+    joined = viewings.join(highest, list(SEASON_KEYS), "inner")
+    return joined.where((F.col("episode") == FIRST_EPISODE) | (F.col("episode") == F.col("__max"))).drop("__max")
+
+
 def binge_batch_writer(state: str, max_days: int = 7):
     """The ``foreachBatch`` function that folds one batch of series viewings into the state."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _keyed(batch).withColumn("bucket", _bucket())
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/viewings/epoch={epoch_id}")
-        keys = rows.select(*SEASON_KEYS, "bucket").distinct()
-        keys.write.mode("overwrite").parquet(f"{state}/touched/epoch={epoch_id}")
-        touched = spark.read.parquet(f"{state}/touched/epoch={epoch_id}")
-        # Bucket ids are at most STATE_BUCKETS small integers.
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            spark.createDataFrame([], binge_pairs_schema()).write.mode("overwrite").parquet(
-                f"{state}/pairs/epoch={epoch_id}"
-            )
+        rows = _keyed(batch)
+        if rows.isEmpty():
+            # Nothing qualifying arrived: no season changes, no state written.
             return
-        history = (
-            spark.read.parquet(f"{state}/viewings")
-            .where(F.col("bucket").isin(buckets) & (F.col("epoch") <= epoch_id))
-            .join(touched.select(*SEASON_KEYS), list(SEASON_KEYS), "left_semi")
+        keys = rows.select(*SEASON_KEYS).distinct().withColumn("bucket", _bucket())
+        keys.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/touched/epoch={epoch_id}")
+        keys = spark.read.parquet(f"{state}/touched/epoch={epoch_id}")
+        # Bucket ids are at most STATE_BUCKETS small integers.
+        buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
+        previous = _latest_state(spark, state, keys.select(*SEASON_KEYS), buckets, epoch_id)
+        viewings = rows if previous is None else rows.unionByName(previous)
+        _relevant(viewings).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{state}/rows/epoch={epoch_id}"
+        )
+        relevant = spark.read.parquet(f"{state}/rows/epoch={epoch_id}").drop("bucket")
+        binge_watchers(relevant, max_days, keep_season=True).write.mode("overwrite").parquet(
+            f"{state}/pairs/epoch={epoch_id}"
         )
-        pairs = binge_watchers(history.drop("bucket", "epoch"), max_days, keep_season=True)
-        pairs.write.mode("overwrite").parquet(f"{state}/pairs/epoch={epoch_id}")
 
     return process
 
 
-def binge_pairs_schema() -> str:
-    return (
-        "customerNumber bigint, programSeriesName string, first_sessionRecordStartTime timestamp_ntz, "
-        "first_date string, max_episode string, last_sessionRecordStartTime timestamp_ntz, last_date string, "
-        "days_spread int, season string"
-    )
-
-
 def start_binge_watchers_stream(
     spark: SparkSession,
     landing: str,
