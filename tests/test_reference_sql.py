@@ -33,6 +33,9 @@ CASES = [
     (flights.clean_flights_null_counts, flights_sql.CLEAN_FLIGHTS_NULL_COUNTS_SQL),
     (flights.route_distances, flights_sql.ROUTE_DISTANCES_SQL),
     (flights.route_distance_check, flights_sql.ROUTE_DISTANCE_CHECK_SQL),
+    (flights.departure_hour_delay_rate, flights_sql.DEPARTURE_HOUR_DELAY_RATE_SQL),
+    (flights.carrier_route_share, flights_sql.CARRIER_ROUTE_SHARE_SQL),
+    (flights.tail_number_utilisation, flights_sql.TAIL_NUMBER_UTILISATION_SQL),
     (flights.validate_raw_flights, flights_sql.VALIDATE_RAW_FLIGHTS_SQL),
     (flights.dedupe_raw_flights, flights_sql.DEDUPE_RAW_FLIGHTS_SQL),
     (flights.unknown_flight_codes, flights_sql.UNKNOWN_FLIGHT_CODES_SQL),

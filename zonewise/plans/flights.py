@@ -347,3 +347,41 @@ def carrier_period_overlaps(periods: DataFrame) -> DataFrame:
         F.greatest("a_OperationsStartYear", "b_OperationsStartYear").alias("overlap_start"),
         F.least("a_OperationsEndYear", "b_OperationsEndYear").alias("overlap_end"),
     )
+
+
+def departure_hour_delay_rate(clean: DataFrame) -> DataFrame:
+    """Share of delayed departures per scheduled departure hour (0-23 from CRSDepTime
+    minutes; a missing scheduled time is one NULL group)."""
+    hour = (F.col("CRSDepTime").cast("int") / 60).cast("int").alias("hour")
+    return grouped_rate(clean, [hour], F.col("DepDelay") > 0).select("hour", "flights", "delayed", "delay_rate")
+
+
+def carrier_route_share(clean: DataFrame) -> DataFrame:
+    """Each carrier code's flights on every flown route and its share of the route.
+
+    Counts per (route, carrier) and per route are both partial aggregates, so a
+    hub route is reduced before any shuffle; the two small results are joined.
+    """
+    flown = clean.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+    per_carrier = flown.groupBy("Origin", "Dest", "UniqueCarrier").agg(F.count(F.lit(1)).alias("flights"))
+    per_route = flown.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("route_flights"))
+    joined = per_carrier.join(per_route, ["Origin", "Dest"], "inner")
+    return joined.select(
+        "Origin", "Dest", "UniqueCarrier", "flights", "route_flights",
+        (F.col("flights") / F.col("route_flights")).alias("share"),
+    )
+
+
+# Tail numbers made only of zeros are placeholders, not aircraft.
+PLACEHOLDER_TAIL_PATTERN = r"^0+$"
+
+
+def tail_number_utilisation(clean: DataFrame) -> DataFrame:
+    """Flights and airborne minutes per aircraft and month; placeholder tail numbers,
+    missing tail numbers and rows without a date are left out."""
+    real = clean.where(
+        F.col("TailNum").isNotNull() & ~F.col("TailNum").rlike(PLACEHOLDER_TAIL_PATTERN) & F.col("Date").isNotNull()
+    )
+    return real.groupBy("TailNum", F.trunc("Date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("AirTime").alias("air_minutes")
+    )

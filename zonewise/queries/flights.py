@@ -181,3 +181,15 @@ def label_holidays_vectorized(spark: SparkSession, root: str) -> DataFrame:
 def label_holidays_inline(spark: SparkSession, root: str) -> DataFrame:
     """Holiday label evaluated inline, with no calendar join and no extra pass."""
     return holidays.label_holidays_expr(clean_flights(spark, root), "Date")
+
+
+def departure_hour_delay_rate(spark: SparkSession, root: str) -> DataFrame:
+    return plan.departure_hour_delay_rate(clean_flights(spark, root))
+
+
+def carrier_route_share(spark: SparkSession, root: str) -> DataFrame:
+    return plan.carrier_route_share(clean_flights(spark, root))
+
+
+def tail_number_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return plan.tail_number_utilisation(clean_flights(spark, root))

@@ -341,3 +341,29 @@ UNION ALL SELECT y, make_date(y, 12, 25), 'Christmas Day' FROM easter
 LABEL_WEEKEND_SQL = f"SELECT *, dayofweek(Date) IN (0, 6) AS is_weekend FROM ({CLEAN_FLIGHTS_SQL}) c"
 
 LABEL_HOLIDAYS_SQL = f"SELECT *, {holiday_test('Date')} AS is_belgian_holiday FROM ({CLEAN_FLIGHTS_SQL}) c"
+
+DEPARTURE_HOUR_DELAY_RATE_SQL = f"""
+WITH clean AS ({CLEAN_FLIGHTS_SQL})
+SELECT CAST(CAST(CRSDepTime AS INTEGER) // 60 AS INTEGER) AS hour, count(*) AS flights, {_DELAYED} AS delayed,
+       {_DELAYED} / count(*) AS delay_rate
+FROM clean GROUP BY 1
+"""
+
+CARRIER_ROUTE_SHARE_SQL = f"""
+WITH clean AS ({CLEAN_FLIGHTS_SQL}),
+flown AS (SELECT * FROM clean WHERE Origin IS NOT NULL AND Dest IS NOT NULL),
+r AS (SELECT Origin, Dest, count(*) AS route_flights FROM flown GROUP BY Origin, Dest)
+SELECT f.Origin, f.Dest, f.UniqueCarrier, count(*) AS flights, any_value(r.route_flights) AS route_flights,
+       count(*) / any_value(r.route_flights) AS share
+FROM flown f JOIN r ON r.Origin = f.Origin AND r.Dest = f.Dest
+GROUP BY f.Origin, f.Dest, f.UniqueCarrier
+"""
+
+TAIL_NUMBER_UTILISATION_SQL = f"""
+WITH clean AS ({CLEAN_FLIGHTS_SQL})
+SELECT TailNum, CAST(date_trunc('month', Date) AS DATE) AS month, count(*) AS flights,
+       CAST(sum(AirTime) AS BIGINT) AS air_minutes
+FROM clean
+WHERE TailNum IS NOT NULL AND NOT regexp_full_match(TailNum, '0+') AND Date IS NOT NULL
+GROUP BY 1, 2
+"""
