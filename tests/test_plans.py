@@ -3,12 +3,22 @@
 from zonewise.queries import flights, viewing
 
 
-def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+import contextlib
+import io
 
 
 def formatted(df):
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def formatted_extended(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=True)
+    return out.getvalue()
 
 
 def test_cleansing_is_one_stage_without_shuffle_or_python(spark, tables_root):
@@ -72,5 +82,6 @@ def test_filter_on_joined_side_turns_left_join_into_inner_join_and_folds_constan
     rows = [r.asDict() for r in frame.collect()]
     assert rows == [{"id": 3, "foo": 1, "bar": 2, "baz": 2, "date": dt.date(2018, 10, 26),
                      "label": "THREE", "mydate": dt.date(2018, 1, 1)}]
-    optimized = frame._jdf.queryExecution().optimizedPlan().toString()
+    plans = formatted_extended(frame)
+    optimized = plans.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert "LeftOuter" not in optimized and "Inner" in optimized

@@ -1,7 +1,9 @@
 """Readers, writers and the catalog, on rows built here written to a fresh folder."""
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import os
 
 import pytest
@@ -101,7 +103,10 @@ def test_partitioned_sink_lays_out_year_and_month_and_prunes(spark, tmp_out):
     back = spark.read.parquet(f"{tmp_out}/out")
     assert frames_equal(back.select("id", "Date", "year", "month"), with_time_partitions(df))
     pruned = back.where("year = 2008 AND month = 2")
-    text = pruned._sc._jvm.PythonSQLUtils.explainString(pruned._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        pruned.explain(mode="formatted")
+    text = out.getvalue()
     assert "PartitionFilters" in text and [r.id for r in pruned.collect()] == [2]
 
 

@@ -332,8 +332,9 @@ def carrier_period_overlaps(periods: DataFrame) -> DataFrame:
     ordered = F.struct(a["a_OperationsStartYear"], a["a_Description"]) < F.struct(
         b["b_OperationsStartYear"], b["b_Description"]
     )
-    intersect = in_validity(b["b_OperationsStartYear"], F.lit(-32768), a["a_OperationsEndYear"]) & in_validity(
-        a["a_OperationsStartYear"], F.lit(-32768), b["b_OperationsEndYear"]
+    # Each period starts before the other ends (a NULL end is open).
+    intersect = (a["a_OperationsEndYear"].isNull() | (b["b_OperationsStartYear"] <= a["a_OperationsEndYear"])) & (
+        b["b_OperationsEndYear"].isNull() | (a["a_OperationsStartYear"] <= b["b_OperationsEndYear"])
     )
     pairs = a.join(b, (a["a_Code"] == b["b_Code"]) & ordered & intersect, "inner")
     return pairs.select(
