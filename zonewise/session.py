@@ -36,16 +36,21 @@ def get_session(app_name: str = "zonewise", master: str | None = None, **conf: s
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
-    Reads ``spark.checkpoint.dir`` from the session (or the directory already set
-    on the context). Work tables written there survive the loss of an executor,
-    unlike a machine-local temporary folder.
+    Reads ``spark.checkpoint.dir`` from the session (or the directory already
+    set on the context). Work tables written there survive the loss of an
+    executor, unlike a machine-local temporary folder. Without one, the
+    session's table warehouse (``spark.sql.warehouse.dir``) is used, which a
+    cluster also keeps on shared storage.
     """
     directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
         directory = spark.sparkContext.getCheckpointDir()
+    if not directory:
+        directory = spark.conf.get("spark.sql.warehouse.dir", None)
     if not directory:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set: "
+            "point one at a folder every executor can reach"
         )
     return directory.rstrip("/")
 
