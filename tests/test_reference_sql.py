@@ -49,12 +49,14 @@ CASES = [
     (flights.label_holidays_inline, flights_sql.LABEL_HOLIDAYS_SQL),
     (customers.clean_customer_contracts, customers_sql.CLEAN_CUSTOMER_CONTRACTS_SQL),
     (customers.customer_name_case, customers_sql.CUSTOMER_NAME_CASE_SQL),
+    (customers.customer_name_case_mapped, customers_sql.CUSTOMER_NAME_CASE_SQL),
     (customers.normalize_province, customers_sql.NORMALIZE_PROVINCE_SQL),
     (customers.contracts_province_join, customers_sql.CONTRACTS_PROVINCE_JOIN_SQL),
     (customers.province_dimension, customers_sql.PROVINCE_DIMENSION_SQL),
     (customers.profile_contracts, customers_sql.PROFILE_CONTRACTS_SQL),
     (customers.contract_duration_stats, customers_sql.CONTRACT_DURATION_STATS_SQL),
     (viewing.series_sessions, viewing_sql.SERIES_SESSIONS_SQL),
+    (viewing.series_sessions_udf, viewing_sql.SERIES_SESSIONS_SQL),
     (viewing.binge_watchers, viewing_sql.BINGE_WATCHERS_SQL),
     (viewing.latest_episode_sessions, viewing_sql.LATEST_EPISODE_SESSIONS_SQL),
     (viewing.max_episode_per_season, viewing_sql.MAX_EPISODE_PER_SEASON_SQL),

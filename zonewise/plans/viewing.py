@@ -19,6 +19,7 @@ from zonewise.functions.cleansing import normalize_string
 from zonewise.functions.text import fixed_width_field
 from zonewise.operators.joins import bounded_broadcast, rows_at_group_max
 from zonewise.operators.metrics import top_by
+from zonewise.operators.udfs import parameterized_udf
 
 SERIES_MEDIA_TYPE = "series-videos"
 SERIES_SOURCES = ("box", "corder")
@@ -42,6 +43,7 @@ def series_sessions(
     year: int = 2018,
     months: Sequence[int] = (1, 2, 3, 4, 5, 6),
     sources: Sequence[str] = SERIES_SOURCES,
+    cut=fixed_width_field,
 ) -> DataFrame:
     """Qualifying series viewings of ``year`` with their derived fields.
 
@@ -51,7 +53,8 @@ def series_sessions(
     Derives the day (``yyyy-MM-dd`` of the wall-clock timestamp), the view month,
     the main genre, and season and episode cut from the fixed-width episode code.
     The tests on load columns, media type, source and genre prefix reach the
-    Parquet scan as pushed filters.
+    Parquet scan as pushed filters. ``cut(column, start, length)`` extracts the
+    fixed-width fields; the default is the native ``substring``.
     """
     view_months = [f"{m:02d}" for m in months]
     kept = sessions.where(
@@ -69,15 +72,26 @@ def series_sessions(
         "programSeasonEpisode", day.alias("date"),
     ).withColumns(
         {
-            "kijkmaand": fixed_width_field("date", 6, 2),
-            "hoofdgenre": fixed_width_field("programGenreLevel", 1, 3),
-            "season": fixed_width_field("programSeasonEpisode", 16, 2),
-            "episode": fixed_width_field("programSeasonEpisode", 19, 4),
+            "kijkmaand": cut("date", 6, 2),
+            "hoofdgenre": cut("programGenreLevel", 1, 3),
+            "season": cut("programSeasonEpisode", 16, 2),
+            "episode": cut("programSeasonEpisode", 19, 4),
         }
     )
     return derived.where(F.col("kijkmaand").isin(*view_months)).select(*SERIES_SESSION_COLUMNS)
 
 
+def python_cut(column: str, start: int, length: int):
+    """The fixed-width cut as a Python user function built from its parameters
+    (Arrow-batched); same result as the native ``substring``, NULL for NULL."""
+    # A nested function travels with the task by value, so executors need not
+    # import this package.
+    def cut(text: str, start: int, length: int) -> str:
+        return text[start - 1:start - 1 + length]
+
+    return parameterized_udf(cut, start=start, length=length)(F.col(column))
+
+
 def _with_keys(series: DataFrame) -> DataFrame:
     cond = F.lit(True)
     for k in SEASON_KEYS:

@@ -17,6 +17,11 @@ def series_sessions(spark: SparkSession, root: str) -> DataFrame:
     return plan.series_sessions(tv_sessions(spark, root))
 
 
+def series_sessions_udf(spark: SparkSession, root: str) -> DataFrame:
+    """``series_sessions`` with the fixed-width fields cut by a parameterized Python function."""
+    return plan.series_sessions(tv_sessions(spark, root), cut=plan.python_cut)
+
+
 def binge_watchers(spark: SparkSession, root: str) -> DataFrame:
     return plan.binge_watchers(series_sessions(spark, root))
 
