@@ -171,3 +171,13 @@ def test_parameterized_udf_and_map_rows(spark):
     assert [r[0] for r in df.select(cut("code")).collect()] == ["01", "", None]
     mapped = map_rows(df, lambda pdf: pdf.assign(n=pdf["code"].str.len().fillna(-1).astype("int64")), "code string, n long")
     assert sorted((r.code or "", r.n) for r in mapped.collect()) == [("", -1), ("prg-0000275-00101-0005", 22), ("short", 5)]
+
+
+def test_broadcast_only_when_rows_and_bytes_are_bounded(spark):
+    from zonewise.operators.joins import is_bounded
+
+    small = spark.range(10).withColumn("s", F.lit("x"))
+    assert is_bounded(small, max_rows=10)
+    assert not is_bounded(small, max_rows=9)
+    assert not is_bounded(small, max_rows=100, max_bytes=50)
+    assert is_bounded(small.where("false"))

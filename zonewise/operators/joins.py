@@ -1,9 +1,9 @@
 """Joins of facts to dimensions.
 
 Dimensions are broadcast only after their size is proven small by a bounded
-count (reading at most ``max_rows + 1`` rows); a larger dimension falls back to
-a shuffled join that adaptive execution can still turn into a broadcast or
-split when skewed. Joins that depend on a few key values of the facts are
+check (reading at most ``max_rows + 1`` rows, counting rows and bytes); a
+larger dimension falls back to a shuffled join that adaptive execution can
+still turn into a broadcast or split when skewed. Joins that depend on a few key values of the facts are
 driven by a pre-aggregate of those keys, so the facts never shuffle.
 """
 
@@ -16,18 +16,26 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.cleansing import normalize_string
 
-# Largest number of rows of a dimension that is sent whole to every executor.
+# Largest dimension sent whole to every executor: rows, and bytes as JSON text.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap whatever the
+    size of ``df``; row size is measured as the length of each row's JSON text.
+    """
+    head = df.limit(max_rows + 1)
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    stats = head.agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df`` marked for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+    return F.broadcast(df) if is_bounded(df, max_rows, max_bytes) else df
 
 
 def lookup_join(
