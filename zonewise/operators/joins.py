@@ -45,17 +45,22 @@ def lookup_join(
     dim_key: str,
     attributes: Mapping[str, str],
     how: str = "left",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join one role of a dimension: ``facts.fact_key = dim.dim_key``.
 
     ``attributes`` maps dimension columns to the names they take in this role;
     the dimension key is dropped. Call once per role (origin, destination, ...).
     With a unique dimension key a left join keeps the fact row count.
+    ``broadcast`` carries the result of an earlier size check of ``dim`` (so
+    several roles share one check); by default the role is checked here.
     """
     key = f"__{fact_key}_key"
     role = dim.select(F.col(dim_key).alias(key), *[F.col(c).alias(a) for c, a in attributes.items()])
-    role = bounded_broadcast(role, broadcast_max_rows)
+    if broadcast is None:
+        role = bounded_broadcast(role)
+    elif broadcast:
+        role = F.broadcast(role)
     return facts.join(role, facts[fact_key] == role[key], how).drop(key)
 
 

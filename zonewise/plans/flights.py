@@ -15,7 +15,7 @@ from zonewise.functions.cleansing import date_from_parts, hhmm_to_minutes, null_
 from zonewise.functions.calendars import is_weekend_col
 from zonewise.functions.periods import extract_period
 from zonewise.operators.holidays import label_holidays_expr, label_holidays_join
-from zonewise.operators.joins import bounded_broadcast, in_validity, lookup_join, validity_join
+from zonewise.operators.joins import bounded_broadcast, in_validity, is_bounded, lookup_join, validity_join
 from zonewise.operators.metrics import grouped_rate, positive_counts, top_by
 
 CLOCK_COLUMNS = ("DepTime", "CRSDepTime", "ArrTime", "CRSArrTime")
@@ -86,8 +86,9 @@ def carrier_periods(carriers: DataFrame) -> DataFrame:
 
 def with_airport_names(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``OriginDescription`` and ``DestinationDescription`` (NULL for unknown codes)."""
-    out = lookup_join(flights, airports, "Origin", "Code", {"Description": "OriginDescription"})
-    return lookup_join(out, airports, "Dest", "Code", {"Description": "DestinationDescription"})
+    small = is_bounded(airports.select("Code", "Description"))
+    out = lookup_join(flights, airports, "Origin", "Code", {"Description": "OriginDescription"}, broadcast=small)
+    return lookup_join(out, airports, "Dest", "Code", {"Description": "DestinationDescription"}, broadcast=small)
 
 
 def master_flights(flights: DataFrame, airports: DataFrame, periods: DataFrame) -> DataFrame:

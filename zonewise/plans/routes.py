@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.geo import KM_PER_MILE, great_circle_km
-from zonewise.operators.joins import lookup_join
+from zonewise.operators.joins import is_bounded, lookup_join
 
 
 def route_stats(clean: DataFrame) -> DataFrame:
@@ -25,8 +25,9 @@ def with_route_km(routes: DataFrame, locations: DataFrame) -> DataFrame:
     NULL when an airport has no coordinates row or a NULL coordinate.
     """
     coords = locations.select("iata", "lat", "long")
-    out = lookup_join(routes, coords, "Origin", "iata", {"lat": "__lat1", "long": "__lon1"})
-    out = lookup_join(out, coords, "Dest", "iata", {"lat": "__lat2", "long": "__lon2"})
+    small = is_bounded(coords)
+    out = lookup_join(routes, coords, "Origin", "iata", {"lat": "__lat1", "long": "__lon1"}, broadcast=small)
+    out = lookup_join(out, coords, "Dest", "iata", {"lat": "__lat2", "long": "__lon2"}, broadcast=small)
     return out.withColumn("km", great_circle_km("__lat1", "__lon1", "__lat2", "__lon2")).drop(
         "__lat1", "__lon1", "__lat2", "__lon2"
     )
