@@ -181,3 +181,19 @@ def test_broadcast_only_when_rows_and_bytes_are_bounded(spark):
     assert not is_bounded(small, max_rows=9)
     assert not is_bounded(small, max_rows=100, max_bytes=50)
     assert is_bounded(small.where("false"))
+
+
+def test_profile_of_semicolon_people_file(spark, tmp_out):
+    # A made-up people file: ';'-separated, one age missing, no final newline.
+    path = f"{tmp_out}/people.csv"
+    with open(path, "w") as fh:
+        fh.write("Name;Age;Date_of_Birth\nWim;35;1984-04-12\nConrad;34;1985-05-10\nSuzy;;2000-10-01\nAnn;34;2000-10-01")
+    from zonewise.sources.files import csv_scan
+
+    people = csv_scan(spark, path, sep=";")
+    assert people.dtypes == [("Name", "string"), ("Age", "string"), ("Date_of_Birth", "string")]
+    ages = people.select(F.col("Age").try_cast("int").alias("age"))
+    row = profile(ages, ["age"]).first()
+    assert row["count"] == 3 and row["mean"] == pytest.approx(34.3333333) and row["stddev"] == pytest.approx(0.5773503)
+    ordered = [r.Age for r in people.orderBy(F.col("Age").cast("int").asc_nulls_first()).collect()]
+    assert ordered[0] is None
