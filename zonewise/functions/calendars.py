@@ -8,8 +8,8 @@ offset from Easter. That gives three Spark-native forms of the same rule:
   table, one row per year and holiday, to join against;
 * ``is_belgian_holiday_col`` evaluates the rule inside a projection with no
   join and no extra pass over the data;
-* ``is_belgian_holiday`` is the same rule as a plain Python predicate of one
-  date, for user functions that run on executors.
+* ``zonewise.functions.holiday_rule.is_belgian_holiday`` is the same rule as a
+  plain Python predicate of one date, for user functions that run on executors.
 """
 
 from __future__ import annotations
@@ -18,14 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.cleansing import ColumnOrName, _col
-
-from zonewise.functions.holiday_rule import (
-    EASTER_OFFSET_HOLIDAYS,
-    FIXED_HOLIDAYS,
-    easter_sunday,
-    holidays_of_year,
-    is_belgian_holiday,
-)
+from zonewise.functions.holiday_rule import EASTER_OFFSET_HOLIDAYS, FIXED_HOLIDAYS
 
 
 def _div(a: Column, b: int) -> Column:
