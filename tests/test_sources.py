@@ -130,3 +130,13 @@ def test_zone_run_is_repeatable(spark, tables_root, tmp_out):
     assert second.count() == len(first) > 0
     assert "is_belgian_holiday" in second.columns
     assert sorted(os.listdir(tmp_out)) == ["business", "clean", "landing"]
+
+
+def test_zone_run_command_line(spark, tables_root, tmp_out, capsys):
+    from zonewise.plans.zones import main
+
+    catalog = zone_catalog(tmp_out, "parquet")
+    for name in ("raw_flights", "raw_airports", "raw_carriers"):
+        read_input(spark, f"{tables_root}/sf0.001", name).write.parquet(catalog.link(name).path)
+    assert main([tmp_out, "--landing-format", "parquet"]) == 0
+    assert "master_flights rows:" in capsys.readouterr().out

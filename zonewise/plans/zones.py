@@ -64,3 +64,28 @@ def dated_clean_flights_job(spark: SparkSession, catalog: Catalog, path: str, ex
     """Write the clean flights of this run under its execution date; a rerun of the
     same date replaces only that date's rows."""
     dated_snapshot(plan.clean_flights(catalog.read(spark, "raw_flights")), path, execution_date)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: ``python -m zonewise.plans.zones ROOT [--landing-format csv]``.
+
+    Runs the flight jobs for the data root ``ROOT`` on the session that
+    ``spark-submit`` (or the default builder) provides, and prints the number of
+    rows written to the business zone.
+    """
+    import argparse
+
+    from zonewise.session import get_session
+
+    parser = argparse.ArgumentParser(description="Run the flight jobs from landing through clean to business.")
+    parser.add_argument("root", help="data root holding landing/raw_flights, landing/raw_airports, landing/raw_carriers")
+    parser.add_argument("--landing-format", default="csv", help="format of the landing files (default: csv)")
+    args = parser.parse_args(argv)
+    spark = get_session("zonewise-flight-zones")
+    business = run_flight_zones(spark, args.root, zone_catalog(args.root, args.landing_format))
+    print(f"master_flights rows: {business.count()}")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
