@@ -61,6 +61,7 @@ CASES = [
     (viewing.latest_episode_sessions, viewing_sql.LATEST_EPISODE_SESSIONS_SQL),
     (viewing.max_episode_per_season, viewing_sql.MAX_EPISODE_PER_SEASON_SQL),
     (viewing.binge_share_by_series, viewing_sql.BINGE_SHARE_BY_SERIES_SQL),
+    (viewing.season_completion, viewing_sql.SEASON_COMPLETION_SQL),
     (viewing.distinct_sessions_per_series, viewing_sql.DISTINCT_SESSIONS_PER_SERIES_SQL),
     (viewing.earliest_sessions, viewing_sql.EARLIEST_SESSIONS_SQL),
     (viewing.late_session_rows, viewing_sql.LATE_SESSION_ROWS_SQL),

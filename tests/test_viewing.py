@@ -65,3 +65,16 @@ def test_binge_pairs(spark):
         "customerNumber", "programSeriesName", "first_sessionRecordStartTime", "first_date",
         "max_episode", "last_sessionRecordStartTime", "last_date", "days_spread",
     ]
+
+
+def test_season_completion_counts_gapless_seasons(spark):
+    from zonewise.plans.viewing import season_completion
+
+    t = dt.datetime
+    rows = [
+        session(1, t(2018, 3, 1), "0001"), session(1, t(2018, 3, 2), "0002"), session(1, t(2018, 3, 3), "0002"),
+        session(2, t(2018, 3, 1), "0001"), session(2, t(2018, 3, 2), "0003"),
+        session(3, t(2018, 3, 1), "0002"),
+    ]
+    got = [tuple(r) for r in season_completion(series_sessions(frame(spark, rows))).collect()]
+    assert got == [("S", 3, 1, 1 / 3)]

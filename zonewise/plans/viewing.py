@@ -215,3 +215,28 @@ def viewing_by_province(sessions: DataFrame, contracts: DataFrame, provinces: Da
         # One row per customer after the pre-aggregate, so rows are distinct viewers.
         F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("viewers")
     )
+
+
+# Episode codes that count towards season completion: four digits.
+NUMBERED_EPISODE = r"^[0-9]{4}$"
+
+
+def season_completion(series: DataFrame) -> DataFrame:
+    """Per series: seasons started by a customer and those seen without a gap.
+
+    A (customer, series, season) counts as completed when every episode from
+    0001 up to the highest numbered episode the customer saw was viewed at
+    least once. Episodes are de-duplicated per season first (a partial
+    aggregate), then counted per season and per series.
+    """
+    numbered = _with_keys(series).where(F.col("episode").rlike(NUMBERED_EPISODE))
+    episodes = numbered.select(*SEASON_KEYS, F.col("episode").cast("int").alias("ep")).distinct()
+    seasons = episodes.groupBy(*SEASON_KEYS).agg(F.count(F.lit(1)).alias("seen"), F.max("ep").alias("highest"))
+    return (
+        seasons.groupBy("programSeriesName")
+        .agg(
+            F.count(F.lit(1)).alias("seasons"),
+            F.count_if((F.col("seen") == F.col("highest")) & (F.col("highest") >= 1)).alias("completed"),
+        )
+        .withColumn("completion_share", F.col("completed") / F.col("seasons"))
+    )

@@ -63,3 +63,7 @@ def viewing_by_province(spark: SparkSession, root: str) -> DataFrame:
     return plan.viewing_by_province(
         tv_sessions(spark, root), read_input(spark, root, "customer_contracts"), read_input(spark, root, "provinces")
     )
+
+
+def season_completion(spark: SparkSession, root: str) -> DataFrame:
+    return plan.season_completion(series_sessions(spark, root))
