@@ -36,6 +36,7 @@ CASES = [
     (flights.departure_hour_delay_rate, flights_sql.DEPARTURE_HOUR_DELAY_RATE_SQL),
     (flights.carrier_route_share, flights_sql.CARRIER_ROUTE_SHARE_SQL),
     (flights.tail_number_utilisation, flights_sql.TAIL_NUMBER_UTILISATION_SQL),
+    (flights.origin_hour_taxi_out, flights_sql.ORIGIN_HOUR_TAXI_OUT_SQL),
     (flights.validate_raw_flights, flights_sql.VALIDATE_RAW_FLIGHTS_SQL),
     (flights.dedupe_raw_flights, flights_sql.DEDUPE_RAW_FLIGHTS_SQL),
     (flights.unknown_flight_codes, flights_sql.UNKNOWN_FLIGHT_CODES_SQL),

@@ -387,3 +387,18 @@ def tail_number_utilisation(clean: DataFrame) -> DataFrame:
     return real.groupBy("TailNum", F.trunc("Date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("flights"), F.sum("AirTime").alias("air_minutes")
     )
+
+
+def origin_hour_taxi_out(clean: DataFrame) -> DataFrame:
+    """Departures and mean taxi-out minutes per origin airport and scheduled departure hour,
+    to see whether a hub's departure delays build up on the ground."""
+    hour = (F.col("CRSDepTime").cast("int") / 60).cast("int").alias("hour")
+    return (
+        clean.where(F.col("Origin").isNotNull())
+        .groupBy("Origin", hour)
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.avg("TaxiOut").alias("mean_taxi_out"),
+            F.count_if(F.coalesce(F.col("DepDelay") > 0, F.lit(False))).alias("delayed"),
+        )
+    )

@@ -193,3 +193,7 @@ def carrier_route_share(spark: SparkSession, root: str) -> DataFrame:
 
 def tail_number_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return plan.tail_number_utilisation(clean_flights(spark, root))
+
+
+def origin_hour_taxi_out(spark: SparkSession, root: str) -> DataFrame:
+    return plan.origin_hour_taxi_out(clean_flights(spark, root))

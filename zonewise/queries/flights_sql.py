@@ -367,3 +367,10 @@ FROM clean
 WHERE TailNum IS NOT NULL AND NOT regexp_full_match(TailNum, '0+') AND Date IS NOT NULL
 GROUP BY 1, 2
 """
+
+ORIGIN_HOUR_TAXI_OUT_SQL = f"""
+WITH clean AS ({CLEAN_FLIGHTS_SQL})
+SELECT Origin, CAST(CAST(CRSDepTime AS INTEGER) // 60 AS INTEGER) AS hour, count(*) AS flights,
+       avg(TaxiOut) AS mean_taxi_out, {_DELAYED} AS delayed
+FROM clean WHERE Origin IS NOT NULL GROUP BY 1, 2
+"""
