@@ -56,6 +56,7 @@ CASES = [
     (customers.province_dimension, customers_sql.PROVINCE_DIMENSION_SQL),
     (customers.profile_contracts, customers_sql.PROFILE_CONTRACTS_SQL),
     (customers.contract_duration_stats, customers_sql.CONTRACT_DURATION_STATS_SQL),
+    (customers.running_contracts_by_province, customers_sql.RUNNING_CONTRACTS_BY_PROVINCE_SQL),
     (viewing.series_sessions, viewing_sql.SERIES_SESSIONS_SQL),
     (viewing.series_sessions_udf, viewing_sql.SERIES_SESSIONS_SQL),
     (viewing.binge_watchers, viewing_sql.BINGE_WATCHERS_SQL),

@@ -73,3 +73,21 @@ SELECT count(*) AS contracts, count(*) FILTER (WHERE running) AS running,
          AS mean_days
 FROM c
 """
+
+RUNNING_CONTRACTS_BY_PROVINCE_SQL = f"""
+WITH dim AS (
+  SELECT * FROM (SELECT *, {_norm('province_name')} AS n,
+                        row_number() OVER (PARTITION BY {_norm('province_name')} ORDER BY province_code) AS rk
+                 FROM provinces) x WHERE rk = 1),
+c AS (
+  SELECT d.province_name,
+         regexp_replace(c.End_Date, '{_WS}', '', 'g') = '9999-12-31' AS running,
+         {_iso(f"regexp_replace(c.End_Date, '{_WS}', '', 'g')")} AS e,
+         {_iso(f"regexp_replace(c.Start_Date, '{_WS}', '', 'g')")} AS s
+  FROM customer_contracts c LEFT JOIN dim d ON d.n = {_norm('c.Province')})
+SELECT province_name, count(*) AS contracts, count(*) FILTER (WHERE running) AS running,
+       count(*) FILTER (WHERE e IS NOT NULL AND NOT COALESCE(running, false)) AS ended,
+       avg(date_diff('day', s, e)) FILTER (WHERE e IS NOT NULL AND NOT COALESCE(running, false) AND s IS NOT NULL)
+         AS mean_days
+FROM c GROUP BY province_name
+"""
