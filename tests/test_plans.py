@@ -85,3 +85,28 @@ def test_filter_on_joined_side_turns_left_join_into_inner_join_and_folds_constan
     plans = formatted_extended(frame)
     optimized = plans.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert "LeftOuter" not in optimized and "Inner" in optimized
+
+
+def test_hot_keys_meet_partial_aggregation_before_the_shuffle(spark, tables_root):
+    root = f"{tables_root}/sf0.001"
+    binge = formatted(viewing.binge_watchers(spark, root))
+    assert "partial_max(episode" in binge
+    by_province = formatted(viewing.viewing_by_province(spark, root))
+    assert "partial_count(1" in by_province
+
+
+def test_dimension_over_the_bound_is_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from zonewise.operators.joins import bounded_broadcast
+
+    facts = spark.range(1000).withColumn("k", F.col("id") % 50)
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = formatted(facts.join(bounded_broadcast(dim, max_rows=100), "k"))
+        large = formatted(facts.join(bounded_broadcast(dim, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
