@@ -140,3 +140,18 @@ def test_zone_run_command_line(spark, tables_root, tmp_out, capsys):
         read_input(spark, f"{tables_root}/sf0.001", name).write.parquet(catalog.link(name).path)
     assert main([tmp_out, "--landing-format", "parquet"]) == 0
     assert "master_flights rows:" in capsys.readouterr().out
+
+
+def test_flight_reports_job_reads_the_business_table(spark, tables_root, tmp_out):
+    from zonewise.plans import flights as plan
+    from zonewise.plans.zones import flight_reports_job, run_flight_zones
+
+    catalog = zone_catalog(tmp_out, "parquet")
+    for name in ("raw_flights", "raw_airports", "raw_carriers"):
+        read_input(spark, f"{tables_root}/sf0.001", name).write.parquet(catalog.link(name).path)
+    master = run_flight_zones(spark, tmp_out, catalog)
+    reports = flight_reports_job(spark, catalog, f"{tmp_out}/reports", pattern="%Jet%")
+    assert set(reports) == {"delay_rate_by_weekday", "worst_delay_weekday", "carrier_punctuality", "delay_causes",
+                            "punctuality_by_carrier", "delay_causes_by_carrier"}
+    assert frames_equal(reports["carrier_punctuality"], plan.carrier_punctuality(master, "%Jet%"), check_nullability=False)
+    assert reports["worst_delay_weekday"].count() == 1

@@ -60,6 +60,35 @@ def run_flight_zones(spark: SparkSession, root: str, catalog: Catalog | None = N
     return catalog.read(spark, "master_flights")
 
 
+def flight_reports_job(
+    spark: SparkSession,
+    catalog: Catalog,
+    target: str,
+    pattern: str = "%American Airlines%",
+    max_delay: int = 10,
+) -> dict[str, DataFrame]:
+    """Write the delay reports of the business master table under ``target``.
+
+    Each report reads the Parquet master table with only the columns it needs
+    (the scan prunes the rest), so no intermediate is cached; every report
+    replaces its own folder ``target/<report>``. Returns the reports as read back.
+    """
+    master = catalog.read(spark, "master_flights")
+    rates = plan.delay_rate_by_weekday(master)
+    reports = {
+        "delay_rate_by_weekday": rates,
+        "worst_delay_weekday": plan.worst_delay_weekday(rates),
+        "carrier_punctuality": plan.carrier_punctuality(master, pattern, max_delay),
+        "delay_causes": plan.delay_causes(master, pattern),
+        "punctuality_by_carrier": plan.punctuality_by_carrier(master, max_delay),
+        "delay_causes_by_carrier": plan.delay_causes_by_carrier(master),
+    }
+    target = target.rstrip("/")
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{target}/{name}")
+    return {name: spark.read.parquet(f"{target}/{name}") for name in reports}
+
+
 def dated_clean_flights_job(spark: SparkSession, catalog: Catalog, path: str, execution_date: dt.date) -> None:
     """Write the clean flights of this run under its execution date; a rerun of the
     same date replaces only that date's rows."""
