@@ -147,10 +147,6 @@ def master_flights_holidays(master: DataFrame, calendar: DataFrame | None = None
     return label_holidays_join(master, "Date", calendar)
 
 
-def delayed_departure(df: DataFrame) -> Column:
-    return df["DepDelay"] > 0
-
-
 def delay_rate_by_weekday(master: DataFrame) -> DataFrame:
     """Share of flights with a delayed departure per weekday (1 = Sunday .. 7 = Saturday)."""
     return grouped_rate(master, [F.dayofweek("Date").alias("weekday")], F.col("DepDelay") > 0).select(
@@ -313,11 +309,6 @@ def flights_without_carrier(clean: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def route_table(clean: DataFrame) -> DataFrame:
-    """Distinct flown (Origin, Dest) pairs, NULL codes excluded."""
-    return clean.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).select("Origin", "Dest").distinct()
-
-
 def carrier_period_overlaps(periods: DataFrame) -> DataFrame:
     """Pairs of periods of one carrier code whose year ranges intersect (NULL end open).
 
