@@ -6,8 +6,8 @@ ROOT = pathlib.Path(__file__).resolve().parents[1]
 
 
 def test_package_and_tests_do_not_import_run_support():
-    entry_module = "__spark" + "_entry__"
-    support_package = "_che" + "cks"
+    entry_module = "__spark_entry__"
+    support_package = "_checks"
     for folder in ("zonewise", "tests"):
         for path in (ROOT / folder).rglob("*.py"):
             if path == pathlib.Path(__file__).resolve():
