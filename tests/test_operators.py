@@ -197,3 +197,19 @@ def test_profile_of_semicolon_people_file(spark, tmp_out):
     assert row["count"] == 3 and row["mean"] == pytest.approx(34.3333333) and row["stddev"] == pytest.approx(0.5773503)
     ordered = [r.Age for r in people.orderBy(F.col("Age").cast("int").asc_nulls_first()).collect()]
     assert ordered[0] is None
+
+
+def test_flights_without_carrier_gives_one_reason_each(spark):
+    import datetime as dt
+
+    from zonewise.plans.flights import flights_without_carrier
+
+    periods = carrier_periods(spark.createDataFrame(CARRIERS, "Code string, Description string"))
+    flights = spark.createDataFrame(
+        [("C1", dt.date(1990, 1, 1)), ("C2", dt.date(1998, 6, 1)), ("C2", dt.date(1998, 7, 1)),
+         ("C9", dt.date(2000, 1, 1)), (None, dt.date(2000, 1, 1)), ("C3", None)],
+        "UniqueCarrier string, Date date",
+    )
+    got = sorted((tuple(r) for r in flights_without_carrier(flights, periods).collect()), key=repr)
+    assert got == sorted([("C2", 1998, "no period", 2), ("C9", 2000, "unknown code", 1),
+                          (None, 2000, "no code", 1), ("C3", None, "no date", 1)], key=repr)
