@@ -213,3 +213,26 @@ def test_flights_without_carrier_gives_one_reason_each(spark):
     got = sorted((tuple(r) for r in flights_without_carrier(flights, periods).collect()), key=repr)
     assert got == sorted([("C2", 1998, "no period", 2), ("C9", 2000, "unknown code", 1),
                           (None, 2000, "no code", 1), ("C3", None, "no date", 1)], key=repr)
+
+
+def test_latest_carrier_period_breaks_ties_by_description(spark):
+    import datetime as dt
+
+    from zonewise.plans.flights import CLEAN_FLIGHT_TYPES, master_flights_latest_carrier
+
+    carriers = spark.createDataFrame(
+        CARRIERS + [("C5", "Zeta Air (1990 - )"), ("C5", "Alpha Air (1990 - )")], "Code string, Description string"
+    )
+    airports = spark.createDataFrame([("AAA", "Somewhere, QA: Field")], "Code string, Description string")
+    schema = ", ".join(f"{n} {t}" for n, t in CLEAN_FLIGHT_TYPES)
+    base = {n: None for n, _ in CLEAN_FLIGHT_TYPES}
+    rows = []
+    for carrier, day in [("C1", dt.date(1997, 5, 1)), ("C5", dt.date(2000, 1, 1)), ("C2", dt.date(1998, 1, 1)),
+                         ("C1", None), (None, dt.date(2000, 1, 1))]:
+        rows.append(tuple({**base, "UniqueCarrier": carrier, "Origin": "AAA", "Date": day}[n] for n, _ in CLEAN_FLIGHT_TYPES))
+    flights = spark.createDataFrame(rows, schema)
+    out = master_flights_latest_carrier(flights, airports, carrier_periods(carriers))
+    got = sorted(((r.UniqueCarrier, r.Description) for r in out.collect()), key=repr)
+    assert got == sorted([("C1", "One Jet (1997 - )"), ("C5", "Alpha Air (1990 - )"), ("C2", None),
+                          ("C1", None), (None, None)], key=repr)
+    assert out.count() == 5
