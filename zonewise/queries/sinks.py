@@ -2,8 +2,9 @@
 
 They show the layouts the writers produce (partitioned by year and month,
 spread over a fixed number of files, or a catalog dataset replaced in place).
-Output goes under the session's shared work folder
-(``spark.checkpoint.dir``), in a fresh location per run.
+Output goes under the session's shared work folder (``spark.checkpoint.dir``,
+else the table warehouse; see ``zonewise.session.shared_dir``), in a fresh
+location per run.
 """
 
 from __future__ import annotations
