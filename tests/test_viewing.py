@@ -78,3 +78,20 @@ def test_season_completion_counts_gapless_seasons(spark):
     ]
     got = [tuple(r) for r in season_completion(series_sessions(frame(spark, rows))).collect()]
     assert got == [("S", 3, 1, 1 / 3)]
+
+
+def test_late_rows_and_daily_labels(spark):
+    from zonewise.plans.viewing import late_session_rows, sessions_holiday_label
+
+    t = dt.datetime
+    rows = [
+        session(1, t(2018, 12, 31, 23, 59, 59, 999999), "0001", year=2019, month=2),
+        session(2, t(2018, 12, 31, 12), "0002"),
+        session(2, t(2019, 1, 1, 0), "0003", year=2019, month=1),
+        session(3, t(2019, 1, 1, 8), "0001", year=2019, month=1),
+    ]
+    df = frame(spark, rows)
+    late = [(r.customerNumber, r.lag_months) for r in late_session_rows(df).collect()]
+    assert late == [(1, 2)]
+    daily = {r.day: (r.sessions, r.viewers, r.is_weekend, r.is_belgian_holiday) for r in sessions_holiday_label(df).collect()}
+    assert daily == {dt.date(2018, 12, 31): (2, 2, False, False), dt.date(2019, 1, 1): (2, 2, False, True)}
