@@ -27,7 +27,7 @@ def features(text: bytes | None, hashes: WordHashes) -> np.ndarray:
 class FollowTheLeader:
     """FTRL-proximal logistic regression: a learning rate per feature, and zero weights by L1."""
 
-    def __init__(self, rate: float = 0.1, l1: float = 1.0, l2: float = 1.0):
+    def __init__(self, rate: float = 0.5, l1: float = 10.0, l2: float = 1.0):
         self.rate, self.l1, self.l2 = rate, l1, l2
         self.z = np.zeros((1 << BITS) + 1)
         self.n = np.zeros((1 << BITS) + 1)
@@ -51,7 +51,7 @@ def chance(total: float) -> float:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, epochs: int = 4, may_learn: Column | None = None
+    docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, epochs: int = 6, may_learn: Column | None = None
 ) -> np.ndarray:
     """Fit weights on about ``max_rows`` labelled documents, the intercept last.
 
