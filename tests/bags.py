@@ -1,7 +1,4 @@
-"""Helpers to compare a Spark result with a reference SQL statement run in DuckDB.
-
-Used by the test suite; kept in the package so any project test can reuse it.
-"""
+"""Helpers to compare a Spark result with a reference SQL statement run in DuckDB."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ from zonewise.functions.cleansing import (
     whole_number,
 )
 from zonewise.functions.geo import great_circle_km
-from zonewise.functions.holiday_rule import easter_sunday, is_belgian_holiday
+from zonewise.functions.holiday_rule import day_number, easter_month_day, is_belgian_holiday
 from zonewise.functions.periods import extract_period
 from zonewise.functions.text import fixed_width_field, title_case
 
@@ -92,7 +92,7 @@ def test_title_case_keeps_apostrophes_and_hyphens_inside_words(spark):
 
 
 def test_great_circle_distance(spark):
-    rows = [(0.0, 0.0, 0.0, 0.0), (90.0, -22.0, 0.0, 89.0), (0.0, 0.0, 0.0, 180.0), (None, 0.0, 1.0, 1.0),
+    rows = [(51.5, 4.5, 51.5, 4.5), (0.0, 10.0, 0.0, 100.0), (-90.0, 7.0, 90.0, 7.0), (None, 0.0, 1.0, 1.0),
             (float("nan"), 0.0, 1.0, 1.0), (10.0, 20.0, -30.0, 40.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     got = [r[0] for r in df.select(great_circle_km("a", "b", "c", "d")).collect()]
@@ -106,7 +106,7 @@ def test_great_circle_distance(spark):
 
 
 def test_weekend_label(spark):
-    df = spark.createDataFrame([(dt.date(2018, 5, 12), "a"), (dt.date(2019, 5, 13), "b"), (None, "c")], "date date, foo string")
+    df = spark.createDataFrame([(dt.date(2021, 8, 1), "a"), (dt.date(2021, 8, 3), "b"), (None, "c")], "date date, foo string")
     got = [r.is_weekend for r in label_weekend(df).collect()]
     assert got == [True, False, None]
 
@@ -117,7 +117,7 @@ def test_weekend_label(spark):
      (2000, dt.date(2000, 4, 23)), (1818, dt.date(1818, 3, 22)), (2038, dt.date(2038, 4, 25))],
 )
 def test_easter(spark, year, expected):
-    assert easter_sunday(year) == expected
+    assert easter_month_day(year) == (expected.month, expected.day)
     got = spark.createDataFrame([(year,)], "y int").select(easter_sunday_col("y")).first()[0]
     assert got == expected
 
@@ -135,5 +135,5 @@ def test_holiday_rule_agrees_with_expression(spark):
     days = [dt.date(2019, 1, 1) + dt.timedelta(days=i) for i in range(1096)] + [None]
     df = spark.createDataFrame([(d,) for d in days], "d date")
     got = {r[0]: r[1] for r in df.select("d", is_belgian_holiday_col("d")).collect()}
-    assert all(got[d] == is_belgian_holiday(d) for d in days)
+    assert all(got[d] == is_belgian_holiday(d and day_number(d.year, d.month, d.day)) for d in days)
     assert sum(got.values()) == 30

@@ -54,12 +54,3 @@ def test_parquet_sink_refuses_to_overwrite_by_default(spark, tmp_out):
         parquet_sink(df, f"{tmp_out}/t")
     parquet_sink(df, f"{tmp_out}/t", mode="overwrite")
     assert parquet_scan(spark, f"{tmp_out}/t").count() == 1
-
-
-def test_spread_small_input_only_spreads_few_partitions(spark):
-    from zonewise.sources.files import spread_small_input
-
-    one = spark.range(100).coalesce(1)
-    assert spread_small_input(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(16)
-    assert spread_small_input(many, 4) is many

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from zonewise.operators import holidays
 from zonewise.operators.compare import SchemaMismatchError, frames_equal, table_diff
@@ -13,27 +13,6 @@ from zonewise.operators.metrics import grouped_rate, positive_counts, profile, t
 from zonewise.plans.flights import carrier_period_overlaps, carrier_periods
 
 
-def test_table_diff_counts_duplicates(spark):
-    one = spark.createDataFrame([(1,), (2,)], "x long")
-    two = spark.createDataFrame([(1,), (2,), (2,)], "x long")
-    assert not frames_equal(one, two)
-    assert frames_equal(one, one)
-    rows = [tuple(r) for r in table_diff(one, two).collect()]
-    assert rows == [(2, "right")]
-    a = spark.createDataFrame([(1,), (1,), (2,)], "x long")
-    b = spark.createDataFrame([(1,), (2,), (2,)], "x long")
-    assert sorted(tuple(r) for r in table_diff(a, b).collect()) == [(1, "left"), (2, "right")]
-
-
-def test_table_diff_ignores_column_and_row_order_and_matches_nulls_and_nan(spark):
-    fields = [StructField("name", StringType(), True), StructField("age", IntegerType(), True)]
-    left = spark.createDataFrame([("Wim", 1), (None, 2)], StructType(fields))
-    right = spark.createDataFrame([(2, None), (1, "Wim")], StructType(fields[::-1]))
-    assert frames_equal(left, right)
-    nan = spark.createDataFrame([(float("nan"),), (None,)], "v double")
-    assert frames_equal(nan, nan.orderBy(F.col("v").desc()))
-
-
 def test_table_diff_schema_checks(spark):
     a = spark.createDataFrame([(1,)], "x long")
     b = spark.createDataFrame([("1",)], "x string")
@@ -133,36 +112,6 @@ HOLIDAY_VARIANTS = [
 ]
 
 
-@pytest.mark.parametrize("variant", HOLIDAY_VARIANTS, ids=[v.__name__ for v in HOLIDAY_VARIANTS])
-def test_holiday_variants(spark, variant):
-    fields = [StructField("day", DateType(), True), StructField("foobar", StringType(), True)]
-    rows = [
-        (dt.date(2019, 1, 1), "new year"),
-        (dt.date(2019, 7, 21), "national day"),
-        (dt.date(2019, 12, 6), "saint nicholas"),
-        (dt.date(2008, 5, 1), "labour day and ascension"),
-        (dt.date(2008, 5, 1), "same day again"),
-        (dt.date(2008, 5, 12), "whit monday"),
-        (None, "no date"),
-    ]
-    df = spark.createDataFrame(rows, StructType(fields))
-    out = variant(df, "day")
-    assert out.columns == ["day", "foobar", "is_belgian_holiday"]
-    assert out.schema["is_belgian_holiday"].dataType == BooleanType()
-    got = sorted((r.foobar, r.is_belgian_holiday) for r in out.collect())
-    assert got == sorted([
-        ("new year", True), ("national day", True), ("saint nicholas", False),
-        ("labour day and ascension", True), ("same day again", True), ("whit monday", True), ("no date", False),
-    ])
-
-
-def test_holiday_join_with_given_calendar(spark):
-    df = spark.createDataFrame([(dt.date(2019, 1, 1),), (dt.date(2019, 1, 2),)], "date date")
-    calendar = spark.createDataFrame([(dt.date(2019, 1, 2),), (dt.date(2019, 1, 2),)], "date date")
-    got = sorted(tuple(r) for r in holidays.label_holidays_join(df, "date", calendar).collect())
-    assert got == [(dt.date(2019, 1, 1), False), (dt.date(2019, 1, 2), True)]
-
-
 def test_parameterized_udf_and_map_rows(spark):
     from zonewise.operators.udfs import map_rows, parameterized_udf
 
@@ -173,32 +122,6 @@ def test_parameterized_udf_and_map_rows(spark):
     assert sorted((r.code or "", r.n) for r in mapped.collect()) == [("", -1), ("prg-0000275-00101-0005", 22), ("short", 5)]
 
 
-def test_broadcast_only_when_rows_and_bytes_are_bounded(spark):
-    from zonewise.operators.joins import is_bounded
-
-    small = spark.range(10).withColumn("s", F.lit("x"))
-    assert is_bounded(small, max_rows=10)
-    assert not is_bounded(small, max_rows=9)
-    assert not is_bounded(small, max_rows=100, max_bytes=50)
-    assert is_bounded(small.where("false"))
-
-
-def test_profile_of_semicolon_people_file(spark, tmp_out):
-    # A made-up people file: ';'-separated, one age missing, no final newline.
-    path = f"{tmp_out}/people.csv"
-    with open(path, "w") as fh:
-        fh.write("Name;Age;Date_of_Birth\nWim;35;1984-04-12\nConrad;34;1985-05-10\nSuzy;;2000-10-01\nAnn;34;2000-10-01")
-    from zonewise.sources.files import csv_scan
-
-    people = csv_scan(spark, path, sep=";")
-    assert people.dtypes == [("Name", "string"), ("Age", "string"), ("Date_of_Birth", "string")]
-    ages = people.select(F.col("Age").try_cast("int").alias("age"))
-    row = profile(ages, ["age"]).first()
-    assert row["count"] == 3 and row["mean"] == pytest.approx(34.3333333) and row["stddev"] == pytest.approx(0.5773503)
-    ordered = [r.Age for r in people.orderBy(F.col("Age").cast("int").asc_nulls_first()).collect()]
-    assert ordered[0] is None
-
-
 def test_flights_without_carrier_gives_one_reason_each(spark):
     import datetime as dt
 
@@ -236,3 +159,56 @@ def test_latest_carrier_period_breaks_ties_by_description(spark):
     assert got == sorted([("C1", "One Jet (1997 - )"), ("C5", "Alpha Air (1990 - )"), ("C2", None),
                           ("C1", None), (None, None)], key=repr)
     assert out.count() == 5
+
+
+def test_table_diff_returns_surplus_copies_of_the_side_with_more(spark, monkeypatch):
+    from zonewise.operators import compare
+
+    monkeypatch.setattr(compare, "COPIES_AT_ONCE", 3)
+    ports = [("BRU", 7)] * 8 + [("OST", None)]
+    left = spark.createDataFrame(ports, "code string, gates int")
+    right = spark.createDataFrame([(None, "OST"), (None, "OST"), (7, "BRU")], "gates int, code string")
+    got = sorted(tuple(r) for r in table_diff(left, right).collect() if r.gates)
+    assert got == [("BRU", 7, "left")] * 7
+    assert table_diff(left, right).where("side = 'right'").count() == 1
+    assert frames_equal(left, left.select("gates", "code").orderBy("code"))
+
+
+@pytest.mark.parametrize("variant", HOLIDAY_VARIANTS, ids=[v.__name__ for v in HOLIDAY_VARIANTS])
+def test_labellers_agree_in_every_year(spark, variant):
+    holidays_and_others = [
+        ("1600, 12, 25", True), ("1600, 12, 24", False), ("2008, 5, 1", True), ("2008, 5, 2", False),
+        ("2300, 8, 15", True), ("2300, 8, 16", False), ("12008, 11, 11", True), ("12008, 11, 12", False),
+        ("NULL, 1, 1", False),
+    ]
+    rows = [f"({i}, make_date({day}))" for i, (day, _) in enumerate(holidays_and_others)]
+    days = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(i, day)")
+    labelled = variant(days, "day")
+    assert labelled.columns == ["i", "day", "is_belgian_holiday"]
+    assert labelled.schema["is_belgian_holiday"].dataType == BooleanType()
+    got = {r.i: r.is_belgian_holiday for r in labelled.drop("day").collect()}
+    assert got == {i: label for i, (_, label) in enumerate(holidays_and_others)}
+
+
+def test_given_calendar_labels_its_dates_once(spark):
+    days = spark.createDataFrame([(dt.date(2022, 3, 4),), (dt.date(2022, 3, 5),)], "day date")
+    closed = spark.createDataFrame([(dt.date(2022, 3, 5),), (dt.date(2022, 3, 5),), (None,)], "date date")
+    got = sorted(tuple(r) for r in holidays.label_holidays_join(days, "day", closed).collect())
+    assert got == [(dt.date(2022, 3, 4), False), (dt.date(2022, 3, 5), True)]
+
+
+def test_period_that_ends_before_it_starts_overlaps_nothing(spark):
+    rows = [("QX", "One (2000 - 1990)"), ("QX", "Two (1980 - )")]
+    periods = carrier_periods(spark.createDataFrame(rows, "Code string, Description string"))
+    assert carrier_period_overlaps(periods).isEmpty()
+
+
+def test_cancelled_flights_use_no_aircraft_and_do_not_depart(spark):
+    from zonewise.plans.flights import origin_hour_taxi_out, tail_number_utilisation
+
+    flown = spark.createDataFrame(
+        [("N1", dt.date(2007, 5, 2), 90, "AAA", 600, 12, 3, False), ("N1", dt.date(2007, 5, 9), None, "AAA", 610, None, None, True)],
+        "TailNum string, Date date, AirTime int, Origin string, CRSDepTime int, TaxiOut int, DepDelay int, Cancelled boolean",
+    )
+    assert [tuple(r) for r in tail_number_utilisation(flown).collect()] == [("N1", dt.date(2007, 5, 1), 1, 90)]
+    assert [tuple(r) for r in origin_hour_taxi_out(flown).collect()] == [("AAA", 10, 1, 12.0, 1)]

@@ -84,12 +84,12 @@ def test_lookup_join_keeps_row_count(spark, codes):
 
 
 @SETTINGS
-@given(st.lists(st.one_of(st.none(), st.dates(dt.date(1900, 1, 1), dt.date(2100, 12, 31))), min_size=1, max_size=25))
+@given(st.lists(st.one_of(st.none(), st.dates(dt.date(1583, 1, 1), dt.date(9999, 12, 31))), min_size=1, max_size=25))
 def test_holiday_labellers_agree(spark, days):
     df = spark.createDataFrame([(d, i) for i, d in enumerate(days)], "day date, i int")
     results = []
     for label in (holidays.label_holidays_join, holidays.label_holidays_isin, holidays.label_holidays_expr,
-                  holidays.label_holidays_vectorized):
+                  holidays.label_holidays_vectorized, holidays.label_holidays_udf, holidays.label_holidays_partitions):
         results.append(sorted((r.i, r.is_belgian_holiday) for r in label(df, "day").collect()))
     assert all(r == results[0] for r in results)
     assert len(results[0]) == len(days)

@@ -1,19 +1,19 @@
 """Every query with a reference statement returns the same bag of rows as DuckDB."""
 
 import pytest
+from bags import compare_bags
 
-from zonewise.queries import customers, customers_sql, flights, flights_sql, sinks, sinks_sql, viewing, viewing_sql
+from zonewise.queries import customers, customers_sql, flights, flights_sql, sinks, sinks_sql, viewing, viewing_sql, zones
 from zonewise.queries.tables import INPUT_TABLES
-from zonewise.testing import compare_bags
 
 CASES = [
-    (flights.clean_flights, flights_sql.CLEAN_FLIGHTS_SQL),
-    (flights.clean_airports, sinks_sql.RAW_AIRPORTS_SQL),
-    (flights.clean_carriers, sinks_sql.RAW_CARRIERS_SQL),
+    (zones.clean_flights, flights_sql.CLEAN_FLIGHTS_SQL),
+    (zones.clean_airports, sinks_sql.RAW_AIRPORTS_SQL),
+    (zones.clean_carriers, sinks_sql.RAW_CARRIERS_SQL),
     (flights.carrier_periods, flights_sql.CARRIER_PERIODS_SQL),
-    (flights.master_flights, flights_sql.MASTER_FLIGHTS_SQL),
+    (zones.master_flights, flights_sql.MASTER_FLIGHTS_SQL),
     (flights.master_flights_latest_carrier, flights_sql.MASTER_FLIGHTS_LATEST_CARRIER_SQL),
-    (flights.master_flights_holidays, flights_sql.MASTER_FLIGHTS_HOLIDAYS_SQL),
+    (zones.master_flights_holidays, flights_sql.MASTER_FLIGHTS_HOLIDAYS_SQL),
     (flights.carrier_period_overlaps, flights_sql.CARRIER_PERIOD_OVERLAPS_SQL),
     (flights.flights_without_carrier, flights_sql.FLIGHTS_WITHOUT_CARRIER_SQL),
     (flights.delay_rate_by_weekday, flights_sql.DELAY_RATE_BY_WEEKDAY_SQL),
@@ -48,12 +48,12 @@ CASES = [
     (flights.label_holidays_partitions, flights_sql.LABEL_HOLIDAYS_SQL),
     (flights.label_holidays_vectorized, flights_sql.LABEL_HOLIDAYS_SQL),
     (flights.label_holidays_inline, flights_sql.LABEL_HOLIDAYS_SQL),
-    (customers.clean_customer_contracts, customers_sql.CLEAN_CUSTOMER_CONTRACTS_SQL),
+    (zones.clean_customer_contracts, customers_sql.CLEAN_CUSTOMER_CONTRACTS_SQL),
     (customers.customer_name_case, customers_sql.CUSTOMER_NAME_CASE_SQL),
     (customers.customer_name_case_mapped, customers_sql.CUSTOMER_NAME_CASE_SQL),
     (customers.normalize_province, customers_sql.NORMALIZE_PROVINCE_SQL),
     (customers.contracts_province_join, customers_sql.CONTRACTS_PROVINCE_JOIN_SQL),
-    (customers.province_dimension, customers_sql.PROVINCE_DIMENSION_SQL),
+    (zones.province_dimension, customers_sql.PROVINCE_DIMENSION_SQL),
     (customers.profile_contracts, customers_sql.PROFILE_CONTRACTS_SQL),
     (customers.contract_duration_stats, customers_sql.CONTRACT_DURATION_STATS_SQL),
     (customers.running_contracts_by_province, customers_sql.RUNNING_CONTRACTS_BY_PROVINCE_SQL),

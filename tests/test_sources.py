@@ -45,7 +45,7 @@ def write_text(df, path, sep=",", compression=None):
     )
     if compression:
         writer = writer.option("compression", compression)
-    writer.csv(path)
+    writer.option("escape", '"').csv(path)
 
 
 def test_csv_scan_reads_all_strings_with_separator(spark, tmp_out):
@@ -155,3 +155,36 @@ def test_flight_reports_job_reads_the_business_table(spark, tables_root, tmp_out
                             "punctuality_by_carrier", "delay_causes_by_carrier"}
     assert frames_equal(reports["carrier_punctuality"], plan.carrier_punctuality(master, "%Jet%"), check_nullability=False)
     assert reports["worst_delay_weekday"].count() == 1
+
+
+def test_landing_text_keeps_doubled_quotes_and_follows_the_header(spark, tmp_out):
+    catalog = zone_catalog(tmp_out)
+    folder = catalog.link("raw_airports").path
+    os.makedirs(folder)
+    with open(f"{folder}/airports.csv", "w") as file:
+        file.write('Description,Code\n"Ghent, BE: The ""Old"" Field, North",GNE\n,XXX\n')
+    got = sorted(tuple(r) for r in catalog.read(spark, "raw_airports").collect())
+    assert got == [("GNE", 'Ghent, BE: The "Old" Field, North'), ("XXX", None)]
+    assert catalog.read(spark, "raw_airports").columns == ["Code", "Description"]
+    assert csv_scan(spark, folder).columns == ["Description", "Code"]
+
+
+def test_queries_write_named_datasets_and_replace_them(spark, tables_root, tmp_out):
+    from zonewise.plans import zones as jobs
+    from zonewise.queries import zones
+
+    root = f"{tables_root}/sf0.001"
+    catalog = zones.work_catalog(spark, root)
+    counts = {}
+    for _ in range(2):
+        jobs.clean_customer_contracts_job(spark, catalog)
+        jobs.province_dimension_job(spark, catalog)
+        for name in ("clean_customer_contracts", "province_dimension", "contracts_by_province"):
+            counts.setdefault(name, set()).add(catalog.read(spark, name).count())
+    rows = spark.read.parquet(f"{root}/customer_contracts.parquet").count()
+    assert counts["clean_customer_contracts"] == counts["contracts_by_province"] == {rows}
+    keyed = catalog.read(spark, "contracts_by_province")
+    assert "province_key" in keyed.columns and "Province" not in keyed.columns
+    dimension = catalog.read(spark, "province_dimension")
+    assert keyed.where("province_key IS NOT NULL").join(dimension, "province_key", "left_anti").isEmpty()
+    assert "is_belgian_holiday" in zones.master_flights_holidays(spark, root).columns

@@ -10,7 +10,7 @@ from zonewise.plans.viewing import binge_watchers, series_sessions
 from zonewise.queries.tables import read_input
 from zonewise.sources.schemas import TV_SESSIONS_DDL
 from zonewise.streaming.flights import start_clean_flights_stream
-from zonewise.streaming.viewing import read_binge_watchers, start_binge_watchers_stream
+from zonewise.streaming.viewing import read_binge_watchers, start_series_sessions_stream
 
 
 def deliver(files, landing):
@@ -26,7 +26,7 @@ def run_to_end(query):
 
 def test_clean_flights_stream_survives_restart(spark, tables_root, tmp_out):
     raw = read_input(spark, f"{tables_root}/sf0.001", "raw_flights")
-    (raw.repartition(4).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+    (raw.repartition(4).write.option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(f"{tmp_out}/staging"))
     files = sorted(glob.glob(f"{tmp_out}/staging/*.csv"))
     assert len(files) == 4
@@ -49,16 +49,33 @@ def test_binge_stream_revises_pairs_when_a_higher_episode_arrives_late(spark, tm
         [row(1, t(2018, 3, 1), "01", "0001"), row(1, t(2018, 3, 2), "01", "0003")],
         [row(1, t(2018, 3, 4), "01", "0005"), row(2, t(2018, 4, 1), "02", "0001")],
         [row(1, t(2018, 3, 1, 5), "01", "0001")],
-        # A file with nothing qualifying (a film) leaves the result unchanged.
-        [(2018, 3, "films", 1, "box", 3, t(2018, 3, 1), None, "F", None)],
     ]
-    landing, state, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/state", f"{tmp_out}/checkpoint"
+    # Files with nothing qualifying (a film) give no viewing and change none.
+    film = [(2018, 3, "films", 1, "box", 3, t(2018, 3, 1), None, "F", None)]
+    batches = [film, *batches, film]
+    landing, sink, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/series", f"{tmp_out}/checkpoint"
     everything = []
     for i, rows in enumerate(batches):
         everything += rows
         spark.createDataFrame(rows, TV_SESSIONS_DDL).coalesce(1).write.parquet(f"{tmp_out}/staging{i}")
         deliver(glob.glob(f"{tmp_out}/staging{i}/*.parquet"), landing)
-        run_to_end(start_binge_watchers_stream(spark, landing, state, checkpoint))
+        run_to_end(start_series_sessions_stream(spark, landing, sink, checkpoint))
         expected = binge_watchers(series_sessions(spark.createDataFrame(everything, TV_SESSIONS_DDL)))
-        assert frames_equal(read_binge_watchers(spark, state), expected)
-    assert read_binge_watchers(spark, state).count() == 3
+        assert frames_equal(read_binge_watchers(spark, sink), expected)
+    assert read_binge_watchers(spark, sink).count() == 3
+
+
+def test_binge_watchers_stay_readable_while_a_batch_is_written(spark, tmp_out):
+    # Made-up viewings of one season; the second batch is left half-written.
+    t = dt.datetime
+    rows = [
+        (2018, 3, "series-videos", 1, "box", 1, t(2018, 3, day), "13.2", "S", f"prg-0000001-00101-000{day}") for day in (1, 2)
+    ]
+    landing, sink, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/series", f"{tmp_out}/checkpoint"
+    spark.createDataFrame(rows, TV_SESSIONS_DDL).write.parquet(landing)
+    run_to_end(start_series_sessions_stream(spark, landing, sink, checkpoint))
+    before = read_binge_watchers(spark, sink).collect()
+    series_sessions(spark.createDataFrame(rows, TV_SESSIONS_DDL)).write.mode("append").parquet(f"{tmp_out}/other")
+    for path in glob.glob(f"{tmp_out}/other/part-*.parquet"):
+        os.rename(path, os.path.join(sink, os.path.basename(path)))
+    assert len(before) == 1 and read_binge_watchers(spark, sink).collect() == before

@@ -75,9 +75,12 @@ def test_season_completion_counts_gapless_seasons(spark):
         session(1, t(2018, 3, 1), "0001"), session(1, t(2018, 3, 2), "0002"), session(1, t(2018, 3, 3), "0002"),
         session(2, t(2018, 3, 1), "0001"), session(2, t(2018, 3, 2), "0003"),
         session(3, t(2018, 3, 1), "0002"),
+        # Episode 0 neither fills a gap nor makes one, and starts no season alone.
+        session(4, t(2018, 3, 1), "0000"), session(4, t(2018, 3, 2), "0002"),
+        session(5, t(2018, 3, 1), "0000"),
     ]
     got = [tuple(r) for r in season_completion(series_sessions(frame(spark, rows))).collect()]
-    assert got == [("S", 3, 1, 1 / 3)]
+    assert got == [("S", 4, 1, 1 / 4)]
 
 
 def test_late_rows_and_daily_labels(spark):

@@ -7,8 +7,8 @@ so executors need not have the package installed to run the Python labellers.
 
 from __future__ import annotations
 
-import datetime as dt
 
+import numpy as np
 import pandas as pd
 
 # Belgium's ten statutory public holidays: the fixed (month, day) dates ...
@@ -29,8 +29,11 @@ EASTER_OFFSET_HOLIDAYS = (
 )
 
 
-def easter_sunday(year: int) -> dt.date:
-    """Easter Sunday of a Gregorian year (anonymous computus, Nature 1876)."""
+def easter_month_day(year):
+    """Month and day of Easter Sunday in a Gregorian year (anonymous computus, Nature 1876).
+
+    Takes a whole number or an array of them.
+    """
     a, b, c = year % 19, year // 100, year % 100
     d, e = b // 4, b % 4
     f = (b + 8) // 25
@@ -39,44 +42,49 @@ def easter_sunday(year: int) -> dt.date:
     i, k = c // 4, c % 4
     l = (32 + 2 * e + 2 * i - h - k) % 7
     m = (a + 11 * h + 22 * l) // 451
-    month, day = divmod(h + l - 7 * m + 114, 31)
-    return dt.date(year, month, day + 1)
+    place = h + l - 7 * m + 114
+    return place // 31, place % 31 + 1
+
+
+def day_number(year, month, day):
+    """Days since 1970-01-01, in any year; arrays give arrays."""
+    months = np.asarray((year - 1970) * 12 + month - 1).astype("datetime64[M]")
+    return months.astype("datetime64[D]").astype(np.int64) + day - 1
+
+
+def year_of(days):
+    """Year of a day number or an array of them."""
+    return np.asarray(days).astype("datetime64[D]").astype("datetime64[Y]").astype(np.int64) + 1970
 
 
 def holidays_of_year(year: int) -> frozenset:
-    """The ten holiday dates of one year (fewer distinct dates when two coincide)."""
-    easter = easter_sunday(year)
-    fixed = {dt.date(year, month, day) for _, month, day in FIXED_HOLIDAYS}
-    movable = {easter + dt.timedelta(days=offset) for _, offset in EASTER_OFFSET_HOLIDAYS}
-    return frozenset(fixed | movable)
+    """Day numbers of the ten holidays of one year (fewer when two coincide)."""
+    easter = int(day_number(year, *easter_month_day(year)))
+    fixed = {int(day_number(year, month, day)) for _, month, day in FIXED_HOLIDAYS}
+    return frozenset(fixed | {easter + offset for _, offset in EASTER_OFFSET_HOLIDAYS})
 
 
 def is_belgian_holiday(day, _years: dict = {}) -> bool:
-    """True when ``day`` is a Belgian statutory holiday; False for None.
+    """True when ``day``, a number of days since 1970-01-01, is a Belgian statutory holiday.
 
     Each year's holidays are computed once per Python worker.
     """
     if day is None:
         return False
-    year = day.year
+    year = int(year_of(day))
     if year not in _years:
         _years[year] = holidays_of_year(year)
     return day in _years[year]
 
 
-def label_dates(dates: pd.Series, holidays_for_year=holidays_of_year, cache: dict | None = None) -> pd.Series:
-    """Vectorized label of a Series of dates; NULL gives False.
+def label_days(days: pd.Series, holidays_for_year=holidays_of_year, known: dict | None = None) -> pd.Series:
+    """Label a Series of day numbers; a missing one gives False.
 
-    ``cache`` keeps each year's holidays between calls (one per partition).
+    ``known`` keeps each year's holidays between calls.
     """
-    cache = {} if cache is None else cache
-    stamps = pd.to_datetime(dates, errors="coerce")
-    for year in stamps.dropna().dt.year.unique():
-        year = int(year)
-        if year not in cache:
-            cache[year] = pd.to_datetime(sorted(holidays_for_year(year)))
-    if not cache:
-        return pd.Series(False, index=dates.index)
-    known = pd.DatetimeIndex([d for days in cache.values() for d in days])
-    # NaT is in no calendar, so NULL dates come out False.
-    return stamps.isin(known)
+    known = {} if known is None else known
+    numbers = days.dropna().astype("int64")
+    for year in np.unique(year_of(numbers)).tolist():
+        if year not in known:
+            known[year] = holidays_for_year(year)
+    return days.isin({day for holidays in known.values() for day in holidays})

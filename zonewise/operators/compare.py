@@ -24,6 +24,10 @@ def _field_key(field: StructField, check_nullability: bool):
     return key + (field.nullable,) if check_nullability else key
 
 
+# Copies of one row that are generated from one array.
+COPIES_AT_ONCE = 100_000
+
+
 def assert_same_schema(left: DataFrame, right: DataFrame, check_nullability: bool = True) -> None:
     """Raise :class:`SchemaMismatchError` unless both tables have the same columns
     and types, in any order; nullability is compared only when asked."""
@@ -45,7 +49,8 @@ def table_diff(left: DataFrame, right: DataFrame, check_nullability: bool = True
 
     Both sides are tagged +1 / -1 and summed per distinct row in a single
     aggregation with map-side partial sums, so a row repeated millions of times
-    is reduced before the shuffle; surplus copies are then generated lazily.
+    is reduced before the shuffle; surplus copies are
+    then generated in blocks of bounded size.
     """
     assert_same_schema(left, right, check_nullability)
     cols = left.columns
@@ -64,11 +69,14 @@ def table_diff(left: DataFrame, right: DataFrame, check_nullability: bool = True
         )
     else:
         counts = both.groupBy(*cols).agg(F.sum("__w").alias("__n"))
-    surplus = counts.where(F.col("__n") != 0)
+    surplus = counts.where(F.col("__n") != 0).withColumn("__left", F.abs("__n"))
+    # First one row for every block of copies, then the copies of each block.
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("__left") - 1, F.lit(COPIES_AT_ONCE).cast("long")))
+    surplus = surplus.withColumn("__done", blocks)
     return surplus.select(
         *[F.col(c) for c in cols],
         F.when(F.col("__n") > 0, F.lit("left")).otherwise(F.lit("right")).alias(side_col),
-        F.explode(F.sequence(F.lit(1).cast("long"), F.abs(F.col("__n")))).alias("__copy"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("__left") - F.col("__done"), F.lit(COPIES_AT_ONCE)))).alias("__copy"),
     ).drop("__copy")
 
 

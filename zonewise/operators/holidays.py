@@ -25,12 +25,11 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType
 
 from zonewise.functions import holiday_rule
 from zonewise.functions.calendars import data_years, holiday_calendar, is_belgian_holiday_col
 from zonewise.functions.holiday_rule import holidays_of_year, is_belgian_holiday
-from zonewise.operators.joins import bounded_broadcast
 from zonewise.operators.udfs import ship_with_tasks
 
 LABEL = "is_belgian_holiday"
@@ -61,15 +60,14 @@ def label_holidays_join(
         dates = F.broadcast(dates)
     else:
         dates = calendar.select(F.col("date").alias(key)).where(F.col(key).isNotNull()).distinct()
-        dates = bounded_broadcast(dates)
     joined = df.join(dates, df[colname] == dates[key], "left")
     return joined.withColumn(label, F.col(key).isNotNull()).drop(key)
 
 
-def holiday_dates(df: DataFrame, colname: str) -> list[dt.date]:
-    """The holiday dates of the distinct years of ``colname`` (ten per year)."""
+def holiday_days(df: DataFrame, colname: str) -> list[int]:
+    """The holidays of the distinct years of ``colname`` (ten per year), in days since 1970."""
     calendar = holiday_calendar(data_years(df, colname))
-    return sorted({row[0] for row in calendar.select("date").distinct().collect()})
+    return sorted(row[0] for row in calendar.select(F.unix_date("date")).distinct().collect())
 
 
 def label_holidays_isin(
@@ -83,70 +81,67 @@ def label_holidays_isin(
     Without ``dates`` the list is built for the data's years; it holds at most
     ten dates per distinct year, so it stays small whatever the table size.
     """
-    values = list(dates) if dates is not None else holiday_dates(df, colname)
-    if not values:
+    days = [(day - dt.date(1970, 1, 1)).days for day in dates] if dates is not None else holiday_days(df, colname)
+    if not days:
         return df.withColumn(label, F.lit(False))
-    return df.withColumn(label, F.coalesce(F.col(colname).isin(values), F.lit(False)))
+    return df.withColumn(label, F.coalesce(F.unix_date(colname).isin(days), F.lit(False)))
 
 
 def label_holidays_udf(
     df: DataFrame,
     colname: str = "date",
-    predicate: Callable[[dt.date], bool] = is_belgian_holiday,
+    predicate: Callable[[int], bool] = is_belgian_holiday,
     label: str = LABEL,
 ) -> DataFrame:
-    """Label with a Python predicate of one date, called once per row.
+    """Label with a Python predicate of one day, called once per row.
 
-    NULL dates give false without calling the predicate. Only the date column
-    travels to the Python workers, in Arrow batches.
+    The day comes as a number of days since 1970-01-01, which unlike Python's
+    dates covers every year that Spark does. NULL dates give false without
+    calling the predicate. Only the day numbers travel, in Arrow batches.
     """
-
     ship_with_tasks(holiday_rule)
 
     def call(day):
         return False if day is None else bool(predicate(day))
 
-    labeller = F.udf(call, BooleanType(), useArrow=True)
-    return df.withColumn(label, labeller(F.col(colname)))
+    return df.withColumn(label, F.udf(call, BooleanType(), useArrow=True)(F.unix_date(colname)))
 
 
 def label_holidays_partitions(
     df: DataFrame,
     colname: str = "date",
-    holidays_for_year: Callable[[int], Iterable[dt.date]] = holidays_of_year,
+    holidays_for_year: Callable[[int], Iterable[int]] = holidays_of_year,
     label: str = LABEL,
 ) -> DataFrame:
     """Label with a calendar built once per data partition.
 
     Each task builds the holidays of the years it meets, once, and labels its
-    rows batch by batch; every input column is kept.
+    batches by them. Only the day numbers travel to Python.
     """
     ship_with_tasks(holiday_rule)
-    schema = StructType(df.schema.fields + [StructField(label, BooleanType(), True)])
-    label_dates = holiday_rule.label_dates
+    label_days = holiday_rule.label_days
 
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict[int, pd.DatetimeIndex] = {}
-        for batch in batches:
-            batch[label] = label_dates(batch[colname], holidays_for_year, cache).to_numpy()
-            yield batch
+    @F.pandas_udf(BooleanType())
+    def labeller(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[int, Iterable[int]] = {}
+        for days in batches:
+            yield label_days(days, holidays_for_year, known)
 
-    return df.mapInPandas(per_partition, schema)
+    return df.withColumn(label, labeller(F.unix_date(colname)))
 
 
 def label_holidays_vectorized(
     df: DataFrame,
     colname: str = "date",
-    holidays_for_year: Callable[[int], Iterable[dt.date]] = holidays_of_year,
+    holidays_for_year: Callable[[int], Iterable[int]] = holidays_of_year,
     label: str = LABEL,
 ) -> DataFrame:
-    """Label with a pandas function applied to batches of dates."""
-
+    """Label with a pandas function applied to batches of day numbers."""
     ship_with_tasks(holiday_rule)
-    label_dates = holiday_rule.label_dates
+    label_days = holiday_rule.label_days
 
     @F.pandas_udf(BooleanType())
-    def labeller(dates: pd.Series) -> pd.Series:
-        return label_dates(dates, holidays_for_year)
+    def labeller(days: pd.Series) -> pd.Series:
+        return label_days(days, holidays_for_year)
 
-    return df.withColumn(label, labeller(F.col(colname)))
+    return df.withColumn(label, labeller(F.unix_date(colname)))

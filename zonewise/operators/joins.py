@@ -1,10 +1,9 @@
 """Joins of facts to dimensions.
 
-Dimensions are broadcast only after their size is proven small by a bounded
-check (reading at most ``max_rows + 1`` rows, counting rows and bytes); a
-larger dimension falls back to a shuffled join that adaptive execution can
-still turn into a broadcast or split when skewed. Joins that depend on a few key values of the facts are
-driven by a pre-aggregate of those keys, so the facts never shuffle.
+Spark compares a dimension's size with its broadcast threshold, when planning and
+again from the sizes measured at runtime, and picks a hash or sort-merge join by
+it. Joins that depend on a few key values of the facts are driven by a
+pre-aggregate of those keys, so the facts never shuffle.
 """
 
 from __future__ import annotations
@@ -16,27 +15,6 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.cleansing import normalize_string
 
-# Largest dimension sent whole to every executor: rows, and bytes as JSON text.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap whatever the
-    size of ``df``; row size is measured as the length of each row's JSON text.
-    """
-    head = df.limit(max_rows + 1)
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    stats = head.agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
-    return stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_rows, max_bytes) else df
-
 
 def lookup_join(
     facts: DataFrame,
@@ -45,22 +23,15 @@ def lookup_join(
     dim_key: str,
     attributes: Mapping[str, str],
     how: str = "left",
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join one role of a dimension: ``facts.fact_key = dim.dim_key``.
 
     ``attributes`` maps dimension columns to the names they take in this role;
     the dimension key is dropped. Call once per role (origin, destination, ...).
     With a unique dimension key a left join keeps the fact row count.
-    ``broadcast`` carries the result of an earlier size check of ``dim`` (so
-    several roles share one check); by default the role is checked here.
     """
     key = f"__{fact_key}_key"
     role = dim.select(F.col(dim_key).alias(key), *[F.col(c).alias(a) for c, a in attributes.items()])
-    if broadcast is None:
-        role = bounded_broadcast(role)
-    elif broadcast:
-        role = F.broadcast(role)
     return facts.join(role, facts[fact_key] == role[key], how).drop(key)
 
 
@@ -82,7 +53,6 @@ def validity_join(
     start: str,
     end: str,
     how: str = "inner",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join facts to the dimension rows valid at ``at`` (equi-keys plus a period test).
 
@@ -90,7 +60,6 @@ def validity_join(
     periods (an overlap) pairs with both. The equality keys make this a hash
     join with a residual condition, never a nested loop.
     """
-    dim = bounded_broadcast(dim, broadcast_max_rows)
     cond = None
     for fact_col, dim_col in keys.items():
         eq = facts[fact_col] == dim[dim_col]
@@ -120,13 +89,12 @@ def canonical_join(
     left_key: str,
     right_key: str,
     how: str = "left",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join two free-text keys on their canonical forms (outer white space removed,
     lower-cased), so ``'  Brunn-Aster\\n'`` meets ``'brunn-aster'``."""
     lk, rk = "__left_norm", "__right_norm"
     lhs = left.withColumn(lk, normalize_string(left_key))
-    rhs = bounded_broadcast(right.withColumn(rk, normalize_string(right_key)), broadcast_max_rows)
+    rhs = right.withColumn(rk, normalize_string(right_key))
     return lhs.join(rhs, lhs[lk] == rhs[rk], how).drop(lk, rk)
 
 

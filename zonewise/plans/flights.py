@@ -2,20 +2,20 @@
 
 Cleansing is one projection (no shuffle). The master table joins the flight
 facts to two fixed-size dimensions, airports (in two roles) and carrier
-periods, which are broadcast after a bounded size check. Reports are single
+periods. Reports are single
 aggregation passes over the master or clean table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.functions.cleansing import date_from_parts, hhmm_to_minutes, null_placeholder, parse_flag, whole_number
 from zonewise.functions.calendars import is_weekend_col
 from zonewise.functions.periods import extract_period
 from zonewise.operators.holidays import label_holidays_expr, label_holidays_join
-from zonewise.operators.joins import bounded_broadcast, in_validity, is_bounded, lookup_join, validity_join
+from zonewise.operators.joins import in_validity, lookup_join, validity_join
 from zonewise.operators.metrics import grouped_rate, positive_counts, top_by
 
 CLOCK_COLUMNS = ("DepTime", "CRSDepTime", "ArrTime", "CRSArrTime")
@@ -86,35 +86,38 @@ def carrier_periods(carriers: DataFrame) -> DataFrame:
 
 def with_airport_names(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``OriginDescription`` and ``DestinationDescription`` (NULL for unknown codes)."""
-    small = is_bounded(airports.select("Code", "Description"))
-    out = lookup_join(flights, airports, "Origin", "Code", {"Description": "OriginDescription"}, broadcast=small)
-    return lookup_join(out, airports, "Dest", "Code", {"Description": "DestinationDescription"}, broadcast=small)
+    out = lookup_join(flights, airports, "Origin", "Code", {"Description": "OriginDescription"})
+    return lookup_join(out, airports, "Dest", "Code", {"Description": "DestinationDescription"})
 
 
-def master_flights(flights: DataFrame, airports: DataFrame, periods: DataFrame) -> DataFrame:
-    """Flights with airport names and the carrier operating their code in their year.
+def operated_flights(flights: DataFrame, periods: DataFrame) -> DataFrame:
+    """Flights with the carrier operating their code in their year.
 
     A flight pairs with every carrier period of its code covering year(Date) (a
     NULL end is open); flights without one, or with a NULL date or code, drop
-    out, and a shared hand-over year gives two rows.
+    out, and a shared hand-over year gives two rows. Reports that name no
+    airport start here.
     """
-    named = with_airport_names(flights, airports)
-    out = validity_join(
-        named,
+    return validity_join(
+        flights,
         periods.select(*CARRIER_COLUMNS),
         {"UniqueCarrier": "Code"},
-        F.year(named["Date"]),
+        F.year(flights["Date"]),
         "OperationsStartYear",
         "OperationsEndYear",
         how="inner",
     )
-    return out.select(*MASTER_COLUMNS)
+
+
+def master_flights(flights: DataFrame, airports: DataFrame, periods: DataFrame) -> DataFrame:
+    """``operated_flights`` with the names of both airports, looked up for those flights only."""
+    return with_airport_names(operated_flights(flights, periods), airports).select(*MASTER_COLUMNS)
 
 
 def master_flights_latest_carrier(flights: DataFrame, airports: DataFrame, periods: DataFrame) -> DataFrame:
     """Every flight exactly once, with the latest carrier period covering its year, or none.
 
-    The periods of each code travel as one small array per code (a broadcast
+    The periods of each code travel as one small array per code (a small
     dimension); each flight keeps the valid period with the greatest start year,
     ties to the smallest description, using array functions inside the same
     stage. No shuffle of the facts and no extra pass over them.
@@ -123,7 +126,6 @@ def master_flights_latest_carrier(flights: DataFrame, airports: DataFrame, perio
     per_code = periods.where(F.col("OperationsStartYear").isNotNull()).groupBy(F.col("Code").alias("__code")).agg(
         F.collect_list(F.struct(*CARRIER_COLUMNS)).alias("__periods")
     )
-    per_code = bounded_broadcast(per_code)
     out = named.join(per_code, named["UniqueCarrier"] == per_code["__code"], "left")
     year = F.year(out["Date"])
     valid = F.filter("__periods", lambda p: in_validity(year, p["OperationsStartYear"], p["OperationsEndYear"]))
@@ -290,12 +292,12 @@ def flights_without_carrier(clean: DataFrame, periods: DataFrame) -> DataFrame:
     (code, year) and the reasons are decided on that small table.
     """
     counts = clean.groupBy("UniqueCarrier", F.year("Date").alias("year")).agg(F.count(F.lit(1)).alias("flights"))
-    p = bounded_broadcast(periods.select("Code", "OperationsStartYear", "OperationsEndYear"))
+    p = periods.select("Code", "OperationsStartYear", "OperationsEndYear")
     unmatched = counts.join(
         p, (counts["UniqueCarrier"] == p["Code"]) & in_validity(counts["year"], p["OperationsStartYear"], p["OperationsEndYear"]),
         "left_anti",
     )
-    codes = bounded_broadcast(periods.select(F.col("Code").alias("__known")).distinct())
+    codes = periods.select(F.col("Code").alias("__known")).distinct()
     with_known = unmatched.join(codes, unmatched["UniqueCarrier"] == codes["__known"], "left")
     reason = (
         F.when(F.col("year").isNull(), F.lit("no date"))
@@ -312,13 +314,14 @@ def flights_without_carrier(clean: DataFrame, periods: DataFrame) -> DataFrame:
 def carrier_period_overlaps(periods: DataFrame) -> DataFrame:
     """Pairs of periods of one carrier code whose year ranges intersect (NULL end open).
 
-    Row ``a`` is the one with the smaller (OperationsStartYear, Description).
+    Row ``a`` is the one with the smaller (OperationsStartYear, Description). A
+    period that ends before it starts covers no year and overlaps nothing.
     The carrier history is a fixed-size dimension, so this equi-join on Code
     stays small; these are the overlaps that duplicate master-table rows.
     """
-    p = periods.where(F.col("OperationsStartYear").isNotNull()).select(
-        "Code", "Description", "OperationsStartYear", "OperationsEndYear"
-    )
+    started = F.col("OperationsStartYear").isNotNull()
+    runs = F.col("OperationsEndYear").isNull() | (F.col("OperationsStartYear") <= F.col("OperationsEndYear"))
+    p = periods.where(started & runs).select("Code", "Description", "OperationsStartYear", "OperationsEndYear")
     a = p.select(*[F.col(c).alias(f"a_{c}") for c in p.columns])
     b = p.select(*[F.col(c).alias(f"b_{c}") for c in p.columns])
     ordered = F.struct(a["a_OperationsStartYear"], a["a_Description"]) < F.struct(
@@ -352,27 +355,31 @@ def departure_hour_delay_rate(clean: DataFrame) -> DataFrame:
 def carrier_route_share(clean: DataFrame) -> DataFrame:
     """Each carrier code's flights on every flown route and its share of the route.
 
-    Counts per (route, carrier) and per route are both partial aggregates, so a
-    hub route is reduced before any shuffle; the two small results are joined.
+    The flights are read once and counted per route and carrier; route totals add
+    up those counts.
     """
     flown = clean.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
     per_carrier = flown.groupBy("Origin", "Dest", "UniqueCarrier").agg(F.count(F.lit(1)).alias("flights"))
-    per_route = flown.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("route_flights"))
-    joined = per_carrier.join(per_route, ["Origin", "Dest"], "inner")
-    return joined.select(
+    on_route = F.sum("flights").over(Window.partitionBy("Origin", "Dest"))
+    return per_carrier.withColumn("route_flights", on_route).select(
         "Origin", "Dest", "UniqueCarrier", "flights", "route_flights",
         (F.col("flights") / F.col("route_flights")).alias("share"),
     )
 
 
+def flew() -> Column:
+    """True unless the flight is known to be cancelled."""
+    return ~F.coalesce(F.col("Cancelled"), F.lit(False))
+
+
 # Tail numbers made only of zeros are placeholders, not aircraft.
 PLACEHOLDER_TAIL_PATTERN = r"^0+$"
 
 
 def tail_number_utilisation(clean: DataFrame) -> DataFrame:
-    """Flights and airborne minutes per aircraft and month; placeholder tail numbers,
-    missing tail numbers and rows without a date are left out."""
-    real = clean.where(
+    """Flights and airborne minutes per aircraft and month; cancelled flights, placeholder
+    tail numbers, missing tail numbers and rows without a date are left out."""
+    real = clean.where(flew()).where(
         F.col("TailNum").isNotNull() & ~F.col("TailNum").rlike(PLACEHOLDER_TAIL_PATTERN) & F.col("Date").isNotNull()
     )
     return real.groupBy("TailNum", F.trunc("Date", "month").alias("month")).agg(
@@ -382,10 +389,11 @@ def tail_number_utilisation(clean: DataFrame) -> DataFrame:
 
 def origin_hour_taxi_out(clean: DataFrame) -> DataFrame:
     """Departures and mean taxi-out minutes per origin airport and scheduled departure hour,
-    to see whether a hub's departure delays build up on the ground."""
+    to see whether a hub's departure delays build up on the ground. Cancelled flights
+    did not depart and are left out."""
     hour = (F.col("CRSDepTime").cast("int") / 60).cast("int").alias("hour")
     return (
-        clean.where(F.col("Origin").isNotNull())
+        clean.where(flew() & F.col("Origin").isNotNull())
         .groupBy("Origin", hour)
         .agg(
             F.count(F.lit(1)).alias("flights"),

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.cleansing import whole_number
-from zonewise.operators.joins import bounded_broadcast
 from zonewise.plans.flights import CLEAN_FLIGHT_TYPES, FLAG_COLUMNS, FREE_TEXT_COLUMNS, flight_date
 from zonewise.sources.schemas import RAW_FLIGHT_COLUMNS
 
@@ -64,8 +63,8 @@ def dedupe_raw_flights(raw: DataFrame) -> DataFrame:
 def unknown_flight_codes(raw: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Airport and carrier codes of the facts that the lookups do not know.
 
-    One scan of the facts counts every (role, code) pair; only those counts,
-    a small table, are anti-joined to the known codes of each role.
+    One scan counts the flights of every origin, destination and carrier; only
+    those counts are split into roles and anti-joined to the known codes.
     """
     pairs = F.explode(
         F.array(
@@ -74,12 +73,13 @@ def unknown_flight_codes(raw: DataFrame, airports: DataFrame, carriers: DataFram
             F.struct(F.lit("carrier").alias("role"), F.col("UniqueCarrier").alias("code")),
         )
     )
+    flown = raw.groupBy("Origin", "Dest", "UniqueCarrier").agg(F.count(F.lit(1)).alias("flights"))
     counts = (
-        raw.select(pairs.alias("p"))
-        .select("p.role", "p.code")
+        flown.select(pairs.alias("p"), "flights")
+        .select("p.role", "p.code", "flights")
         .where(F.col("code").isNotNull())
         .groupBy("role", "code")
-        .agg(F.count(F.lit(1)).alias("flights"))
+        .agg(F.sum("flights").alias("flights"))
     )
     airport_codes = airports.select(F.col("Code").alias("code")).distinct()
     known = (
@@ -87,4 +87,4 @@ def unknown_flight_codes(raw: DataFrame, airports: DataFrame, carriers: DataFram
         .unionByName(airport_codes.withColumn("role", F.lit("dest")))
         .unionByName(carriers.select(F.col("Code").alias("code")).distinct().withColumn("role", F.lit("carrier")))
     )
-    return counts.join(bounded_broadcast(known), ["role", "code"], "left_anti").select("role", "code", "flights")
+    return counts.join(known, ["role", "code"], "left_anti").select("role", "code", "flights")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.calendars import is_belgian_holiday_col, is_weekend_col
 from zonewise.functions.cleansing import normalize_string
 from zonewise.functions.text import fixed_width_field
-from zonewise.operators.joins import bounded_broadcast, rows_at_group_max
+from zonewise.operators.joins import rows_at_group_max
 from zonewise.operators.metrics import top_by
 from zonewise.operators.udfs import parameterized_udf
 
@@ -197,9 +197,7 @@ def viewing_by_province(sessions: DataFrame, contracts: DataFrame, provinces: Da
     joined to each customer's province, chosen as the smallest matching name.
     """
     per_customer = sessions.groupBy("customerNumber").agg(F.count(F.lit(1)).alias("sessions"))
-    names = bounded_broadcast(
-        provinces.select(F.lower("province_name").alias("__name_norm"), "province_name")
-    )
+    names = provinces.select(F.lower("province_name").alias("__name_norm"), "province_name")
     located = contracts.select(
         F.col("Customer_ID").try_cast("bigint").alias("__customer"), normalize_string("Province").alias("__prov_norm")
     )
@@ -224,19 +222,19 @@ NUMBERED_EPISODE = r"^[0-9]{4}$"
 def season_completion(series: DataFrame) -> DataFrame:
     """Per series: seasons started by a customer and those seen without a gap.
 
-    A (customer, series, season) counts as completed when every episode from
+    Only episodes from 1 up count. A (customer, series, season) is completed when every episode from
     0001 up to the highest numbered episode the customer saw was viewed at
     least once. Episodes are de-duplicated per season first (a partial
     aggregate), then counted per season and per series.
     """
     numbered = _with_keys(series).where(F.col("episode").rlike(NUMBERED_EPISODE))
-    episodes = numbered.select(*SEASON_KEYS, F.col("episode").cast("int").alias("ep")).distinct()
+    episodes = numbered.select(*SEASON_KEYS, F.col("episode").cast("int").alias("ep")).where("ep >= 1").distinct()
     seasons = episodes.groupBy(*SEASON_KEYS).agg(F.count(F.lit(1)).alias("seen"), F.max("ep").alias("highest"))
     return (
         seasons.groupBy("programSeriesName")
         .agg(
             F.count(F.lit(1)).alias("seasons"),
-            F.count_if((F.col("seen") == F.col("highest")) & (F.col("highest") >= 1)).alias("completed"),
+            F.count_if(F.col("seen") == F.col("highest")).alias("completed"),
         )
         .withColumn("completion_share", F.col("completed") / F.col("seasons"))
     )

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonewise.plans import customers
 from zonewise.plans import flights as plan
 from zonewise.sources.catalog import Catalog, zone_catalog
 from zonewise.sources.files import dated_snapshot
@@ -34,6 +35,18 @@ def clean_carriers_job(spark: SparkSession, catalog: Catalog) -> None:
     catalog.write(catalog.read(spark, "raw_carriers"), "clean_carriers")
 
 
+def clean_customer_contracts_job(spark: SparkSession, catalog: Catalog) -> None:
+    """Type the landing customer file and replace the clean dataset."""
+    catalog.write(customers.clean_customer_contracts(catalog.read(spark, "customer_contracts")), "clean_customer_contracts")
+
+
+def province_dimension_job(spark: SparkSession, catalog: Catalog) -> None:
+    """Replace the province dimension, and the contracts with its key in place of the free text."""
+    dimension, contracts = customers.province_dimension(catalog.read(spark, "customer_contracts"))
+    catalog.write(contracts, "contracts_by_province")
+    catalog.write(dimension, "province_dimension")
+
+
 def master_flights_job(spark: SparkSession, catalog: Catalog, with_holidays: bool = True) -> None:
     """Build the master table from the clean datasets and replace the business dataset."""
     master = plan.master_flights(
@@ -70,23 +83,23 @@ def flight_reports_job(
     """Write the delay reports of the business master table under ``target``.
 
     Each report reads the Parquet master table with only the columns it needs
-    (the scan prunes the rest), so no intermediate is cached; every report
+    (the scan prunes the rest); the worst weekday comes from the written rates. Every report
     replaces its own folder ``target/<report>``. Returns the reports as read back.
     """
     master = catalog.read(spark, "master_flights")
-    rates = plan.delay_rate_by_weekday(master)
+    target = target.rstrip("/")
+    plan.delay_rate_by_weekday(master).write.mode("overwrite").parquet(f"{target}/delay_rate_by_weekday")
+    rates = spark.read.parquet(f"{target}/delay_rate_by_weekday")
     reports = {
-        "delay_rate_by_weekday": rates,
         "worst_delay_weekday": plan.worst_delay_weekday(rates),
         "carrier_punctuality": plan.carrier_punctuality(master, pattern, max_delay),
         "delay_causes": plan.delay_causes(master, pattern),
         "punctuality_by_carrier": plan.punctuality_by_carrier(master, max_delay),
         "delay_causes_by_carrier": plan.delay_causes_by_carrier(master),
     }
-    target = target.rstrip("/")
     for name, report in reports.items():
         report.write.mode("overwrite").parquet(f"{target}/{name}")
-    return {name: spark.read.parquet(f"{target}/{name}") for name in reports}
+    return {name: spark.read.parquet(f"{target}/{name}") for name in ("delay_rate_by_weekday", *reports)}
 
 
 def dated_clean_flights_job(spark: SparkSession, catalog: Catalog, path: str, execution_date: dt.date) -> None:

@@ -52,8 +52,13 @@ def master_flights_holidays(spark: SparkSession, root: str) -> DataFrame:
     return plan.master_flights_holidays(master_flights(spark, root))
 
 
+def operated_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Clean flights with their carriers; the reports below need no airport names."""
+    return plan.operated_flights(clean_flights(spark, root), carrier_periods(spark, root))
+
+
 def delay_rate_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return plan.delay_rate_by_weekday(master_flights(spark, root))
+    return plan.delay_rate_by_weekday(operated_flights(spark, root))
 
 
 def worst_delay_weekday(spark: SparkSession, root: str) -> DataFrame:
@@ -61,27 +66,27 @@ def worst_delay_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 
 def carrier_punctuality(spark: SparkSession, root: str, pattern: str = SAMPLE_CARRIER_PATTERN, max_delay: int = 10) -> DataFrame:
-    return plan.carrier_punctuality(master_flights(spark, root), pattern, max_delay)
+    return plan.carrier_punctuality(operated_flights(spark, root), pattern, max_delay)
 
 
 def delay_causes(spark: SparkSession, root: str, pattern: str = SAMPLE_CARRIER_PATTERN) -> DataFrame:
-    return plan.delay_causes(master_flights(spark, root), pattern)
+    return plan.delay_causes(operated_flights(spark, root), pattern)
 
 
 def punctuality_by_carrier(spark: SparkSession, root: str, max_delay: int = 10) -> DataFrame:
-    return plan.punctuality_by_carrier(master_flights(spark, root), max_delay)
+    return plan.punctuality_by_carrier(operated_flights(spark, root), max_delay)
 
 
 def delay_causes_by_carrier(spark: SparkSession, root: str) -> DataFrame:
-    return plan.delay_causes_by_carrier(master_flights(spark, root))
+    return plan.delay_causes_by_carrier(operated_flights(spark, root))
 
 
 def delay_by_holiday(spark: SparkSession, root: str) -> DataFrame:
-    return plan.delay_by_holiday(master_flights_holidays(spark, root))
+    return plan.delay_by_holiday(plan.master_flights_holidays(operated_flights(spark, root)))
 
 
 def holiday_delay_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return plan.holiday_delay_correlation(master_flights_holidays(spark, root))
+    return plan.holiday_delay_correlation(plan.master_flights_holidays(operated_flights(spark, root)))
 
 
 def weekend_delay_rate(spark: SparkSession, root: str) -> DataFrame:

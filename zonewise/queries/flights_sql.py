@@ -215,7 +215,8 @@ GROUP BY 1, 2, 3
 """
 
 CARRIER_PERIOD_OVERLAPS_SQL = f"""
-WITH p AS (SELECT * FROM ({CARRIER_PERIODS_SQL}) x WHERE OperationsStartYear IS NOT NULL)
+WITH p AS (SELECT * FROM ({CARRIER_PERIODS_SQL}) x WHERE OperationsStartYear IS NOT NULL
+           AND (OperationsEndYear IS NULL OR OperationsStartYear <= OperationsEndYear))
 SELECT a.Code, a.Description AS description_a, a.OperationsStartYear AS start_a, a.OperationsEndYear AS end_a,
        b.Description AS description_b, b.OperationsStartYear AS start_b, b.OperationsEndYear AS end_b,
        greatest(a.OperationsStartYear, b.OperationsStartYear) AS overlap_start,
@@ -365,6 +366,7 @@ SELECT TailNum, CAST(date_trunc('month', Date) AS DATE) AS month, count(*) AS fl
        CAST(sum(AirTime) AS BIGINT) AS air_minutes
 FROM clean
 WHERE TailNum IS NOT NULL AND NOT regexp_full_match(TailNum, '0+') AND Date IS NOT NULL
+  AND Cancelled IS NOT TRUE
 GROUP BY 1, 2
 """
 
@@ -372,5 +374,5 @@ ORIGIN_HOUR_TAXI_OUT_SQL = f"""
 WITH clean AS ({CLEAN_FLIGHTS_SQL})
 SELECT Origin, CAST(CAST(CRSDepTime AS INTEGER) // 60 AS INTEGER) AS hour, count(*) AS flights,
        avg(TaxiOut) AS mean_taxi_out, {_DELAYED} AS delayed
-FROM clean WHERE Origin IS NOT NULL GROUP BY 1, 2
+FROM clean WHERE Origin IS NOT NULL AND Cancelled IS NOT TRUE GROUP BY 1, 2
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.sources.catalog import table_catalog
-from zonewise.sources.files import spread_small_input
 
 INPUT_TABLES = (
     "raw_flights", "raw_airports", "raw_carriers", "airport_locations",
@@ -19,6 +18,4 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_landing_flights(spark: SparkSession, root: str) -> DataFrame:
-    """The landing flights, spread over all cores when the files split into fewer
-    partitions (their typing is the costliest per-row work of the flight jobs)."""
-    return spread_small_input(read_input(spark, root, "raw_flights"))
+    return read_input(spark, root, "raw_flights")

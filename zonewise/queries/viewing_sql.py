@@ -103,7 +103,7 @@ SEASON_COMPLETION_SQL = f"""
 WITH s AS ({SERIES_SESSIONS_SQL}),
 e AS (SELECT DISTINCT customerNumber, programSeriesName, season, CAST(episode AS INTEGER) AS ep FROM s
       WHERE customerNumber IS NOT NULL AND programSeriesName IS NOT NULL AND season IS NOT NULL
-        AND regexp_full_match(episode, '[0-9]{{4}}')),
+        AND regexp_full_match(episode, '[0-9]{{4}}') AND episode <> '0000'),
 k AS (SELECT customerNumber, programSeriesName, season, count(*) AS seen, max(ep) AS highest FROM e
       GROUP BY customerNumber, programSeriesName, season)
 SELECT programSeriesName, count(*) AS seasons, count(*) FILTER (WHERE seen = highest AND highest >= 1) AS completed,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,19 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session (or the directory already
     set on the context). Work tables written there survive the loss of an
     executor, unlike a machine-local temporary folder. Without one, the
-    session's table warehouse (``spark.sql.warehouse.dir``) is used, which a
-    cluster also keeps on shared storage.
+    session's table warehouse (``spark.sql.warehouse.dir``) is used. On a cluster
+    the folder must be set, and the default warehouse beside the program is refused.
     """
     directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
         directory = spark.sparkContext.getCheckpointDir()
     if not directory:
-        directory = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not directory:
-        raise RuntimeError(
-            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set: "
-            "point one at a folder every executor can reach"
-        )
+        directory = spark.conf.get("spark.sql.warehouse.dir")
+        local = spark.sparkContext.master.split("[")[0] == "local"
+        if not local and directory.removeprefix("file:") == os.path.abspath("spark-warehouse"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return directory.rstrip("/")
 
 

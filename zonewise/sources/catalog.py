@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonewise.sources.schemas import LANDING_SCHEMAS
@@ -26,14 +27,13 @@ class DatasetLink:
     options: Mapping[str, str] = field(default_factory=dict)
     schema: StructType | None = None
 
-    def reader(self, spark: SparkSession):
-        reader = spark.read.format(self.format).options(**dict(self.options))
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader
-
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.reader(spark).load(self.path)
+        reader = spark.read.format(self.format).options(**dict(self.options))
+        if self.schema is None:
+            return reader.load(self.path)
+        if self.format == "csv":
+            return declared_columns(reader.load(self.path), self.schema)
+        return reader.schema(self.schema).load(self.path)
 
     def write(
         self,
@@ -50,6 +50,11 @@ class DatasetLink:
         writer.save(self.path)
 
 
+def declared_columns(text: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, found by the names in the header, in any order there."""
+    return text.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields))
+
+
 class UnknownDatasetError(KeyError):
     """Raised for a dataset name the catalog does not know."""
 
@@ -86,12 +91,13 @@ class Catalog:
         return Catalog({**self._links, **links})
 
 
-# Reader options for landing text: a header line, no type inference.
-LANDING_TEXT_OPTIONS = {"header": "true", "inferSchema": "false"}
+# Reader options for landing text: a header line that must be the same in all files,
+# no type inference, and quotes inside quoted values written twice.
+LANDING_TEXT_OPTIONS = {"header": "true", "inferSchema": "false", "enforceSchema": "false", "escape": '"'}
 
 
 def zone_catalog(root: str, landing_format: str = "csv") -> Catalog:
-    """The flight datasets of one data root, laid out in three zones.
+    """The flight and customer datasets of one data root, laid out in three zones.
 
     ``root/landing`` holds raw files as delivered (delimited text with a header
     by default, read with declared all-string schemas), ``root/clean`` the typed
@@ -105,6 +111,11 @@ def zone_catalog(root: str, landing_format: str = "csv") -> Catalog:
     }
     for name in ("clean_flights", "clean_airports", "clean_carriers"):
         links[name] = DatasetLink("parquet", f"{root}/clean/{name}")
+    landing = LANDING_SCHEMAS["customer_contracts"]
+    links["customer_contracts"] = DatasetLink(landing_format, f"{root}/landing/customer_contracts", landing_options, landing)
+    links["clean_customer_contracts"] = DatasetLink("parquet", f"{root}/clean/customer_contracts")
+    links["province_dimension"] = DatasetLink("parquet", f"{root}/business/province_dimension")
+    links["contracts_by_province"] = DatasetLink("parquet", f"{root}/business/contracts_by_province")
     links["master_flights"] = DatasetLink("parquet", f"{root}/business/master_flights")
     return Catalog(links)
 

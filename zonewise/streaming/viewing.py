@@ -1,38 +1,18 @@
-"""Series viewings and binge-watchers detected continuously from session files.
-
-Filtering and deriving series viewings is stateless and streams straight to
-an append-only sink. Binge detection is not: a viewing that arrives late can
-raise a season's highest episode and invalidate pairs already emitted. The
-binge stream therefore keeps its state as tables in the checkpoint folder and,
-for every micro-batch, recomputes the pairs of only the seasons the batch
-touched. Per season key only two kinds of viewings can ever matter again:
-episode-1 viewings and viewings of the highest episode seen so far (the
-highest episode only grows), so the state holds just those.
-
-* ``touched/epoch=E/bucket=B``: the season keys batch ``E`` recomputed, laid
-  out by a hash bucket of the key so a batch reads back only its buckets;
-* ``rows/epoch=E/bucket=B``: the relevant viewings of those keys after ``E``;
-* ``pairs/epoch=E``: the complete pair set of those keys after ``E``.
-
-For every key the current state and result are those of the latest batch
-that touched it (:func:`read_binge_watchers`). Every write of batch ``E``
-replaces its own ``epoch=E`` folder, so a batch replayed after a failure
-rewrites the same files: no loss and no duplicates.
+"""Series viewings kept up to date from session files, and the binge-watchers among them.
+
+The stream filters sessions and appends the qualifying viewings to a Parquet
+table. Spark's file sink commits each batch once, so a restart neither loses nor
+repeats viewings, and readers see only whole batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonewise.plans.viewing import BINGE_COLUMNS, FIRST_EPISODE, SEASON_KEYS, binge_watchers, series_sessions
+from zonewise.plans.viewing import binge_watchers, series_sessions
 from zonewise.sources.schemas import TV_SESSIONS_DDL
 
-# Hash buckets of the season key in the viewings state table.
-STATE_BUCKETS = 64
-
 
 def sessions_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """New session files under ``landing`` as a stream with the declared schema."""
@@ -71,91 +51,17 @@ def start_series_sessions_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*SEASON_KEYS), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def _keyed(df: DataFrame) -> DataFrame:
-    cond = F.lit(True)
-    for k in SEASON_KEYS:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond)
-
+def read_series_sessions(spark: SparkSession, sink: str) -> DataFrame:
+    """The series viewings that the stream has committed to ``sink``, none before its first file."""
+    schema = series_sessions(spark.createDataFrame([], TV_SESSIONS_DDL)).schema
+    return spark.read.schema(schema).parquet(sink)
 
-def _latest_state(spark: SparkSession, state: str, keys: DataFrame, buckets: list[int], epoch_id: int) -> DataFrame:
-    """Relevant viewings of ``keys`` as left by the latest earlier batch that touched each key."""
-    try:
-        touched = spark.read.parquet(f"{state}/touched")
-        rows = spark.read.parquet(f"{state}/rows")
-    except AnalysisException:
-        # No earlier batch has written state yet.
-        return None
-    earlier = (
-        touched.where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch_id))
-        .join(keys, list(SEASON_KEYS), "left_semi")
-        .groupBy(*SEASON_KEYS)
-        .agg(F.max("epoch").alias("epoch"))
-    )
-    current = rows.where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch_id))
-    return current.join(earlier, [*SEASON_KEYS, "epoch"], "left_semi").drop("epoch", "bucket")
-
-
-def _relevant(viewings: DataFrame) -> DataFrame:
-    """Episode-1 viewings and viewings of each key's highest episode."""
-    highest = viewings.groupBy(*SEASON_KEYS).agg(F.max("episode").alias("__max"))
-    joined = viewings.join(highest, list(SEASON_KEYS), "inner")
-    return joined.where((F.col("episode") == FIRST_EPISODE) | (F.col("episode") == F.col("__max"))).drop("__max")
-
-
-def binge_batch_writer(state: str, max_days: int = 7):
-    """The ``foreachBatch`` function that folds one batch of series viewings into the state."""
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = _keyed(batch)
-        if rows.isEmpty():
-            # Nothing qualifying arrived: no season changes, no state written.
-            return
-        keys = rows.select(*SEASON_KEYS).distinct().withColumn("bucket", _bucket())
-        keys.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/touched/epoch={epoch_id}")
-        keys = spark.read.parquet(f"{state}/touched/epoch={epoch_id}")
-        # Bucket ids are at most STATE_BUCKETS small integers.
-        buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
-        previous = _latest_state(spark, state, keys.select(*SEASON_KEYS), buckets, epoch_id)
-        viewings = rows if previous is None else rows.unionByName(previous)
-        _relevant(viewings).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{state}/rows/epoch={epoch_id}"
-        )
-        relevant = spark.read.parquet(f"{state}/rows/epoch={epoch_id}").drop("bucket")
-        binge_watchers(relevant, max_days, keep_season=True).write.mode("overwrite").parquet(
-            f"{state}/pairs/epoch={epoch_id}"
-        )
-
-    return process
-
-
-def start_binge_watchers_stream(
-    spark: SparkSession,
-    landing: str,
-    state: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    available_now: bool = True,
-    interval: str = "1 minute",
-    max_days: int = 7,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Detect binge-watchers as session files arrive, keeping state under ``state``."""
-    writer = (
-        series_sessions_stream(spark, landing, fmt, max_files_per_trigger)
-        .writeStream.foreachBatch(binge_batch_writer(state, max_days))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, interval).start()
 
+def read_binge_watchers(spark: SparkSession, sink: str, max_days: int = 7) -> DataFrame:
+    """The binge-watchers among the series viewings that the stream has committed to ``sink``.
 
-def read_binge_watchers(spark: SparkSession, state: str) -> DataFrame:
-    """The current binge-watcher pairs: for each season key, those of the latest batch that touched it."""
-    latest = spark.read.parquet(f"{state}/touched").groupBy(*SEASON_KEYS).agg(F.max("epoch").alias("epoch"))
-    pairs = spark.read.parquet(f"{state}/pairs")
-    return pairs.join(latest, [*SEASON_KEYS, "epoch"], "left_semi").select(*BINGE_COLUMNS)
+    A late viewing can raise a season's highest episode, which changes pairs found
+    before. So the pairs are computed from all viewings when they are read: every
+    read sees whole batches, and no pair that later data made wrong.
+    """
+    return binge_watchers(read_series_sessions(spark, sink), max_days)
