@@ -41,7 +41,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) ->
 
 
 def mix_sources(docs: DataFrame, keep: list, weights: tuple[int, ...] = (1, 2, 3), block: int = 16, seed: int = 7) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken`` to the columns ``keep``.
+    """Add ``size``, ``source_size``, ``target`` and ``taken`` to the columns ``keep``, in place of any with these names.
 
     ``size`` counts the words of a text (null: 0) and ``taken`` how many of them
     the mix takes, repeats counted. Each source is cut into shards, and every
@@ -55,7 +55,8 @@ def mix_sources(docs: DataFrame, keep: list, weights: tuple[int, ...] = (1, 2, 3
     nothing; repeated rows count one by one; an empty table gives an empty result.
     """
     kept = F.struct(*keep).alias("kept")
-    sized = docs.select(kept, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.select(kept, "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
     targets = source_targets(sources, weights).alias("t").join(sources.alias("s"), F.expr("t.source <=> s.source"))
     targets = targets.select(F.col("t.source").alias("from"), "t.source_size", "target", "source_docs")
@@ -81,4 +82,6 @@ def mix_sources(docs: DataFrame, keep: list, weights: tuple[int, ...] = (1, 2, 3
         return F.greatest(high - low, F.lit(0))
 
     taken = F.col("rounds") * F.col("size") + taken_from(F.lit(0)) + taken_from(-F.col("shard_size"))
-    return placed.select("kept.*", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    added = {"size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"), "taken": taken.cast("long")}
+    names = [name for name in sized.schema["kept"].dataType.names if name not in added]
+    return placed.select(*(F.col(f"kept.`{name}`") for name in names), *(value.alias(name) for name, value in added.items()))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 
 TYPES = {
     "boolean": (BooleanType(), pa.bool_()),
@@ -18,6 +18,7 @@ TYPES = {
     "long": (LongType(), pa.int64()),
     "double": (DoubleType(), pa.float64()),
     "string": (StringType(), pa.string()),
+    "binary": (BinaryType(), pa.binary()),
 }
 
 # Bytes of text handed to a worker function at once; a longer text comes alone.

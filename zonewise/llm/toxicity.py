@@ -71,11 +71,11 @@ def train(
 
     def make_worker() -> Worker:
         hashes = WordHashes()
-        return lambda texts: [[features(text, hashes).astype(np.int32).tobytes().hex() for text in texts]]
+        return lambda texts: [[features(text, hashes).astype(np.int32).tobytes() for text in texts]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [
-            (np.frombuffer(bytes.fromhex(found), np.int32).astype(np.int64), label)
+            (np.frombuffer(found, np.int32).astype(np.int64), label)
             for batch in batches
             for label, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
         ]
@@ -87,7 +87,7 @@ def train(
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["slot", "weight"])
 
-    hashed = map_texts(picked, [order.alias("order"), "toxic"], "text", {"found": "string"}, make_worker)
+    hashed = map_texts(picked, [order.alias("order"), "toxic"], "text", {"found": "binary"}, make_worker)
     learned = hashed.repartition(1).sortWithinPartitions("order", "toxic", "found")
     rows = learned.mapInArrow(run, "slot long, weight double").toPandas()
     weights = np.zeros((1 << BITS) + 1)
