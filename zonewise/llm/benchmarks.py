@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
+from zonewise.llm.components import saved
 from zonewise.llm.text import KEPT_WORDS, text_slices
 
 TOKEN = re.compile(r"\d+(?:[.,:]\d+)*|[^\W\d]+|[.!?\n]")
@@ -161,7 +162,8 @@ def benchmark_matches(
     wanted = window_rows(items, size).withColumnRenamed("slots", "item_slots").withColumnRenamed("at", "item_at")
     named = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     texts = docs.select(named.alias("id"), F.col("text").cast("binary"))
-    found = window_rows(texts, size, context.broadcast(bit_table(wanted)))
+    # The few windows that pass are used twice below; saving them reads the texts once.
+    found = saved(window_rows(texts, size, context.broadcast(bit_table(wanted))))
     pairs = found.join(wanted, "window").withColumn("shift", F.col("at") - F.col("item_at"))
     copy = ["id", "item", "shift"]
     filled = pairs.select(*copy, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).groupBy(*copy, "slot.item_slots")
