@@ -22,7 +22,7 @@ TYPES = {
 }
 
 # Bytes of text handed to a worker function at once; a longer text comes alone.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 
 # Most distinct words whose hashes a task keeps.
 KEPT_WORDS = 500_000
