@@ -69,6 +69,13 @@ CASES = [
     (viewing.late_session_rows, viewing_sql.LATE_SESSION_ROWS_SQL),
     (viewing.sessions_holiday_label, viewing_sql.SESSIONS_HOLIDAY_LABEL_SQL),
     (viewing.viewing_by_province, viewing_sql.VIEWING_BY_PROVINCE_SQL),
+    (viewing.series_viewed_together, viewing_sql.SERIES_VIEWED_TOGETHER_SQL),
+    (viewing.incremental_series_audience, viewing_sql.SERIES_AUDIENCE_SQL),
+    (zones.flight_reports, flights_sql.FLIGHT_REPORTS_SQL),
+    (flights.delay_chains, flights_sql.DELAY_CHAINS_SQL),
+    (zones.flight_delay_features, flights_sql.FLIGHT_DELAY_FEATURES_SQL),
+    (zones.run_customer_zones, customers_sql.KEYED_CONTRACTS_SQL),
+    (zones.customer_features, customers_sql.CUSTOMER_FEATURES_SQL),
     (sinks.partitioned_sink, sinks_sql.PARTITIONED_FLIGHTS_SQL),
     (sinks.repartitioned_sink, sinks_sql.REPARTITIONED_FLIGHTS_SQL),
     (sinks.catalog_write, sinks_sql.CARRIER_PERIODS_WRITTEN_SQL),

@@ -150,11 +150,16 @@ def test_flight_reports_job_reads_the_business_table(spark, tables_root, tmp_out
     for name in ("raw_flights", "raw_airports", "raw_carriers"):
         read_input(spark, f"{tables_root}/sf0.001", name).write.parquet(catalog.link(name).path)
     master = run_flight_zones(spark, tmp_out, catalog)
-    reports = flight_reports_job(spark, catalog, f"{tmp_out}/reports", pattern="%Jet%")
-    assert set(reports) == {"delay_rate_by_weekday", "worst_delay_weekday", "carrier_punctuality", "delay_causes",
-                            "punctuality_by_carrier", "delay_causes_by_carrier"}
-    assert frames_equal(reports["carrier_punctuality"], plan.carrier_punctuality(master, "%Jet%"), check_nullability=False)
-    assert reports["worst_delay_weekday"].count() == 1
+    for _ in range(2):
+        flight_reports_job(spark, catalog, pattern="%Jet%")
+    got = {(r.report, r.item): r.value for r in catalog.read(spark, "flight_reports").collect()}
+    punctuality = plan.carrier_punctuality(master, "%Jet%").first()
+    assert got["carrier_punctuality", "flights"] == punctuality.flights and got["carrier_punctuality", "on_time"] == punctuality.on_time
+    assert max(v for (report, _), v in got.items() if report == "delay_rate_by_weekday") == next(
+        v for (report, _), v in got.items() if report == "worst_delay_weekday")
+    flight_reports_job(spark, catalog, pattern="nobody")
+    none = {r.item: r.value for r in catalog.read(spark, "flight_reports").where("report IN ('carrier_punctuality', 'delay_causes')").collect()}
+    assert none.pop("flights") == none.pop("on_time") == 0 and list(none.values()) == [None] * 5
 
 
 def test_landing_text_keeps_doubled_quotes_and_follows_the_header(spark, tmp_out):

@@ -87,3 +87,16 @@ def is_weekend_col(c: ColumnOrName) -> Column:
 
 def label_weekend(df: DataFrame, colname: str = "date", label: str = "is_weekend") -> DataFrame:
     return df.withColumn(label, is_weekend_col(colname))
+
+
+def days_to_holiday_col(c: ColumnOrName) -> Column:
+    """Days from a date to the nearest Belgian holiday before or after it, in any year; NULL for NULL."""
+    day = _col(c)
+    year = F.year(day)
+    easter = easter_sunday_col(year)
+    _, first_month, first_day = min(FIXED_HOLIDAYS, key=lambda holiday: holiday[1:])
+    _, last_month, last_day = max(FIXED_HOLIDAYS, key=lambda holiday: holiday[1:])
+    holidays = [F.make_date(year, F.lit(month), F.lit(d)) for _, month, d in FIXED_HOLIDAYS]
+    holidays += [F.date_add(easter, offset) for _, offset in EASTER_OFFSET_HOLIDAYS]
+    holidays += [F.make_date(year - 1, F.lit(last_month), F.lit(last_day)), F.make_date(year + 1, F.lit(first_month), F.lit(first_day))]
+    return F.least(*(F.abs(F.datediff(day, holiday)) for holiday in holidays))

@@ -16,7 +16,7 @@ from zonewise.functions.calendars import is_weekend_col
 from zonewise.functions.periods import extract_period
 from zonewise.operators.holidays import label_holidays_expr, label_holidays_join
 from zonewise.operators.joins import in_validity, lookup_join, validity_join
-from zonewise.operators.metrics import grouped_rate, positive_counts, top_by
+from zonewise.operators.metrics import grouped_rate, positive_count, positive_counts, top_by
 
 CLOCK_COLUMNS = ("DepTime", "CRSDepTime", "ArrTime", "CRSArrTime")
 CAUSE_COLUMNS = ("CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay")
@@ -186,6 +186,27 @@ def delay_causes(master: DataFrame, pattern: str = "%American Airlines%") -> Dat
     return positive_counts(carrier_filter(master, pattern), CAUSE_COLUMNS)
 
 
+def flight_reports(master: DataFrame, pattern: str = "%American Airlines%", max_delay: int = 10) -> DataFrame:
+    """All reports of the master table as rows ``report``, ``item``, ``value``.
+
+    One carrier's punctuality and delay causes come from one pass over its
+    flights, and the worst weekday from the same rates as the other weekdays.
+    """
+    chosen = carrier_filter(master, pattern).agg(
+        F.count("*").alias("flights"), F.count_if(F.coalesce(F.col("ArrDelay") <= max_delay, F.lit(False))).alias("on_time"),
+        *map(positive_count, CAUSE_COLUMNS),
+    )
+    punctuality, causes = chosen.columns[:2], chosen.columns[2:]
+    named = [("carrier_punctuality", name) for name in punctuality] + [("delay_causes", name) for name in causes]
+    figures = F.array(*(F.struct(F.lit(r).alias("report"), F.lit(i).alias("item"), F.col(i).cast("double").alias("value")) for r, i in named))
+    rates = delay_rate_by_weekday(master)
+    weekdays = {"delay_rate_by_weekday": rates, "worst_delay_weekday": worst_delay_weekday(rates)}
+    out = chosen.select(F.explode(figures).alias("figure")).select("figure.*")
+    for report, days in weekdays.items():
+        out = out.unionByName(days.select(F.lit(report).alias("report"), F.col("weekday").cast("string").alias("item"), F.col("delay_rate").alias("value")))
+    return out
+
+
 def delay_causes_by_carrier(master: DataFrame) -> DataFrame:
     return positive_counts(master, CAUSE_COLUMNS, keys=["CarrierName"])
 
@@ -372,8 +393,8 @@ def flew() -> Column:
     return ~F.coalesce(F.col("Cancelled"), F.lit(False))
 
 
-# Tail numbers made only of zeros are placeholders, not aircraft.
-PLACEHOLDER_TAIL_PATTERN = r"^0+$"
+# Tail numbers that are empty or only zeros are placeholders, not aircraft.
+PLACEHOLDER_TAIL_PATTERN = r"^0*$"
 
 
 def tail_number_utilisation(clean: DataFrame) -> DataFrame:

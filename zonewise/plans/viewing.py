@@ -189,23 +189,29 @@ def approx_distinct_viewers(sessions: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def viewing_by_province(sessions: DataFrame, contracts: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Sessions and distinct viewers per canonical province.
-
-    Sessions are first reduced to one row per customer (partial aggregation
-    absorbs demo boxes that own a large share of rows); only those counts are
-    joined to each customer's province, chosen as the smallest matching name.
-    """
-    per_customer = sessions.groupBy("customerNumber").agg(F.count(F.lit(1)).alias("sessions"))
+def customer_provinces(contracts: DataFrame, provinces: DataFrame) -> DataFrame:
+    """``__customer`` and ``province_name`` for customers whose contracts name a known province;
+    the smallest matching name wins."""
     names = provinces.select(F.lower("province_name").alias("__name_norm"), "province_name")
     located = contracts.select(
         F.col("Customer_ID").try_cast("bigint").alias("__customer"), normalize_string("Province").alias("__prov_norm")
     )
-    customer_province = (
+    return (
         located.join(names, located["__prov_norm"] == names["__name_norm"], "inner")
         .groupBy("__customer")
         .agg(F.min("province_name").alias("province_name"))
     )
+
+
+def viewing_by_province(sessions: DataFrame, contracts: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Sessions and distinct viewers per canonical province.
+
+    Sessions are first reduced to one row per customer (partial aggregation
+    absorbs demo boxes that own a large share of rows); only those counts are
+    joined to each customer's province, chosen as the smallest matching name.
+    """
+    per_customer = sessions.groupBy("customerNumber").agg(F.count(F.lit(1)).alias("sessions"))
+    customer_province = customer_provinces(contracts, provinces)
     joined = per_customer.join(
         customer_province, per_customer["customerNumber"] == customer_province["__customer"], "left"
     )

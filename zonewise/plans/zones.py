@@ -14,8 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonewise.operators.joins import extract_dimension
 from zonewise.plans import customers
 from zonewise.plans import flights as plan
+from zonewise.plans.customer_features import customer_features
+from zonewise.plans.departures import flight_delay_features
 from zonewise.sources.catalog import Catalog, zone_catalog
 from zonewise.sources.files import dated_snapshot
 
@@ -73,33 +76,35 @@ def run_flight_zones(spark: SparkSession, root: str, catalog: Catalog | None = N
     return catalog.read(spark, "master_flights")
 
 
-def flight_reports_job(
-    spark: SparkSession,
-    catalog: Catalog,
-    target: str,
-    pattern: str = "%American Airlines%",
-    max_delay: int = 10,
-) -> dict[str, DataFrame]:
-    """Write the delay reports of the business master table under ``target``.
+def flight_reports_job(spark: SparkSession, catalog: Catalog, pattern: str = "%American Airlines%", max_delay: int = 10) -> None:
+    """Replace the report rows of the business zone, computed from the stored master flights."""
+    catalog.write(plan.flight_reports(catalog.read(spark, "master_flights"), pattern, max_delay), "flight_reports")
 
-    Each report reads the Parquet master table with only the columns it needs
-    (the scan prunes the rest); the worst weekday comes from the written rates. Every report
-    replaces its own folder ``target/<report>``. Returns the reports as read back.
+
+def flight_delay_features_job(spark: SparkSession, catalog: Catalog) -> None:
+    """Replace the delay features of all departed flights, computed from the clean flights."""
+    catalog.write(flight_delay_features(catalog.read(spark, "clean_flights")), "flight_delay_features")
+
+
+def customer_features_job(spark: SparkSession, catalog: Catalog, provinces: DataFrame, sessions: DataFrame) -> None:
+    """Replace the feature table of all customers."""
+    catalog.write(customer_features(catalog.read(spark, "customer_contracts"), provinces, sessions), "customer_features")
+
+
+def run_customer_zones(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """Take the customer file from landing to the clean zone and return the keyed contracts with their province.
+
+    Writes the typed contracts, the province dimension and the typed contracts
+    with ``province_key`` in place of the free text, each from what was written
+    before it. A province's key depends on its name alone, so it never changes.
     """
-    master = catalog.read(spark, "master_flights")
-    target = target.rstrip("/")
-    plan.delay_rate_by_weekday(master).write.mode("overwrite").parquet(f"{target}/delay_rate_by_weekday")
-    rates = spark.read.parquet(f"{target}/delay_rate_by_weekday")
-    reports = {
-        "worst_delay_weekday": plan.worst_delay_weekday(rates),
-        "carrier_punctuality": plan.carrier_punctuality(master, pattern, max_delay),
-        "delay_causes": plan.delay_causes(master, pattern),
-        "punctuality_by_carrier": plan.punctuality_by_carrier(master, max_delay),
-        "delay_causes_by_carrier": plan.delay_causes_by_carrier(master),
-    }
-    for name, report in reports.items():
-        report.write.mode("overwrite").parquet(f"{target}/{name}")
-    return {name: spark.read.parquet(f"{target}/{name}") for name in ("delay_rate_by_weekday", *reports)}
+    clean_customer_contracts_job(spark, catalog)
+    dimension, keyed = extract_dimension(catalog.read(spark, "clean_customer_contracts"), "province", "province")
+    catalog.write(dimension, "province_dimension")
+    catalog.write(keyed, "keyed_customer_contracts")
+    contracts = catalog.read(spark, "keyed_customer_contracts")
+    named = contracts.join(catalog.read(spark, "province_dimension"), "province_key", "left")
+    return named.select(*contracts.columns, "province_norm")
 
 
 def dated_clean_flights_job(spark: SparkSession, catalog: Catalog, path: str, execution_date: dt.date) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from zonewise.queries.flights_sql import whole_number_sql
+from zonewise.queries.viewing_sql import BINGE_WATCHERS_SQL
 
 _WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
@@ -91,3 +92,28 @@ SELECT province_name, count(*) AS contracts, count(*) FILTER (WHERE running) AS
          AS mean_days
 FROM c GROUP BY province_name
 """
+
+KEYED_CONTRACTS_SQL = f"""
+SELECT customer_id, name, age, date_of_birth, start_date, end_date, active, sha256({_norm('province')}) AS province_key,
+       segment, customr_mail_id, {_norm('province')} AS province_norm
+FROM ({CLEAN_CUSTOMER_CONTRACTS_SQL}) c
+"""
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH raw AS (SELECT DISTINCT * FROM customer_contracts),
+typed AS (SELECT customer_id, start_date FROM ({CLEAN_CUSTOMER_CONTRACTS_SQL.replace('FROM customer_contracts', 'FROM raw')}) c),
+contracts AS (SELECT customer_id, count(*) AS n, min(start_date) AS first_start FROM typed WHERE customer_id IS NOT NULL GROUP BY 1),
+running AS (SELECT DISTINCT TRY_CAST(Customer_ID AS BIGINT) AS customer_id FROM raw WHERE {_norm('End_Date')} = '9999-12-31'),
+located AS (SELECT TRY_CAST(Customer_ID AS BIGINT) AS customer_id, min(province_name) AS province_name
+            FROM raw JOIN provinces ON {_norm('Province')} = lower(province_name) GROUP BY 1),
+viewing AS (SELECT customerNumber AS customer_id, count(*) AS n, max(sessionRecordStartTime) AS last_session,
+                   count(DISTINCT programSeriesName) FILTER (WHERE mediaType = 'series-videos') AS series
+            FROM (SELECT DISTINCT * FROM tv_sessions) s WHERE customerNumber IS NOT NULL GROUP BY 1),
+binges AS (SELECT customerNumber AS customer_id, count(DISTINCT programSeriesName) AS n FROM ({BINGE_WATCHERS_SQL}) b GROUP BY 1),
+known AS (SELECT customer_id FROM contracts UNION SELECT customer_id FROM viewing)
+SELECT customer_id, coalesce(contracts.n, 0) AS contracts, customer_id IN (SELECT customer_id FROM running WHERE customer_id IS NOT NULL) AS running,
+       first_start, province_name, coalesce(viewing.n, 0) AS sessions, last_session, coalesce(series, 0) AS series,
+       coalesce(binges.n, 0) AS binge_series
+FROM known LEFT JOIN contracts USING (customer_id) LEFT JOIN located USING (customer_id)
+LEFT JOIN viewing USING (customer_id) LEFT JOIN binges USING (customer_id)
+"""

@@ -9,7 +9,7 @@ from zonewise.functions.calendars import data_years, holiday_calendar as build_h
 from zonewise.operators import holidays
 from zonewise.operators.metrics import null_counts, profile
 from zonewise.plans import flights as plan
-from zonewise.plans import quality, routes
+from zonewise.plans import departures, quality, routes
 from zonewise.queries.tables import read_input, read_landing_flights
 
 # The carrier wildcard used on the bundled tables, whose carrier names contain
@@ -202,3 +202,11 @@ def tail_number_utilisation(spark: SparkSession, root: str) -> DataFrame:
 
 def origin_hour_taxi_out(spark: SparkSession, root: str) -> DataFrame:
     return plan.origin_hour_taxi_out(clean_flights(spark, root))
+
+
+def delay_chains(spark: SparkSession, root: str) -> DataFrame:
+    return departures.delay_chains(clean_flights(spark, root))
+
+
+def late_arrival_model(spark: SparkSession, root: str) -> DataFrame:
+    return departures.late_arrival_model(clean_flights(spark, root))

@@ -365,7 +365,7 @@ WITH clean AS ({CLEAN_FLIGHTS_SQL})
 SELECT TailNum, CAST(date_trunc('month', Date) AS DATE) AS month, count(*) AS flights,
        CAST(sum(AirTime) AS BIGINT) AS air_minutes
 FROM clean
-WHERE TailNum IS NOT NULL AND NOT regexp_full_match(TailNum, '0+') AND Date IS NOT NULL
+WHERE TailNum IS NOT NULL AND NOT regexp_full_match(TailNum, '0*') AND Date IS NOT NULL
   AND Cancelled IS NOT TRUE
 GROUP BY 1, 2
 """
@@ -376,3 +376,48 @@ SELECT Origin, CAST(CAST(CRSDepTime AS INTEGER) // 60 AS INTEGER) AS hour, count
        avg(TaxiOut) AS mean_taxi_out, {_DELAYED} AS delayed
 FROM clean WHERE Origin IS NOT NULL AND Cancelled IS NOT TRUE GROUP BY 1, 2
 """
+
+_CAUSE_ROWS = " UNION ALL ".join(
+    f"SELECT 'delay_causes' AS report, 'pos_{c}_count' AS item, CAST(pos_{c}_count AS DOUBLE) AS value FROM ({DELAY_CAUSES_SQL}) c"
+    for c in _CAUSES
+)
+FLIGHT_REPORTS_SQL = f"""
+SELECT 'carrier_punctuality' AS report, 'flights' AS item, CAST(flights AS DOUBLE) AS value FROM ({CARRIER_PUNCTUALITY_SQL}) p
+UNION ALL SELECT 'carrier_punctuality', 'on_time', CAST(on_time AS DOUBLE) FROM ({CARRIER_PUNCTUALITY_SQL}) p
+UNION ALL SELECT 'delay_rate_by_weekday', CAST(weekday AS VARCHAR), delay_rate FROM ({DELAY_RATE_BY_WEEKDAY_SQL}) w
+UNION ALL SELECT 'worst_delay_weekday', CAST(weekday AS VARCHAR), delay_rate FROM ({WORST_DELAY_WEEKDAY_SQL}) w
+UNION ALL {_CAUSE_ROWS}
+"""
+
+_DEPARTED = f"""
+WITH departed AS (SELECT * FROM ({CLEAN_FLIGHTS_SQL}) c
+                  WHERE Date IS NOT NULL AND DepDelay IS NOT NULL AND Cancelled IS NOT TRUE)"""
+
+DELAY_CHAINS_SQL = _DEPARTED + """,
+d AS (SELECT TailNum, Date, CRSDepTime, max(DepDelay) AS delay FROM departed
+      WHERE CRSDepTime IS NOT NULL AND NOT regexp_full_match(TailNum, '0*') GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY TailNum, Date ORDER BY CRSDepTime)
+              - row_number() OVER (PARTITION BY TailNum, Date, delay > 0 ORDER BY CRSDepTime) AS island FROM d)
+SELECT TailNum, Date, min(CRSDepTime) AS first_departure, max(CRSDepTime) AS last_departure, count(*) AS departures,
+       arg_min(delay, CRSDepTime) AS first_delay, arg_max(delay, CRSDepTime) AS last_delay
+FROM n WHERE delay > 0 GROUP BY TailNum, Date, island HAVING count(*) >= 2
+"""
+
+
+def _earlier_rate(*keys: str) -> str:
+    same = " AND ".join(f"e.{key} = f.{key}" for key in keys)
+    return f"""(SELECT sum(e.late) / sum(e.n) FROM daily e
+                WHERE {same} AND e.Date BETWEEN f.Date - 28 AND f.Date - 1)"""
+
+
+FLIGHT_DELAY_FEATURES_SQL = _DEPARTED + f""",
+daily AS (SELECT Date, Origin, Dest, UniqueCarrier, count(*) AS n, count(*) FILTER (WHERE DepDelay > 0) AS late
+          FROM departed GROUP BY ALL),
+around AS (SELECT Date AS day, k, CAST(Date + CAST(k AS INTEGER) AS DATE) AS other
+           FROM (SELECT DISTINCT Date FROM departed) d, range(-120, 121) r(k)),
+nearest AS (SELECT day, CAST(min(abs(k)) AS INTEGER) AS days_to_holiday FROM around WHERE {holiday_test('other')} GROUP BY day)
+SELECT f.Date, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime, DepDelay > 0 AS delayed,
+       dayofweek(f.Date) IN (0, 6) AS is_weekend, days_to_holiday, {_earlier_rate('Origin')} AS origin_rate,
+       {_earlier_rate('UniqueCarrier')} AS carrier_rate, {_earlier_rate('Origin', 'Dest')} AS route_rate
+FROM departed f JOIN nearest ON day = f.Date
+"""

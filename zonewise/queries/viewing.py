@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonewise.plans import audience
 from zonewise.plans import viewing as plan
 from zonewise.queries.tables import read_input
+from zonewise.session import work_path
 
 
 def tv_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +69,15 @@ def viewing_by_province(spark: SparkSession, root: str) -> DataFrame:
 
 def season_completion(spark: SparkSession, root: str) -> DataFrame:
     return plan.season_completion(series_sessions(spark, root))
+
+
+def series_viewed_together(spark: SparkSession, root: str) -> DataFrame:
+    return audience.series_viewed_together(tv_sessions(spark, root))
+
+
+def incremental_series_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly figures per series, loaded year by year, with the second year delivered again at the end."""
+    sessions, store = tv_sessions(spark, root), work_path(spark, "series-audience")
+    for delivered in ("year = 2017", "year = 2018", "year NOT IN (2017, 2018)", "year = 2018"):
+        audience.load_series_audience(spark, sessions.where(delivered), store)
+    return audience.read_series_audience(spark, store)

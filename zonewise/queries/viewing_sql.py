@@ -110,3 +110,19 @@ SELECT programSeriesName, count(*) AS seasons, count(*) FILTER (WHERE seen = hig
        count(*) FILTER (WHERE seen = highest AND highest >= 1) / count(*) AS completion_share
 FROM k GROUP BY programSeriesName
 """
+
+SERIES_VIEWED_TOGETHER_SQL = """
+WITH w AS (SELECT DISTINCT customerNumber AS c, programSeriesName AS s FROM tv_sessions
+           WHERE mediaType = 'series-videos' AND reach60Srd = 1 AND customerNumber IS NOT NULL AND programSeriesName IS NOT NULL),
+v AS (SELECT s, count(*) AS n FROM w GROUP BY s),
+p AS (SELECT a.s AS x, b.s AS y, count(*) AS n FROM w a JOIN w b ON a.c = b.c AND a.s < b.s GROUP BY a.s, b.s)
+SELECT x AS series_a, y AS series_b, va.n AS viewers_a, vb.n AS viewers_b, p.n AS viewers_both,
+       p.n / (va.n + vb.n - p.n) AS similarity
+FROM p JOIN v va ON va.s = x JOIN v vb ON vb.s = y
+"""
+
+SERIES_AUDIENCE_SQL = """
+SELECT programSeriesName, CAST(date_trunc('month', sessionRecordStartTime) AS DATE) AS view_month,
+       count(*) AS sessions, count(DISTINCT customerNumber) AS viewers
+FROM (SELECT DISTINCT * FROM tv_sessions) s GROUP BY ALL
+"""

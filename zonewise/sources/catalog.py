@@ -33,6 +33,8 @@ class DatasetLink:
             return reader.load(self.path)
         if self.format == "csv":
             return declared_columns(reader.load(self.path), self.schema)
+        if self.format == "xml":
+            return blank_as_null(reader.schema(self.schema).load(self.path))
         return reader.schema(self.schema).load(self.path)
 
     def write(
@@ -55,6 +57,11 @@ def declared_columns(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
+def blank_as_null(text: DataFrame) -> DataFrame:
+    """NULL for text values that are empty or only white space."""
+    return text.select(*(F.when(F.regexp_like(name, F.lit(r"[^ \t\r\n]")), F.col(name)).alias(name) for name in text.columns))
+
+
 class UnknownDatasetError(KeyError):
     """Raised for a dataset name the catalog does not know."""
 
@@ -96,6 +103,10 @@ class Catalog:
 LANDING_TEXT_OPTIONS = {"header": "true", "inferSchema": "false", "enforceSchema": "false", "escape": '"'}
 
 
+# Reader options for landing XML: text keeps its outer white space.
+LANDING_XML_OPTIONS = {"rowTag": "row", "ignoreSurroundingSpaces": "false", "inferSchema": "false"}
+
+
 def zone_catalog(root: str, landing_format: str = "csv") -> Catalog:
     """The flight and customer datasets of one data root, laid out in three zones.
 
@@ -116,7 +127,9 @@ def zone_catalog(root: str, landing_format: str = "csv") -> Catalog:
     links["clean_customer_contracts"] = DatasetLink("parquet", f"{root}/clean/customer_contracts")
     links["province_dimension"] = DatasetLink("parquet", f"{root}/business/province_dimension")
     links["contracts_by_province"] = DatasetLink("parquet", f"{root}/business/contracts_by_province")
-    links["master_flights"] = DatasetLink("parquet", f"{root}/business/master_flights")
+    links["keyed_customer_contracts"] = DatasetLink("parquet", f"{root}/clean/keyed_customer_contracts")
+    for name in ("master_flights", "flight_reports", "flight_delay_features", "customer_features"):
+        links[name] = DatasetLink("parquet", f"{root}/business/{name}")
     return Catalog(links)
 
 
