@@ -98,6 +98,18 @@ def test_slots_must_be_filled_consistently(spark):
     assert [r.doc_id for r in got] == [0]
 
 
+def test_short_sentences_full_of_numbers_and_names_are_found_with_others(spark):
+    items = ["What is 12 + 7 * 3 - 4?", "Anna has 4 apples. Tom has 7 pears. Who has more fruit?"]
+    texts = [
+        "Here is a task. What is 15 + 8 * 2 - 9? Think first.",
+        "Task: Maria has 6 apples. Paul has 9 pears. Who has more fruit?",
+        "What is new? Rows hold 12 7 3 4 and 15 8 2 9 in order. Anna and Tom Miller saw 4 pears.",
+    ]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = benchmarks.contaminated_documents(documents(spark, texts), bench).collect()
+    assert {r.doc_id: (r["items"], r.share) for r in got} == {0: ("0", 1.0), 1: ("1", 1.0)}
+
+
 def reshared(sizes, weights):
     """Targets by handing the excess of full sources to the others, round after round."""
     total, full = sum(sizes), set()

@@ -15,7 +15,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from zonewise.llm.components import saved
 from zonewise.llm.text import KEPT_WORDS, text_slices
 
-TOKEN = re.compile(r"\d+(?:[.,:]\d+)*|[^\W\d]+|[.!?\n]")
+# Signs of arithmetic count as words between numbers or brackets.
+TOKEN = re.compile(
+    r"\d+(?:[.,:]\d+)*|[^\W\d]+|[.!?\n]|[-+*/=^×÷−](?:(?<=[\d)].)|(?<=[\d)]\x20.))(?=\x20?[\d(])"
+)
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles g mg kg gram grams kilograms pound pounds ounce ounces "
     "ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week "
@@ -25,9 +28,13 @@ UNITS = frozenset(
 # Kinds of tokens, held in the lowest bits of their hashes.
 STOP, WORD, NUMBER, UNIT, CAPITAL = range(5)
 
-# Windows with more placeholders than this keep the words themselves, since a row
-# of placeholders alone would match any table of numbers or list of names.
-SLOTS = 2
+# A window with placeholders needs this many real words, since a row of
+# placeholders alone would match any table of numbers or list of names.
+REAL_WORDS = 3
+
+# An odd number and its inverse modulo 2**64, for hashes from running sums.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 # Benchmark windows mark one of 2**26 bits. The table that tasks get has 8 MB,
 # whatever the number of benchmark items; more items let more windows through to
@@ -52,41 +59,77 @@ class TokenCodes(dict):
         return value
 
 
-def template(tokens: list[str], codes: TokenCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a text, and the same with 0 for names and small codes for numbers and units.
+class Words:
+    """The words of several texts in one row, as they are and in two forms with placeholders.
 
-    A capital makes a name unless a sentence starts there; a unit counts as one after a number.
+    Both forms have small codes for numbers, units and names. A unit counts as
+    one after a number. A capital makes a name, in the first form only if no
+    sentence starts there, in the second always.
     """
-    if len(codes) > KEPT_WORDS:
-        codes.clear()
-    found = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
-    kind = (found & np.uint64(7)).astype(np.int8)
-    before = np.concatenate([np.array([STOP], np.int8), kind[:-1]])
-    words = found | np.uint64(7)
-    forms = words.copy()
-    forms[kind == NUMBER] = NUMBER
-    forms[(kind == UNIT) & (before == NUMBER)] = UNIT
-    forms[(kind == CAPITAL) & (before != STOP)] = CAPITAL
-    real = kind != STOP
-    return words[real], forms[real]
-
-
-def windows(words: np.ndarray, forms: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each window of ``size`` words, and which positions in it hold placeholders.
-
-    A shorter text is one window.
-    """
-    size = min(size, len(words))
-    if not size:
-        return np.zeros(0, np.uint64), np.zeros((0, 0), bool)
-    slots = np.lib.stride_tricks.sliding_window_view(forms <= CAPITAL, size)
-    plain = slots.sum(axis=1) > SLOTS
-    total = np.full(len(slots), size, np.uint64)
-    for k in range(size):
-        part = slice(k, len(words) - size + 1 + k)
-        total = (total ^ np.where(plain, words[part], forms[part])) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total, slots & ~plain[:, None]
+
+    def __init__(self, texts: list[bytes | None], codes: TokenCodes):
+        if len(codes) > KEPT_WORDS:
+            codes.clear()
+        tokens, ends = [], []
+        for text in texts:
+            tokens += TOKEN.findall((text or b"").decode())
+            tokens.append("\n")
+            ends.append(len(tokens))
+        found = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+        kind = (found & np.uint64(7)).astype(np.int8)
+        before = np.concatenate([np.array([STOP], np.int8), kind[:-1]])
+        words = found | np.uint64(7)
+        named = words.copy()
+        named[kind == NUMBER] = NUMBER
+        named[(kind == UNIT) & (before == NUMBER)] = UNIT
+        forms = named.copy()
+        forms[(kind == CAPITAL) & (before != STOP)] = CAPITAL
+        named[kind == CAPITAL] = CAPITAL
+        real = kind != STOP
+        self.words, self.forms = words[real], (forms[real], named[real])
+        last = running(real)[ends]
+        sizes = np.diff(last, prepend=0)
+        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.begin, self.end = np.repeat(last - sizes, sizes), np.repeat(last, sizes)
+        self.powers = np.cumprod(np.full(len(self.words), BASE, np.uint64))
+        self.inverses = np.cumprod(np.full(len(self.words), INVERSE, np.uint64))
+
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+        """Starts and hashes of the windows of ``size`` words, and the form they are in (None: the words themselves).
+
+        A shorter text is one window. A window with few real words is widened
+        to the right until it has enough, and another time to the left, so that
+        one of both stays inside a passage.
+        """
+        size = np.minimum(size, self.end - self.begin)
+        at = np.flatnonzero(np.arange(len(self.words)) + size <= self.end)
+        stop = at + size[at]
+        yield at, self.hashes(self.words, at, stop, 0), None
+        slots = 0
+        for form in self.forms:
+            real = running(form > CAPITAL)
+            more = stop - at - real[stop] + real[at]
+            new, slots = more > slots, more
+            start, end = at[new], stop[new]
+            right = np.maximum(end, np.searchsorted(real, real[start] + REAL_WORDS))
+            inside = right <= self.end[start]
+            yield start[inside], self.hashes(form, start[inside], right[inside], 0), form
+            left = np.searchsorted(real, real[end] - REAL_WORDS, "right") - 1
+            inside = (left < start) & (left >= self.begin[start])
+            yield start[inside], self.hashes(form, left[inside], end[inside], 1), form
+
+    def hashes(self, form: np.ndarray, start: np.ndarray, stop: np.ndarray, salt: int) -> np.ndarray:
+        """A hash for each stretch of words, in the same time for any length."""
+        total = running(form * self.powers)
+        total = (total[stop] - total[start]) * self.inverses[start] + np.uint64(salt)
+        total = (total ^ total >> np.uint64(32)) * np.uint64(BASE)
+        return total ^ total >> np.uint64(29)
+
+
+def running(values: np.ndarray) -> np.ndarray:
+    """Sums of the values before each place, and of all."""
+    kind = np.int64 if values.dtype == bool else values.dtype
+    return np.concatenate([np.zeros(1, kind), np.cumsum(values, dtype=kind)])
 
 
 def window_rows(texts: DataFrame, size: int, table: object = None) -> DataFrame:
@@ -101,24 +144,23 @@ def window_rows(texts: DataFrame, size: int, table: object = None) -> DataFrame:
         codes = TokenCodes()
         for batch in batches:
             for part in text_slices(batch):
-                rows, places, hashes, values = [], [], [], []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    words, forms = template(TOKEN.findall((text or b"").decode()), codes)
-                    found, slots = windows(words, forms, size)
-                    at = np.arange(len(found))
+                row = Words(part.column(1).to_pylist(), codes)
+                for at, found, form in row.windows(size):
                     if table is not None:
                         spot = found >> np.uint64(64 - FILTER_BITS)
-                        at = np.flatnonzero(table.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
-                    rows += [row] * len(at)
-                    places.append(at)
-                    hashes.append(found[at])
-                    values += [words[i : i + slots.shape[1]][slots[i]].view(np.int64) for i in at]
-                if rows:
+                        passed = table.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1 > 0
+                        at, found = at[passed], found[passed]
+                    if not len(at):
+                        continue
+                    values = [[]] * len(at)
+                    if form is not None:
+                        stops = np.minimum(at + size, row.end[at])
+                        values = [row.words[i:k][form[i:k] <= CAPITAL].view(np.int64) for i, k in zip(at, stops)]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            part.column(0).take(pa.array(rows)),
-                            pa.array(np.concatenate(places), pa.int32()),
-                            pa.array(np.concatenate(hashes).view(np.int64)),
+                            part.column(0).take(pa.array(row.text[at])),
+                            pa.array(at - row.begin[at], pa.int32()),
+                            pa.array(found.view(np.int64)),
                             pa.array(values, pa.list_(pa.int64())),
                         ],
                         schema.names,
@@ -146,11 +188,11 @@ def benchmark_matches(
 ) -> DataFrame:
     """Return ``id``, ``item_id`` and ``share`` for every document that contains a benchmark item.
 
-    Numbers, names and units become typed placeholders in both texts. A document
-    contains an item if it holds at least ``share`` of the item's windows of
-    ``size`` words. Windows count only where the placeholders are filled
-    consistently: along one copy of the passage, equal words of the item must
-    stand for equal words in the document.
+    A document contains an item if it holds at least ``share`` of the item's
+    windows of ``size`` words, word for word or with numbers, names and units as
+    typed placeholders. Windows with placeholders count only where these are
+    filled consistently: along one copy of the passage, equal words of the item
+    must stand for equal words in the document.
 
     Null or empty texts match nothing; repeated documents or items are one
     match; empty tables give an empty result.
@@ -169,8 +211,8 @@ def benchmark_matches(
     filled = pairs.select(*copy, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).groupBy(*copy, "slot.item_slots")
     clashing = filled.agg(F.min("slot.slots").alias("least"), F.max("slot.slots").alias("most")).where("least != most")
     kept = pairs.join(clashing.select(*copy).distinct(), copy, "left_anti")
-    sizes = wanted.groupBy("item").agg(F.count_distinct("window").alias("size"))
-    shares = kept.groupBy("id", "item").agg(F.count_distinct("window").alias("found")).join(sizes, "item")
+    sizes = wanted.groupBy("item").agg(F.count_distinct("item_at").alias("size"))
+    shares = kept.groupBy("id", "item").agg(F.count_distinct("item_at").alias("found")).join(sizes, "item")
     shares = shares.select("id", F.col("item").alias("item_id"), (F.col("found") / F.col("size")).alias("share"))
     return shares.where(F.col("share") >= share)
 
