@@ -110,6 +110,14 @@ def test_short_sentences_full_of_numbers_and_names_are_found_with_others(spark):
     assert {r.doc_id: (r["items"], r.share) for r in got} == {0: ("0", 1.0), 1: ("1", 1.0)}
 
 
+def test_one_edited_word_leaves_the_literal_rest_of_a_passage(spark):
+    words = " ".join(f"stone{chr(97 + i % 26)} lies{chr(97 + i // 26)} there" for i in range(60))
+    item = f"in 2019 {words} until 2019 and {words[:300]} after the Haus fell"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = benchmarks.contaminated_documents(documents(spark, [item.replace("2019", "2020", 1)]), bench).collect()
+    assert [r.doc_id for r in got] == [0] and 0.9 < got[0].share < 1
+
+
 def reshared(sizes, weights):
     """Targets by handing the excess of full sources to the others, round after round."""
     total, full = sum(sizes), set()

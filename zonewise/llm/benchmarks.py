@@ -210,7 +210,10 @@ def benchmark_matches(
     copy = ["id", "item", "shift"]
     filled = pairs.select(*copy, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).groupBy(*copy, "slot.item_slots")
     clashing = filled.agg(F.min("slot.slots").alias("least"), F.max("slot.slots").alias("most")).where("least != most")
-    kept = pairs.join(clashing.select(*copy).distinct(), copy, "left_anti")
+    clashing = clashing.groupBy(*copy).agg(F.collect_set("item_slots").alias("clashing"))
+    # Windows that match word for word have no slots, so they always count.
+    clear = F.col("clashing").isNull() | ~F.arrays_overlap("item_slots", "clashing")
+    kept = pairs.join(clashing, copy, "left").where(clear)
     sizes = wanted.groupBy("item").agg(F.count_distinct("item_at").alias("size"))
     shares = kept.groupBy("id", "item").agg(F.count_distinct("item_at").alias("found")).join(sizes, "item")
     shares = shares.select("id", F.col("item").alias("item_id"), (F.col("found") / F.col("size")).alias("share"))
