@@ -118,6 +118,14 @@ def test_one_edited_word_leaves_the_literal_rest_of_a_passage(spark):
     assert [r.doc_id for r in got] == [0] and 0.9 < got[0].share < 1
 
 
+def test_exact_copies_of_short_items_are_found_in_longer_texts(spark):
+    items = ["What is the capital of France?", "Who wrote Faust?", "Name 3 rivers", "Define osmosis briefly", "Is 7 odd?"]
+    texts = [f"We were asked this. Question: {item} Then we went home to eat." for item in items]
+    bench = spark.createDataFrame([*enumerate(items), (0, "Another text with the same number")], "item_id long, text string")
+    got = benchmarks.contaminated_documents(documents(spark, [*texts, "Who wrote it? Is 9 odd?"]), bench).collect()
+    assert {r.doc_id: (r["items"], r.share) for r in got} == {i: (str(i), 1.0) for i in range(len(items))}
+
+
 def reshared(sizes, weights):
     """Targets by handing the excess of full sources to the others, round after round."""
     total, full = sum(sizes), set()

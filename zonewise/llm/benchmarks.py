@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -94,17 +95,18 @@ class Words:
         self.powers = np.cumprod(np.full(len(self.words), BASE, np.uint64))
         self.inverses = np.cumprod(np.full(len(self.words), INVERSE, np.uint64))
 
-    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-        """Starts and hashes of the windows of ``size`` words, and the form they are in (None: the words themselves).
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
+        """Starts, ends and hashes of the windows of ``size`` words, and their form (None: the words themselves).
 
-        A shorter text is one window. A window with few real words is widened
-        to the right until it has enough, and another time to the left, so that
-        one of both stays inside a passage.
+        A shorter text is one window. Windows of different sizes never have the
+        same hash. A window with few real words is widened to the right until it
+        has enough, and another time to the left, so that one of both stays
+        inside a passage.
         """
         size = np.minimum(size, self.end - self.begin)
         at = np.flatnonzero(np.arange(len(self.words)) + size <= self.end)
         stop = at + size[at]
-        yield at, self.hashes(self.words, at, stop, 0), None
+        yield at, stop, self.hashes(self.words, at, stop, 2 * size[at]), None
         slots = 0
         for form in self.forms:
             real = running(form > CAPITAL)
@@ -113,15 +115,15 @@ class Words:
             start, end = at[new], stop[new]
             right = np.maximum(end, np.searchsorted(real, real[start] + REAL_WORDS))
             inside = right <= self.end[start]
-            yield start[inside], self.hashes(form, start[inside], right[inside], 0), form
+            yield start[inside], end[inside], self.hashes(form, start[inside], right[inside], 2 * size[start[inside]]), form
             left = np.searchsorted(real, real[end] - REAL_WORDS, "right") - 1
             inside = (left < start) & (left >= self.begin[start])
-            yield start[inside], self.hashes(form, left[inside], end[inside], 1), form
+            yield start[inside], end[inside], self.hashes(form, left[inside], end[inside], 2 * size[start[inside]] + 1), form
 
-    def hashes(self, form: np.ndarray, start: np.ndarray, stop: np.ndarray, salt: int) -> np.ndarray:
+    def hashes(self, form: np.ndarray, start: np.ndarray, stop: np.ndarray, salt: np.ndarray) -> np.ndarray:
         """A hash for each stretch of words, in the same time for any length."""
         total = running(form * self.powers)
-        total = (total[stop] - total[start]) * self.inverses[start] + np.uint64(salt)
+        total = (total[stop] - total[start]) * self.inverses[start] + salt.astype(np.uint64)
         total = (total ^ total >> np.uint64(32)) * np.uint64(BASE)
         return total ^ total >> np.uint64(29)
 
@@ -132,34 +134,34 @@ def running(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, kind), np.cumsum(values, dtype=kind)])
 
 
-def window_rows(texts: DataFrame, size: int, table: object = None) -> DataFrame:
-    """Rows ``id``, ``at``, ``window``, ``slots`` for the windows of all texts that the bit table lets through.
+def window_rows(texts: DataFrame, sizes: list[int], table: object = None) -> DataFrame:
+    """Rows ``id``, ``at``, ``size``, ``window``, ``slots`` for the windows of all texts that the bit table lets through.
 
     ``slots`` holds the hashes of the words that placeholders stand for.
     """
     schema = StructType(texts.schema.fields[:1])
-    schema = schema.add("at", IntegerType()).add("window", LongType()).add("slots", ArrayType(LongType()))
+    schema = schema.add("at", IntegerType()).add("size", IntegerType()).add("window", LongType()).add("slots", ArrayType(LongType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = TokenCodes()
         for batch in batches:
             for part in text_slices(batch):
                 row = Words(part.column(1).to_pylist(), codes)
-                for at, found, form in row.windows(size):
+                for at, stop, found, form in itertools.chain.from_iterable(map(row.windows, sizes)):
                     if table is not None:
                         spot = found >> np.uint64(64 - FILTER_BITS)
                         passed = table.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1 > 0
-                        at, found = at[passed], found[passed]
+                        at, stop, found = at[passed], stop[passed], found[passed]
                     if not len(at):
                         continue
                     values = [[]] * len(at)
                     if form is not None:
-                        stops = np.minimum(at + size, row.end[at])
-                        values = [row.words[i:k][form[i:k] <= CAPITAL].view(np.int64) for i, k in zip(at, stops)]
+                        values = [row.words[i:k][form[i:k] <= CAPITAL].view(np.int64) for i, k in zip(at, stop)]
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column(0).take(pa.array(row.text[at])),
                             pa.array(at - row.begin[at], pa.int32()),
+                            pa.array(stop - at, pa.int32()),
                             pa.array(found.view(np.int64)),
                             pa.array(values, pa.list_(pa.int64())),
                         ],
@@ -169,14 +171,15 @@ def window_rows(texts: DataFrame, size: int, table: object = None) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def bit_table(found: DataFrame) -> np.ndarray:
-    """One bit for the leading bits of every window; at most 2**20 rows come back."""
+def bit_table(found: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """One bit for the leading bits of every window, and the sizes of windows; at most 2**20 rows come back."""
     spot = F.shiftrightunsigned("window", 64 - FILTER_BITS)
-    bits = found.select(spot.alias("spot")).groupBy(F.shiftright("spot", 6).cast("int").alias("word"))
-    rows = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits")).toPandas()
+    bits = found.select(spot.alias("spot"), "size").groupBy(F.shiftright("spot", 6).cast("int").alias("word"))
+    marks = F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits")
+    rows = bits.agg(marks, F.collect_set("size").alias("sizes")).toPandas()
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
+    return table.view(np.uint8), sorted({int(size) for sizes in rows["sizes"] for size in sizes})
 
 
 def benchmark_matches(
@@ -192,20 +195,23 @@ def benchmark_matches(
     windows of ``size`` words, word for word or with numbers, names and units as
     typed placeholders. Windows with placeholders count only where these are
     filled consistently: along one copy of the passage, equal words of the item
-    must stand for equal words in the document.
+    must stand for equal words in the document. A shorter item is one window of
+    its own length, so an item of one word is found wherever that word stands.
 
     Null or empty texts match nothing; repeated documents or items are one
     match; empty tables give an empty result.
     """
     context = docs.sparkSession.sparkContext
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        F.col("item_id").alias("item"), F.col("text").cast("binary").alias("text")
+    # Different texts under one id are looked for one by one.
+    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select(
+        F.struct("item_id", F.xxhash64("text").alias("text")).alias("item"), F.col("text").cast("binary").alias("text")
     )
-    wanted = window_rows(items, size).withColumnRenamed("slots", "item_slots").withColumnRenamed("at", "item_at")
+    wanted = window_rows(items, [size]).withColumnsRenamed({"slots": "item_slots", "at": "item_at"})
+    table, sizes = bit_table(wanted)
     named = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     texts = docs.select(named.alias("id"), F.col("text").cast("binary"))
     # The few windows that pass are used twice below; saving them reads the texts once.
-    found = saved(window_rows(texts, size, context.broadcast(bit_table(wanted))))
+    found = saved(window_rows(texts, sizes, context.broadcast(table)).drop("size"))
     pairs = found.join(wanted, "window").withColumn("shift", F.col("at") - F.col("item_at"))
     copy = ["id", "item", "shift"]
     filled = pairs.select(*copy, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).groupBy(*copy, "slot.item_slots")
@@ -214,10 +220,10 @@ def benchmark_matches(
     # Windows that match word for word have no slots, so they always count.
     clear = F.col("clashing").isNull() | ~F.arrays_overlap("item_slots", "clashing")
     kept = pairs.join(clashing, copy, "left").where(clear)
-    sizes = wanted.groupBy("item").agg(F.count_distinct("item_at").alias("size"))
-    shares = kept.groupBy("id", "item").agg(F.count_distinct("item_at").alias("found")).join(sizes, "item")
-    shares = shares.select("id", F.col("item").alias("item_id"), (F.col("found") / F.col("size")).alias("share"))
-    return shares.where(F.col("share") >= share)
+    totals = wanted.groupBy("item").agg(F.count_distinct("item_at").alias("total"))
+    shares = kept.groupBy("id", "item").agg(F.count_distinct("item_at").alias("found")).join(totals, "item")
+    best = shares.groupBy("id", "item.item_id").agg(F.max(F.col("found") / F.col("total")).alias("share"))
+    return best.where(F.col("share") >= share)
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
