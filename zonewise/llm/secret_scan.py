@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,26 +118,24 @@ def candidates(text: bytes) -> list[tuple[int, int, str]]:
 def thresholds(docs: DataFrame, text_col: str = "text", rate: float = 0.01) -> dict[int, int]:
     """The least step at which strings of each length class count as secrets.
 
-    Benjamini-Hochberg over all strings of the corpus: at most ``rate`` of those
-    declared random are expected to be ordinary. Only counts by class and step
-    come back, at most 301 for each of the four classes.
+    Benjamini-Hochberg over all distinct strings of the corpus: at most ``rate``
+    of those declared random are expected to be ordinary. Copies of a string
+    count once, so that none moves the threshold for the others. Only counts by
+    class and step come back, at most 301 for each of the four classes.
     """
 
     def run(batches):
         for batch in batches:
             for part in text_slices(batch):
-                found = Counter(
-                    (length_class(value), step(randomness(value)))
-                    for text in part.column(0).to_pylist()
-                    for _, _, value in candidates(text or b"")
-                )
+                found = {value for text in part.column(0).to_pylist() for _, _, value in candidates(text or b"")}
                 if found:
-                    rows = [(*key, n) for key, n in found.items()]
-                    columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64()))]
-                    yield pa.RecordBatch.from_arrays(columns, ["length", "step", "n"])
+                    rows = [(xxhash.xxh64_intdigest(v) - (1 << 63), length_class(v), step(randomness(v))) for v in found]
+                    columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32()))]
+                    yield pa.RecordBatch.from_arrays(columns, ["value", "length", "step"])
 
-    tested = docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "length int, step int, n long")
-    counts = {(r["length"], r["step"]): r["n"] for r in tested.groupBy("length", "step").agg(F.sum("n").alias("n")).collect()}
+    tested = docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "value long, length int, step int")
+    counted = tested.distinct().groupBy("length", "step").agg(F.count("*").alias("n"))
+    counts = {(r["length"], r["step"]): r["n"] for r in counted.collect()}
     lowest = {}
     for length in {length for length, _ in counts}:
         total = sum(n for (other, _), n in counts.items() if other == length)
