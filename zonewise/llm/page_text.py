@@ -21,6 +21,12 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT = frozenset("script style template noscript iframe object svg math head".split())
 
+# What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("html head title base link meta script style template noscript".split())
+
+# If their end tag is missing, the next block element or the end of their parent ends these.
+MAY_LACK_END = frozenset("noscript object svg math".split())
+
 # An opening tag ends the open element of these names.
 ENDS = {name: {"p"} for name in BLOCKS - {"option", "button", "label"}}
 ENDS |= {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "tr": {"p", "td", "th", "tr"}}
@@ -46,25 +52,47 @@ WORDS = re.compile("[a-z]+")
 
 
 class Page(HTMLParser):
-    """Block elements of a page as a tree, and its text blocks in order."""
+    """Block elements of a page as a tree, and its text blocks in order.
+
+    ``unclosed`` has the silent elements found to lack their end tag, by their
+    number among all silent elements; pass it to read the page with them ended.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, unclosed: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.names = ["page"], [-1], [()]
         self.open = [0]
-        self.silent: list[str] = []
+        self.silent: list[tuple[str, int]] = []
+        self.inside: list[str] = []
+        self.n_silent = 0
+        self.known, self.unclosed = unclosed, set()
         self.links = 0
         self.linked: Counter = Counter()
         self.blocks: list[tuple[int, list[str]]] = []
         self.fresh = True
         self.feed(html)
         self.close()
+        self.note_unclosed()
+
+    def note_unclosed(self) -> None:
+        self.unclosed.update(number for name, number in self.silent if name in MAY_LACK_END)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in SILENT:
-            self.silent.append(tag)
+        if tag in BLOCKS and tag != "title":
+            while self.silent and self.silent[-1][1] in self.known:
+                self.silent.pop()
+        if self.silent and self.silent[-1][0] == "head" and tag not in IN_HEAD:
+            self.silent.pop()
+        if tag in SILENT or tag == "title" and self.silent:
+            self.silent.append((tag, self.n_silent if tag in SILENT else -1))
+            self.n_silent += tag in SILENT
         elif tag == "body":
+            self.note_unclosed()
             self.silent.clear()
+        if not self.silent:
+            self.inside.clear()
+        elif tag in BLOCKS - VOID - SILENT:
+            self.inside.append(tag)
         if tag == "br":
             self.handle_data(" ")
         elif tag == "a":
@@ -92,10 +120,18 @@ class Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in SILENT and tag in self.silent:
-            del self.silent[self.silent.index(tag) :]
+        names = [name for name, _ in self.silent]
+        if tag in names:
+            del self.silent[len(names) - 1 - names[::-1].index(tag) :]
         elif tag == "a":
             self.links = max(0, self.links - 1)
+        elif tag in self.inside:
+            del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag) :]
+        elif names and MAY_LACK_END.issuperset(names) and tag in (self.tags[i] for i in self.open):
+            self.note_unclosed()
+            self.silent.clear()
+        if not self.silent:
+            self.inside.clear()
         if tag in BLOCKS and not self.silent:
             self.fresh = True
             for place in range(len(self.open) - 1, 0, -1):
@@ -104,6 +140,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent and self.silent[-1][0] == "head" and data.strip():
+            self.silent.pop()
         if self.silent:
             return
         if self.fresh:
@@ -138,6 +176,12 @@ class Page(HTMLParser):
         return labels
 
 
+def read_page(html: str) -> Page:
+    """The page, read again if silent elements turn out to lack their end tag."""
+    page = Page(html)
+    return Page(html, frozenset(page.unclosed)) if page.unclosed else page
+
+
 def traits(tag: str, names: tuple[str, ...]) -> list[str]:
     return ["<" + tag, *names]
 
@@ -210,7 +254,7 @@ def chance(odds: float) -> float:
 
 def count_page(html: str, counts: Counter) -> None:
     """Add the label pairs and traits of a page that marks its own article."""
-    page = Page(html)
+    page = read_page(html)
     labels = page.marked()
     if labels is None:
         return
@@ -247,7 +291,7 @@ def train(pages: DataFrame, max_pages: int = 5_000, html_col: str = "html") -> C
 
 
 def main_text(html: str, model: ContentModel) -> str:
-    page = Page(html)
+    page = read_page(html)
     texts = page.texts()
     content = model.marginals(page, page.signs(texts))
     return "\n".join(text for node, text in texts if content[node] > 0.5)
