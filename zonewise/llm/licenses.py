@@ -71,14 +71,21 @@ class NoticeIndex:
         self.stride = 2 * max((len(plain_words(text.encode())) for text in notices.values()), default=1)
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
-        """Labels of the templates that some block of the text contains, with the largest share.
+        """Labels of the templates that some block of the text contains, with the largest share."""
+        found: dict[str, float] = {}
+        for _, _, label, share in self.blocks(words):
+            found[label] = max(found.get(label, 0.0), share)
+        return found
+
+    def blocks(self, words: list[bytes]) -> list[tuple[int, int, str, float]]:
+        """First word, last word, label and share of each block of the text that contains a template.
 
         Blocks are twice as long as their distance, so every passage of up to
         twice the longest template lies whole in one.
         """
-        found: dict[str, float] = {}
+        found: dict[tuple[int, int, str], float] = {}
         if self.rare.isdisjoint(words):
-            return found
+            return []
         for start in range(0, len(words), self.stride):
             block = sorted({self.order[w] for w in words[start : start + 2 * self.stride] if w in self.order})
             for at, word in enumerate(block):
@@ -89,8 +96,8 @@ class NoticeIndex:
                         continue
                     shared = len(set(block).intersection(template))
                     if shared >= self.needed[t]:
-                        found[label] = max(found.get(label, 0.0), shared / len(template))
-        return found
+                        found[start, min(start + 2 * self.stride, len(words)) - 1, label] = shared / len(template)
+        return sorted((*place, share) for place, share in found.items())
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, int, str]]:
@@ -116,7 +123,9 @@ def license_notices(
     else null), and ``base_labels`` the licenses they name. ``labels`` adds those
     of all ``notices`` that a block of the text contains by at least ``share`` of
     their words, and ``score`` is 1 for a phrase, else the largest such share.
-    Labels are sorted and comma-joined. Null texts count as empty.
+    Labels are sorted and comma-joined. ``blocks`` lists every such block as
+    ``label:first word:last word:share`` by place, comma-joined; blocks overlap,
+    so a notice can lie in two. Null texts count as empty.
     """
     notices = NOTICES if notices is None else notices
     vocabulary = frozenset(word for text in notices.values() for word in plain_words(text.encode()))
@@ -126,16 +135,18 @@ def license_notices(
         words = plain_words(text)
         places = phrase_places(words)
         named = {label for _, _, label in places}
-        alike = index.matches(words)
+        blocks = index.blocks(words)
+        alike = {label for _, _, label, _ in blocks}
         starts = [first for first, _, _ in places]
         return (
             len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(named)),
-            ",".join(sorted(named | alike.keys())), 1.0 if named else max(alike.values(), default=0.0),
+            ",".join(sorted(named | alike)), 1.0 if named else max((share for *_, share in blocks), default=0.0),
+            ",".join(f"{label}:{first}:{last}:{share:.3f}" for first, last, label, share in blocks),
         )
 
     def make_worker() -> Worker:
         return lambda texts: list(zip(*map(scan, texts)))
 
     fields = dict.fromkeys(("n_words", "n_base", "first_word", "last_word"), "long")
-    fields |= {"base_labels": "string", "labels": "string", "score": "double"}
+    fields |= {"base_labels": "string", "labels": "string", "score": "double", "blocks": "string"}
     return map_texts(docs, keep, text_col, fields, make_worker)
