@@ -34,7 +34,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix takes, with the number of words taken."""
+    """Keep the documents that the mix takes, with the number of words taken.
+
+    Each comes once with its whole text. Readers must apply ``taken``: use a
+    document ``taken // size`` times whole, and ``taken % size`` of its words
+    once more.
+    """
     mixed = mixing.mix_sources(docs, docs.columns)
     return mixed.where("taken > 0")
 
