@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from zonewise.llm import (
     benchmarks,
+    byte_pairs,
+    collocations,
+    infill,
     language,
     licenses,
     mixing,
@@ -86,3 +89,23 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     return mixing.mix_sources(table(spark, root, "documents"), ["doc_id"])
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language in the documents."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Form, cuts and digests of the fill-in-middle text of every document."""
+    stored = infill.store_texts(table(spark, root, "documents"), ["doc_id"])
+    return infill.digests(infill.fill_in_middle(stored))
+
+
+def document_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the text decoded from them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = byte_pairs.Vocabulary.read(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode(table(spark, root, "documents"), vocabulary, ["doc_id"])
+    decoded = byte_pairs.decode(encoded, vocabulary, ["doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256")])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
