@@ -74,6 +74,10 @@ CASES = [
     (zones.flight_reports, flights_sql.FLIGHT_REPORTS_SQL),
     (flights.delay_chains, flights_sql.DELAY_CHAINS_SQL),
     (zones.flight_delay_features, flights_sql.FLIGHT_DELAY_FEATURES_SQL),
+    (flights.airborne_flights, flights_sql.AIRBORNE_FLIGHTS_SQL),
+    (flights.delay_rank, flights_sql.DELAY_RANK_SQL),
+    (flights.delay_rate_cube, flights_sql.DELAY_RATE_CUBE_SQL),
+    (flights.nearest_airports, flights_sql.NEAREST_AIRPORTS_SQL),
     (zones.run_customer_zones, customers_sql.KEYED_CONTRACTS_SQL),
     (zones.customer_features, customers_sql.CUSTOMER_FEATURES_SQL),
     (sinks.partitioned_sink, sinks_sql.PARTITIONED_FLIGHTS_SQL),

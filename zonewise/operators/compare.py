@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructField
 
+from zonewise.session import stored
+
 
 class SchemaMismatchError(AssertionError):
     """The two tables do not have the same column names and types."""
@@ -27,6 +29,9 @@ def _field_key(field: StructField, check_nullability: bool):
 # Copies of one row that are generated from one array.
 COPIES_AT_ONCE = 100_000
 
+# Parts of a table with a checksum each.
+CHECKSUM_PARTS = 1 << 14
+
 
 def assert_same_schema(left: DataFrame, right: DataFrame, check_nullability: bool = True) -> None:
     """Raise :class:`SchemaMismatchError` unless both tables have the same columns
@@ -80,6 +85,55 @@ def table_diff(left: DataFrame, right: DataFrame, check_nullability: bool = True
     ).drop("__copy")
 
 
+def _row_hash(df: DataFrame, seed: int) -> Column:
+    """A hash of the whole row that depends on column names, not on their order."""
+    fields = sorted(df.schema.fields, key=lambda f: f.name)
+    values = [_comparable(F.col(f"`{f.name}`"), f.dataType) for f in fields]
+    # Hashing passes over NULLs, so which values are NULL is hashed as well.
+    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+
+
+def table_checksums(df: DataFrame, parts: int = CHECKSUM_PARTS) -> DataFrame:
+    """Rows and checksums of a table in ``parts`` parts, to which rows belong by their content.
+
+    Two tables with the same rows have the same checksums, in whatever order and
+    files they are. Store them beside a table to compare it later without reading it.
+    """
+    one, two = _row_hash(df, 1), _row_hash(df, 2)
+    low = F.lit(0xFFFFFFFF)
+    sums = {"a": F.shiftrightunsigned(one, 32), "b": one.bitwiseAND(low), "c": F.shiftrightunsigned(two, 32), "d": two.bitwiseAND(low)}
+    hashed = df.select(F.pmod(one, F.lit(parts)).alias("part"), *(value.alias(name) for name, value in sums.items()))
+    return hashed.groupBy("part").agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in sums))
+
+
+def diff_by_checksums(
+    left: DataFrame,
+    right: DataFrame,
+    check_nullability: bool = True,
+    side_col: str = "side",
+    parts: int = CHECKSUM_PARTS,
+    left_sums: DataFrame | None = None,
+    right_sums: DataFrame | None = None,
+) -> DataFrame:
+    """The same rows as :func:`table_diff`, for tables that mostly agree.
+
+    Only rows in parts with different checksums are shuffled and compared. Pass
+    checksums stored earlier with the same ``parts`` to save reading a table for
+    them; a table whose checksums all agree is then not read at all.
+    """
+    assert_same_schema(left, right, check_nullability)
+    lhs, rhs = left_sums or table_checksums(left, parts), right_sums or table_checksums(right, parts)
+    both = lhs.join(rhs.select(F.col("part").alias("other_part"), F.struct(*lhs.columns[1:]).alias("other")), F.col("part") == F.col("other_part"), "full")
+    differ = both.where(~F.struct(*lhs.columns[1:]).eqNullSafe(F.col("other"))).select(F.coalesce("part", "other_part").alias("__part"))
+    # At most ``parts`` numbers.
+    differ = F.broadcast(stored(differ, "differing-parts"))
+
+    def differing(df: DataFrame) -> DataFrame:
+        return df.withColumn("__part", F.pmod(_row_hash(df, 1), F.lit(parts))).join(differ, "__part", "left_semi").drop("__part")
+
+    return table_diff(differing(left), differing(right), check_nullability=False, side_col=side_col)
+
+
 def frames_equal(left: DataFrame, right: DataFrame, check_nullability: bool = True) -> bool:
     """True when the tables hold the same rows as bags (schema compared first)."""
     return table_diff(left, right, check_nullability).isEmpty()

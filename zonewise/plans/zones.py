@@ -18,6 +18,7 @@ from zonewise.operators.joins import extract_dimension
 from zonewise.plans import customers
 from zonewise.plans import flights as plan
 from zonewise.plans.customer_features import customer_features
+from zonewise.plans.delay_summaries import daily_delay_summaries
 from zonewise.plans.departures import flight_delay_features
 from zonewise.sources.catalog import Catalog, zone_catalog
 from zonewise.sources.files import dated_snapshot
@@ -86,6 +87,11 @@ def flight_delay_features_job(spark: SparkSession, catalog: Catalog) -> None:
     catalog.write(flight_delay_features(catalog.read(spark, "clean_flights")), "flight_delay_features")
 
 
+def delay_summaries_job(spark: SparkSession, catalog: Catalog) -> None:
+    """Replace the daily summaries of delays and aircraft, computed from the clean flights."""
+    catalog.write(daily_delay_summaries(catalog.read(spark, "clean_flights")), "delay_summaries")
+
+
 def customer_features_job(spark: SparkSession, catalog: Catalog, provinces: DataFrame, sessions: DataFrame) -> None:
     """Replace the feature table of all customers."""
     catalog.write(customer_features(catalog.read(spark, "customer_contracts"), provinces, sessions), "customer_features")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonewise.functions.calendars import data_years, holiday_calendar as build_holiday_calendar, label_weekend as add_weekend
 from zonewise.operators import holidays
 from zonewise.operators.metrics import null_counts, profile
 from zonewise.plans import flights as plan
-from zonewise.plans import departures, quality, routes
+from zonewise.plans import departures, quality, routes, traffic
 from zonewise.queries.tables import read_input, read_landing_flights
 
 # The carrier wildcard used on the bundled tables, whose carrier names contain
@@ -22,16 +21,6 @@ def clean_flights(spark: SparkSession, root: str) -> DataFrame:
     return plan.clean_flights(read_landing_flights(spark, root))
 
 
-def clean_airports(spark: SparkSession, root: str) -> DataFrame:
-    """The airport lookup, unchanged."""
-    return read_input(spark, root, "raw_airports")
-
-
-def clean_carriers(spark: SparkSession, root: str) -> DataFrame:
-    """The carrier history, unchanged, repeated codes included."""
-    return read_input(spark, root, "raw_carriers")
-
-
 def carrier_periods(spark: SparkSession, root: str) -> DataFrame:
     return plan.carrier_periods(read_input(spark, root, "raw_carriers"))
 
@@ -210,3 +199,25 @@ def delay_chains(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_model(spark: SparkSession, root: str) -> DataFrame:
     return departures.late_arrival_model(clean_flights(spark, root))
+
+
+def airborne_flights(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.airborne_flights(clean_flights(spark, root))
+
+
+def delay_rank(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.delay_rank(clean_flights(spark, root))
+
+
+def delay_rate_cube(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.delay_rate_cube(clean_flights(spark, root))
+
+
+def nearest_airports(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return routes.nearest_airports(read_input(spark, root, "airport_locations"), k)
+
+
+def shortest_connections(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """Shortest ways from ``start``, by default the airport with most departures."""
+    flights = clean_flights(spark, root)
+    return routes.shortest_connections(flights, start or routes.busiest_origin(flights))

@@ -421,3 +421,41 @@ SELECT f.Date, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime, DepDelay > 0
        {_earlier_rate('UniqueCarrier')} AS carrier_rate, {_earlier_rate('Origin', 'Dest')} AS route_rate
 FROM departed f JOIN nearest ON day = f.Date
 """
+
+AIRBORNE_FLIGHTS_SQL = f"""
+WITH clean AS ({CLEAN_FLIGHTS_SQL}),
+timed AS (SELECT DISTINCT * FROM clean WHERE Cancelled IS DISTINCT FROM true AND AirTime > 0 AND Date IS NOT NULL
+          AND CRSDepTime IS NOT NULL AND DepDelay IS NOT NULL AND TaxiOut IS NOT NULL),
+starts AS (SELECT date_diff('day', DATE '1970-01-01', Date) * 1440 + CRSDepTime + DepDelay + TaxiOut AS up, AirTime FROM timed),
+minutes AS (SELECT unnest(range(up, up + AirTime)) AS minute FROM starts),
+counted AS (SELECT minute, count(*) AS flights FROM minutes GROUP BY minute),
+days AS (SELECT CAST(floor(minute / 1440) AS INTEGER) AS d, minute, flights FROM counted)
+SELECT DATE '1970-01-01' + d AS day, flights AS peak_flights, CAST(minute - d * 1440 AS INTEGER) AS peak_minute
+FROM days QUALIFY row_number() OVER (PARTITION BY d ORDER BY flights DESC, minute) = 1
+"""
+
+DELAY_RANK_SQL = f"""
+SELECT Date, UniqueCarrier, FlightNum, Origin, Dest, ArrDelay, rank() OVER (ORDER BY ArrDelay DESC) AS delay_rank,
+       (rank() OVER (ORDER BY ArrDelay) - 1) / count(*) OVER () AS share_less_delayed
+FROM ({CLEAN_FLIGHTS_SQL}) c WHERE ArrDelay IS NOT NULL
+"""
+
+DELAY_RATE_CUBE_SQL = f"""
+WITH clean AS (SELECT *, CAST(date_trunc('month', Date) AS DATE) AS month FROM ({CLEAN_FLIGHTS_SQL}) c)
+SELECT grouping(UniqueCarrier) = 0 AS by_carrier, grouping(Origin) = 0 AS by_origin, grouping(month) = 0 AS by_month,
+       UniqueCarrier, Origin, month, count(*) AS flights, count(*) FILTER (WHERE DepDelay > 0) AS delayed,
+       count(*) FILTER (WHERE DepDelay > 0) / count(*) AS delay_rate
+FROM clean GROUP BY CUBE (UniqueCarrier, Origin, month)
+"""
+
+NEAREST_AIRPORTS_SQL = f"""
+WITH places AS (SELECT iata, lat, long FROM airport_locations
+                WHERE lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180 AND NOT isnan(lat) AND NOT isnan(long)),
+terms AS (SELECT p.iata, o.iata AS neighbour,
+                 pow(sin((radians(o.lat) - radians(p.lat)) / 2), 2)
+                 + cos(radians(p.lat)) * cos(radians(o.lat)) * pow(sin((radians(o.long) - radians(p.long)) / 2), 2) AS a
+          FROM places p JOIN places o ON o.iata <> p.iata),
+pairs AS (SELECT iata, neighbour, {_KM} AS km FROM terms)
+SELECT iata, row_number() OVER (PARTITION BY iata ORDER BY round(km, 6), neighbour) AS rank, neighbour, km
+FROM pairs QUALIFY rank <= 5
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonewise.sources.schemas import LANDING_SCHEMAS
+from zonewise.sources.schemas import CARRIER_SNAPSHOTS_DDL, LANDING_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,10 @@ def zone_catalog(root: str, landing_format: str = "csv") -> Catalog:
     links["province_dimension"] = DatasetLink("parquet", f"{root}/business/province_dimension")
     links["contracts_by_province"] = DatasetLink("parquet", f"{root}/business/contracts_by_province")
     links["keyed_customer_contracts"] = DatasetLink("parquet", f"{root}/clean/keyed_customer_contracts")
-    for name in ("master_flights", "flight_reports", "flight_delay_features", "customer_features"):
+    links["carrier_snapshots"] = DatasetLink(
+        "parquet", f"{root}/clean/carrier_snapshots", {}, StructType.fromDDL(CARRIER_SNAPSHOTS_DDL)
+    )
+    for name in ("master_flights", "flight_reports", "flight_delay_features", "customer_features", "carrier_history", "delay_summaries"):
         links[name] = DatasetLink("parquet", f"{root}/business/{name}")
     return Catalog(links)
 

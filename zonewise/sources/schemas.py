@@ -44,6 +44,9 @@ TV_SESSIONS_DDL = (
     "programSeriesName string, programSeasonEpisode string"
 )
 
+# One row for each carrier running in a year, and one unlisted row for the year itself.
+CARRIER_SNAPSHOTS_DDL = "Code string, CarrierName string, listed boolean, year int"
+
 # Declared schemas of the landing datasets by name.
 LANDING_SCHEMAS = {
     "raw_flights": RAW_FLIGHTS_SCHEMA,
