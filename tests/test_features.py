@@ -74,6 +74,23 @@ def test_audience_figures_follow_deliveries_and_their_corrections(spark, tmp_out
     assert load(january) == [(1, 3, 3)]
 
 
+def test_a_stop_between_shares_and_figures_leaves_no_stale_month(spark, tmp_out):
+    # Made-up sessions: the first delivery has a viewing in February that its correction moves to March.
+    def sessions(*days, load=3):
+        return spark.createDataFrame([(2018, load, "films", 1, 1, day, "A") for day in days], SESSIONS)
+
+    def figures():
+        return sorted((r.view_month.month, r.sessions) for r in audience.read_series_audience(spark, tmp_out).collect())
+
+    audience.load_series_audience(spark, sessions(dt.datetime(2018, 2, 3), dt.datetime(2018, 3, 3)), tmp_out)
+    assert figures() == [(2, 1), (3, 1)]
+    # The load stops after it replaced the shares. Another delivery comes before it is run again.
+    audience.replace_shares(spark, sessions(dt.datetime(2018, 3, 3), dt.datetime(2018, 3, 4)), tmp_out)
+    assert figures() == [(2, 1), (3, 1)]
+    audience.load_series_audience(spark, sessions(dt.datetime(2018, 4, 1), load=4), tmp_out)
+    assert figures() == [(3, 2), (4, 1)]
+
+
 def test_series_pairs_share_viewers(spark):
     seen = [(1, "b"), (1, "a "), (1, "b"), (2, "b"), (2, "a "), (3, "b"), (4, "Z")]
     rows = [session(1, (1, 1), customer, series) for customer, series in seen] + [session(1, (1, 1), 4, "b", reach=0)]

@@ -106,9 +106,12 @@ def test_great_circle_distance(spark):
 
 
 def test_weekend_label(spark):
-    df = spark.createDataFrame([(dt.date(2021, 8, 1), "a"), (dt.date(2021, 8, 3), "b"), (None, "c")], "date date, foo string")
-    got = [r.is_weekend for r in label_weekend(df).collect()]
-    assert got == [True, False, None]
+    # A whole week over the end of a leap February, from Monday on, and a missing day.
+    week = [dt.date(2008, 2, 25) + dt.timedelta(days=n) for n in range(7)]
+    df = spark.createDataFrame([(n, day) for n, day in enumerate([*week, None])], "flight int, departed date")
+    got = label_weekend(df, "departed")
+    assert got.columns == ["flight", "departed", "is_weekend"]
+    assert {r.flight: r.is_weekend for r in got.collect()} == {n: n in (5, 6) for n in range(7)} | {7: None}
 
 
 @pytest.mark.parametrize(

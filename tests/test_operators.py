@@ -87,13 +87,13 @@ def test_positive_counts_null_and_zero(spark):
     assert empty.pos_a_count is None
 
 
-def test_profile_is_numeric_and_null_aware(spark):
-    df = spark.createDataFrame([("35",), ("34",), (None,), ("34",), ("9",), ("10",)], "age string")
-    rows = {r.column_name: r for r in profile(df.select(F.col("age").cast("int").alias("age")), ["age"]).collect()}
-    r = rows["age"]
-    assert (r["count"], r["min"], r["max"]) == (5, 9.0, 35.0)
-    single = profile(spark.createDataFrame([(1,)], "x int"), ["x"]).first()
-    assert single.stddev is None
+def test_profile_compares_numbers_and_passes_over_nulls(spark):
+    # As text, 100 would come before 20, and 8 after it.
+    df = spark.createDataFrame([(8, None), (None, None), (100, 3), (20, None)], "minutes int, delay int")
+    rows = {r.column_name: r for r in profile(df, ["minutes", "delay"]).collect()}
+    minutes, delay = rows["minutes"], rows["delay"]
+    assert (minutes["count"], minutes["min"], minutes["max"]) == (3, 8.0, 100.0)
+    assert (delay["count"], delay["mean"], delay.stddev) == (1, 3.0, None)
 
 
 def test_top_by_ranks_in_total_order(spark):

@@ -10,7 +10,7 @@ from zonewise.plans.viewing import binge_watchers, series_sessions
 from zonewise.queries.tables import read_input
 from zonewise.sources.schemas import TV_SESSIONS_DDL
 from zonewise.streaming.flights import start_clean_flights_stream
-from zonewise.streaming.viewing import read_binge_watchers, start_series_sessions_stream
+from zonewise.streaming.viewing import read_binge_watchers, start_binge_watchers_stream
 
 
 def deliver(files, landing):
@@ -53,13 +53,13 @@ def test_binge_stream_revises_pairs_when_a_higher_episode_arrives_late(spark, tm
     # Files with nothing qualifying (a film) give no viewing and change none.
     film = [(2018, 3, "films", 1, "box", 3, t(2018, 3, 1), None, "F", None)]
     batches = [film, *batches, film]
-    landing, sink, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/series", f"{tmp_out}/checkpoint"
+    landing, sink, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/pairs", f"{tmp_out}/checkpoint"
     everything = []
     for i, rows in enumerate(batches):
         everything += rows
         spark.createDataFrame(rows, TV_SESSIONS_DDL).coalesce(1).write.parquet(f"{tmp_out}/staging{i}")
         deliver(glob.glob(f"{tmp_out}/staging{i}/*.parquet"), landing)
-        run_to_end(start_series_sessions_stream(spark, landing, sink, checkpoint))
+        run_to_end(start_binge_watchers_stream(spark, landing, sink, checkpoint))
         expected = binge_watchers(series_sessions(spark.createDataFrame(everything, TV_SESSIONS_DDL)))
         assert frames_equal(read_binge_watchers(spark, sink), expected)
     assert read_binge_watchers(spark, sink).count() == 3
@@ -71,9 +71,9 @@ def test_binge_watchers_stay_readable_while_a_batch_is_written(spark, tmp_out):
     rows = [
         (2018, 3, "series-videos", 1, "box", 1, t(2018, 3, day), "13.2", "S", f"prg-0000001-00101-000{day}") for day in (1, 2)
     ]
-    landing, sink, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/series", f"{tmp_out}/checkpoint"
+    landing, sink, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/pairs", f"{tmp_out}/checkpoint"
     spark.createDataFrame(rows, TV_SESSIONS_DDL).write.parquet(landing)
-    run_to_end(start_series_sessions_stream(spark, landing, sink, checkpoint))
+    run_to_end(start_binge_watchers_stream(spark, landing, sink, checkpoint))
     before = read_binge_watchers(spark, sink).collect()
     series_sessions(spark.createDataFrame(rows, TV_SESSIONS_DDL)).write.mode("append").parquet(f"{tmp_out}/other")
     for path in glob.glob(f"{tmp_out}/other/part-*.parquet"):

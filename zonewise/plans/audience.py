@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,32 +45,54 @@ def load_series_audience(spark: SparkSession, delivery: DataFrame, root: str) ->
     view month and customer; a delivery replaces that of its own load months.
     Then the figures of the view months it touches, before or now, are counted
     again from the shares. Session records of earlier deliveries are not read.
+
+    The view months to count again are noted before anything is replaced, and
+    crossed out at the end. So whichever load comes after a stop in between also
+    counts the months that were left open.
     """
-    shares, figures = f"{root}/shares", f"{root}/figures"
-    for path, ddl, by in ((shares, SHARES_DDL, ["year", "month"]), (figures, FIGURES_DDL, ["view_month"])):
-        spark.createDataFrame([], ddl).write.mode("ignore").partitionBy(*by).parquet(path)
+    replace_shares(spark, delivery, root)
+    recount(spark, root)
+
+
+def stored_shares(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(SHARES_DDL).parquet(f"{root}/shares")
+
+
+def open_months(spark: SparkSession, root: str) -> DataFrame:
+    """View months whose figures may not match the shares, one file for each load that was not finished."""
+    return spark.read.schema("view_month date, open boolean, load string").parquet(f"{root}/open-months").groupBy("load").agg(
+        F.collect_set("view_month").alias("months"), F.bool_and("open").alias("open")
+    ).where("open")
+
+
+def replace_shares(spark: SparkSession, delivery: DataFrame, root: str) -> None:
+    """Note the view months that a delivery touches, then replace the shares of its load months."""
+    spark.createDataFrame([], SHARES_DDL).write.mode("ignore").partitionBy("year", "month").parquet(f"{root}/shares")
     view_month = F.trunc("sessionRecordStartTime", "month").alias("view_month")
+    loads = delivery.select("year", "month").distinct()
+    before = stored_shares(spark, root).join(F.broadcast(loads), ["year", "month"]).select("view_month")
+    touched = before.union(delivery.select(view_month)).distinct()
+    touched.select("view_month", F.lit(True).alias("open"), F.lit(uuid.uuid4().hex).alias("load")).write.mode("append").parquet(f"{root}/open-months")
     added = delivery.distinct().groupBy("programSeriesName", view_month, "customerNumber", "year", "month")
     added = added.agg(F.count("*").alias("sessions")).select(*spark.createDataFrame([], SHARES_DDL).columns)
-    loads = delivery.select("year", "month").distinct()
+    added.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("year", "month").parquet(f"{root}/shares")
+
 
-    def touched() -> set:
-        """View months of the delivery's load months, as stored: a few calendar months."""
-        stored = spark.read.schema(SHARES_DDL).parquet(shares)
-        return {r.view_month for r in stored.join(F.broadcast(loads), ["year", "month"]).select("view_month").distinct().collect()}
-
-    months = touched()
-    replace = {"partitionOverwriteMode": "dynamic"}
-    added.write.options(**replace).mode("overwrite").partitionBy("year", "month").parquet(shares)
-    months |= touched()
-    stored = spark.read.schema(SHARES_DDL).parquet(shares).where(F.col("view_month").isin(*months))
-    counted = stored.groupBy("programSeriesName", "view_month").agg(
+def recount(spark: SparkSession, root: str) -> None:
+    """Count the figures of all open view months again from the shares, and close them."""
+    spark.createDataFrame([], FIGURES_DDL).write.mode("ignore").partitionBy("view_month").parquet(f"{root}/figures")
+    # A few calendar months for each load.
+    loads = open_months(spark, root).collect()
+    months = {month for load in loads for month in load["months"]}
+    counted = stored_shares(spark, root).where(F.col("view_month").isin(*months)).groupBy("programSeriesName", "view_month").agg(
         F.sum("sessions").alias("sessions"), F.count_distinct("customerNumber").alias("viewers")
     )
     # A month that lost its last session keeps a row of zero, so that its old figures are replaced.
     empty = spark.createDataFrame([(None, 0, 0, month) for month in months], FIGURES_DDL)
     written = counted.select(*empty.columns).unionByName(empty)
-    written.write.options(**replace).mode("overwrite").partitionBy("view_month").parquet(figures)
+    written.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("view_month").parquet(f"{root}/figures")
+    closed = spark.createDataFrame([(None, False, load["load"]) for load in loads], "view_month date, open boolean, load string")
+    closed.write.mode("append").parquet(f"{root}/open-months")
 
 
 def read_series_audience(spark: SparkSession, root: str) -> DataFrame:

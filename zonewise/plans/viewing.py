@@ -135,8 +135,25 @@ def binge_watchers(series: DataFrame, max_days: int = 7, keep_season: bool = Fal
     return out.select(*BINGE_COLUMNS, "season") if keep_season else out.select(*BINGE_COLUMNS)
 
 
+def binge_seasons(series: DataFrame, max_days: int = 7) -> DataFrame:
+    """The customers, series and seasons for which :func:`binge_watchers` has a pair, without making any.
+
+    The closest pair is the latest viewing of the first episode with the earliest
+    of the highest, so two aggregates tell whether one is close enough.
+    """
+    days = F.unix_date(F.to_date("date"))
+    seasons = _with_keys(series).where(F.col("episode").isNotNull()).groupBy(*SEASON_KEYS).agg(
+        F.max(F.when(F.col("episode") == FIRST_EPISODE, days)).alias("first"),
+        F.max(F.struct("episode", (-days).alias("before"))).alias("last"),
+    )
+    return seasons.where(-F.col("last.before") - F.col("first") <= max_days).select(*SEASON_KEYS)
+
+
 def binge_share_by_series(series: DataFrame, binges: DataFrame) -> DataFrame:
-    """Per series: distinct viewers, distinct binge-watchers among them, and the share."""
+    """Per series: distinct viewers, distinct binge-watchers among them, and the share.
+
+    ``binges`` has the customers and series of binge-watchers, repeated or not.
+    """
     viewers = series.select("programSeriesName", "customerNumber").distinct()
     bingers = binges.select("programSeriesName", "customerNumber").distinct().withColumn("__binge", F.lit(1))
     joined = viewers.join(bingers, ["programSeriesName", "customerNumber"], "left")

@@ -38,7 +38,7 @@ def max_episode_per_season(spark: SparkSession, root: str) -> DataFrame:
 
 def binge_share_by_series(spark: SparkSession, root: str) -> DataFrame:
     series = series_sessions(spark, root)
-    return plan.binge_share_by_series(series, plan.binge_watchers(series))
+    return plan.binge_share_by_series(series, plan.binge_seasons(series))
 
 
 def distinct_sessions_per_series(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,22 @@
-"""Series viewings kept up to date from session files, and the binge-watchers among them.
+"""Series viewings and binge-watchers kept up to date from session files.
 
-The stream filters sessions and appends the qualifying viewings to a Parquet
-table. Spark's file sink commits each batch once, so a restart neither loses nor
-repeats viewings, and readers see only whole batches.
+One stream filters sessions and appends the qualifying viewings to a Parquet
+table, another appends the pairs of every season that new viewings change.
+Spark's file sink commits each batch once, so a restart neither loses nor
+repeats rows, and readers see only whole batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonewise.plans.viewing import binge_watchers, series_sessions
+from zonewise.operators.joins import rows_at_group_max
+from zonewise.plans.viewing import BINGE_COLUMNS, FIRST_EPISODE, SEASON_KEYS, binge_watchers, series_sessions
 from zonewise.sources.schemas import TV_SESSIONS_DDL
 
 
@@ -30,6 +36,11 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _start_append(rows: DataFrame, sink: str, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_series_sessions_stream(
     spark: SparkSession,
     landing: str,
@@ -41,27 +52,87 @@ def start_series_sessions_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append the series viewings of every new session file to the Parquet table at ``sink``."""
-    writer = (
-        series_sessions_stream(spark, landing, fmt, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
+    viewings = series_sessions_stream(spark, landing, fmt, max_files_per_trigger)
+    return _start_append(viewings, sink, checkpoint, available_now, interval)
+
+
+SEASON_VIEWINGS_DDL = "version int, max_episode string, firsts array<string>, lasts array<string>"
+
+
+def changed_seasons(series: DataFrame) -> DataFrame:
+    """Each batch's seasons with new first or highest episodes: all viewings of both, and a rising version.
+
+    Spark keeps these viewings by customer, series and season, so no earlier
+    viewing is read again. When a higher episode arrives, however late, its
+    viewings take the place of those of the episode that was highest before.
+    """
+    # A nested function travels with the task by value, so executors need not
+    # import this package.
+    keys, first = list(SEASON_KEYS), FIRST_EPISODE
+
+    def revise(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        version, highest, firsts, lasts = state.get if state.exists else (0, None, [], [])
+        firsts, lasts, changed = list(firsts), list(lasts), False
+        for frame in frames:
+            for episode, time in zip(frame["episode"], frame["time"]):
+                if episode == first:
+                    firsts.append(time)
+                if highest is None or episode > highest:
+                    highest, lasts = episode, []
+                if episode == highest:
+                    lasts.append(time)
+                changed |= episode in (first, highest)
+        if changed:
+            state.update((version + 1, highest, firsts, lasts))
+            values = [*key, version + 1, highest, firsts, lasts]
+            yield pd.DataFrame({name: [value] for name, value in zip([*keys, "version", "max_episode", "firsts", "lasts"], values)})
+
+    known = series.dropna(subset=[*SEASON_KEYS, "episode"])
+    viewings = known.select(*SEASON_KEYS, "episode", F.col("sessionRecordStartTime").cast("string").alias("time"))
+    keyed = ", ".join(f"{name} {viewings.schema[name].dataType.simpleString()}" for name in SEASON_KEYS)
+    return viewings.groupBy(*SEASON_KEYS).applyInPandasWithState(
+        revise, f"{keyed}, {SEASON_VIEWINGS_DDL}", SEASON_VIEWINGS_DDL, "append", "NoTimeout"
     )
-    return _trigger(writer, available_now, interval).start()
 
 
-def read_series_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    """The series viewings that the stream has committed to ``sink``, none before its first file."""
-    schema = series_sessions(spark.createDataFrame([], TV_SESSIONS_DDL)).schema
-    return spark.read.schema(schema).parquet(sink)
+def season_pairs(seasons: DataFrame, max_days: int) -> DataFrame:
+    """The binge-watching pairs of each season and version; one row without times where there is none."""
+
+    def pair(first, last):
+        start, end = first.cast("timestamp_ntz"), last.cast("timestamp_ntz")
+        return F.struct(
+            start.alias("first_sessionRecordStartTime"), F.date_format(start, "yyyy-MM-dd").alias("first_date"),
+            end.alias("last_sessionRecordStartTime"), F.date_format(end, "yyyy-MM-dd").alias("last_date"),
+            F.datediff(end, start).alias("days_spread"),
+        )
+
+    pairs = F.flatten(F.transform("firsts", lambda first: F.transform("lasts", lambda last: pair(first, last))))
+    close = F.filter(pairs, lambda found: found["days_spread"] <= max_days)
+    return seasons.select(*SEASON_KEYS, "version", "max_episode", F.inline_outer(close))
+
+
+def start_binge_watchers_stream(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    max_days: int = 7,
+    fmt: str = "parquet",
+    available_now: bool = True,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append the pairs of every season that new session files change to the Parquet table at ``sink``."""
+    seasons = changed_seasons(series_sessions_stream(spark, landing, fmt, max_files_per_trigger))
+    return _start_append(season_pairs(seasons, max_days), sink, checkpoint, available_now, interval)
 
 
-def read_binge_watchers(spark: SparkSession, sink: str, max_days: int = 7) -> DataFrame:
-    """The binge-watchers among the series viewings that the stream has committed to ``sink``.
+def read_binge_watchers(spark: SparkSession, sink: str) -> DataFrame:
+    """The binge-watchers that the stream has committed to ``sink``: each season's newest version.
 
-    A late viewing can raise a season's highest episode, which changes pairs found
-    before. So the pairs are computed from all viewings when they are read: every
-    read sees whole batches, and no pair that later data made wrong.
+    Earlier versions are pairs that a later viewing added to or made wrong.
     """
-    return binge_watchers(read_series_sessions(spark, sink), max_days)
+    pairs = binge_watchers(series_sessions(spark.createDataFrame([], TV_SESSIONS_DDL)), keep_season=True)
+    stored = spark.read.schema(pairs.withColumn("version", F.lit(0)).schema).parquet(sink)
+    newest = rows_at_group_max(stored, SEASON_KEYS, "version")
+    return newest.where(F.col("days_spread").isNotNull()).select(*BINGE_COLUMNS)
