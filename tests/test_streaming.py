@@ -10,6 +10,7 @@ from zonewise.plans.viewing import binge_watchers, series_sessions
 from zonewise.queries.tables import read_input
 from zonewise.sources.schemas import TV_SESSIONS_DDL
 from zonewise.streaming.flights import start_clean_flights_stream
+from zonewise.streaming.sittings import read_viewing_sittings, start_viewing_sittings_stream
 from zonewise.streaming.viewing import read_binge_watchers, start_binge_watchers_stream
 
 
@@ -79,3 +80,23 @@ def test_binge_watchers_stay_readable_while_a_batch_is_written(spark, tmp_out):
     for path in glob.glob(f"{tmp_out}/other/part-*.parquet"):
         os.rename(path, os.path.join(sink, os.path.basename(path)))
     assert len(before) == 1 and read_binge_watchers(spark, sink).collect() == before
+
+
+def test_late_viewings_join_sittings(spark, tmp_out):
+    # Made-up viewings around midnight, delivered one by one.
+    t = dt.datetime
+    evening, exactly_later, late, night = t(2018, 3, 1, 21), t(2018, 3, 1, 22, 30), t(2018, 3, 1, 22), t(2018, 3, 2, 0, 0, 0, 1)
+    landing, sink, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/parts", f"{tmp_out}/checkpoint"
+    steps = [
+        ([(evening, "A"), (exactly_later, "B")], [(evening, evening, 1, 1), (exactly_later, exactly_later, 1, 1)]),
+        ([(night, "B")], [(evening, evening, 1, 1), (exactly_later, exactly_later, 1, 1), (night, night, 1, 1)]),
+        ([(late, "A"), (late, "A"), (evening, "A")], [(evening, exactly_later, 3, 2), (night, night, 1, 1)]),
+        ([(t(2018, 3, 1, 23), "C")], [(evening, night, 5, 3)]),
+    ]
+    for i, (viewings, expected) in enumerate(steps):
+        rows = [(2018, 3, "films", 1, "box", 1, time, None, name, None) for time, name in viewings]
+        spark.createDataFrame(rows, TV_SESSIONS_DDL).coalesce(1).write.parquet(f"{tmp_out}/staging{i}")
+        deliver(glob.glob(f"{tmp_out}/staging{i}/*.parquet"), landing)
+        run_to_end(start_viewing_sittings_stream(spark, landing, sink, checkpoint))
+        got = sorted(tuple(r)[1:] for r in read_viewing_sittings(spark, sink).collect())
+        assert got == expected

@@ -126,3 +126,13 @@ SELECT programSeriesName, CAST(date_trunc('month', sessionRecordStartTime) AS DA
        count(*) AS sessions, count(DISTINCT customerNumber) AS viewers
 FROM (SELECT DISTINCT * FROM tv_sessions) s GROUP BY ALL
 """
+
+VIEWING_SITTINGS_SQL = """
+WITH records AS (SELECT DISTINCT * FROM tv_sessions),
+ordered AS (SELECT *, lag(sessionRecordStartTime) OVER (PARTITION BY customerNumber ORDER BY sessionRecordStartTime) AS before FROM records),
+numbered AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR sessionRecordStartTime - before >= INTERVAL 90 MINUTE)
+                       OVER (PARTITION BY customerNumber ORDER BY sessionRecordStartTime) AS sitting FROM ordered)
+SELECT customerNumber, min(sessionRecordStartTime) AS sitting_start, max(sessionRecordStartTime) AS sitting_end,
+       count(*) AS viewings, count(DISTINCT programSeriesName) AS series
+FROM numbered GROUP BY customerNumber, sitting
+"""

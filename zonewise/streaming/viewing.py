@@ -32,13 +32,10 @@ def series_sessions_stream(spark: SparkSession, landing: str, fmt: str = "parque
     return series_sessions(sessions_stream(spark, landing, fmt, max_files_per_trigger))
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-
-
-def _start_append(rows: DataFrame, sink: str, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+def start_append(rows: DataFrame, sink: str, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Append the rows of a stream to the Parquet table at ``sink``, until all has been read or every ``interval``."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
 def start_series_sessions_stream(
@@ -53,7 +50,7 @@ def start_series_sessions_stream(
 ) -> StreamingQuery:
     """Append the series viewings of every new session file to the Parquet table at ``sink``."""
     viewings = series_sessions_stream(spark, landing, fmt, max_files_per_trigger)
-    return _start_append(viewings, sink, checkpoint, available_now, interval)
+    return start_append(viewings, sink, checkpoint, available_now, interval)
 
 
 SEASON_VIEWINGS_DDL = "version int, max_episode string, firsts array<string>, lasts array<string>"
@@ -124,7 +121,7 @@ def start_binge_watchers_stream(
 ) -> StreamingQuery:
     """Append the pairs of every season that new session files change to the Parquet table at ``sink``."""
     seasons = changed_seasons(series_sessions_stream(spark, landing, fmt, max_files_per_trigger))
-    return _start_append(season_pairs(seasons, max_days), sink, checkpoint, available_now, interval)
+    return start_append(season_pairs(seasons, max_days), sink, checkpoint, available_now, interval)
 
 
 def read_binge_watchers(spark: SparkSession, sink: str) -> DataFrame:
