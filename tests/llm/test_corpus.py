@@ -139,6 +139,59 @@ def reshared(sizes, weights):
         full |= over
 
 
+def test_short_items_are_found_only_where_they_stand_alone(spark):
+    texts = ["yes he said yes to it", "Did it rain? Yes. It did", "Answer: yes", "so\nyes\nindeed", "Yes, of course", "Yes"]
+    bench = spark.createDataFrame([(7, "Yes")], "item_id long, text string")
+    got = benchmarks.contaminated_documents(documents(spark, texts), bench).collect()
+    assert sorted(r.doc_id for r in got) == [1, 2, 3, 5]
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    words = ITEM.split()
+    half = len(words) // 2
+    rows = [(i, text) for i in (1, None) for text in (" ".join(words[: half + 2]), " ".join(words[half - 2 :]))] + [(None, ITEM), (2, ITEM)]
+    bench = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    got = benchmarks.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.share) for r in got} == {(None, 1.0), (2, 1.0)}
+
+
+def test_benchmark_matches_equal_comparing_all_pairs(spark):
+    draw = random.Random(12)
+    stock = "as we all know by now the following is true of"
+    items = [" ".join(draw.choices("abcdefgh", k=draw.randrange(5, 14))) for _ in range(40)]
+    items += [f"{stock} {' '.join(draw.choices('abcdefgh', k=12))}" for _ in range(40)]
+    texts = [f"{stock} {' '.join(draw.choices('abcdefgh', k=30))}" for _ in range(80)]
+    for i, item in enumerate(items):
+        words = item.split()
+        words[draw.randrange(len(words))] = draw.choice("abcz")
+        texts[i] += f" z {' '.join(words)} z"
+
+    def windows(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}, [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    expected = set()
+    for i, text in enumerate(texts):
+        have, _ = windows(text)
+        for k, item in enumerate(items):
+            needed = windows(item)[1]
+            if sum(w in have for w in needed) >= 0.8 * len(needed):
+                expected.add((i, k))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.id, r.item_id) for r in benchmarks.benchmark_matches(documents(spark, texts), bench).collect()}
+    assert got == expected and 20 < len(got) < 200
+
+
+def test_a_stock_phrase_makes_no_pairs_of_texts_and_items(spark):
+    # Texts and items share four windows, of twelve that each item has.
+    found = spark.range(300).selectExpr("id AS doc", "explode(array(1L, 2L, 3L, 4L)) AS window")
+    wanted = spark.range(300).selectExpr("id AS item", "explode(sequence(1, 12)) AS item_at").selectExpr(
+        "item", "item_at", "IF(item_at < 5, item_at, item * 100 + item_at) AS window"
+    )
+    assert benchmarks.candidates(found, wanted, 0.8).isEmpty()
+    assert benchmarks.candidates(found, wanted.where("item < 3 AND item_at < 5"), 0.8).count() == 900
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(2)
     rows, counts = [], {"a": 5, "b": 400, "c": 30, "d": 1, "é": 60, None: 20}

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -18,7 +18,7 @@ from zonewise.llm.text import KEPT_WORDS, text_slices
 
 # Signs of arithmetic count as words between numbers or brackets.
 TOKEN = re.compile(
-    r"\d+(?:[.,:]\d+)*|[^\W\d]+|[.!?\n]|[-+*/=^×÷−](?:(?<=[\d)].)|(?<=[\d)]\x20.))(?=\x20?[\d(])"
+    r"\d+(?:[.,:]\d+)*|[^\W\d]+|[.!?:\n]|[-+*/=^×÷−](?:(?<=[\d)].)|(?<=[\d)]\x20.))(?=\x20?[\d(])"
 )
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles g mg kg gram grams kilograms pound pounds ounce ounces "
@@ -48,7 +48,7 @@ class TokenCodes(dict):
 
     def __missing__(self, token: str) -> int:
         plain = token.lower()
-        if token in ".!?\n":
+        if token in ".!?:\n":
             kind = STOP
         elif token[0].isdigit():
             kind = NUMBER
@@ -87,6 +87,8 @@ class Words:
         forms[(kind == CAPITAL) & (before != STOP)] = CAPITAL
         named[kind == CAPITAL] = CAPITAL
         real = kind != STOP
+        after = np.append(kind[1:], np.int8(STOP))
+        self.begins, self.stops, self.turns = (before == STOP)[real], (after == STOP)[real], (after == CAPITAL)[real]
         self.words, self.forms = words[real], (forms[real], named[real])
         last = running(real)[ends]
         sizes = np.diff(last, prepend=0)
@@ -95,17 +97,22 @@ class Words:
         self.powers = np.cumprod(np.full(len(self.words), BASE, np.uint64))
         self.inverses = np.cumprod(np.full(len(self.words), INVERSE, np.uint64))
 
-    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
+    def windows(self, size: int, whole: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
         """Starts, ends and hashes of the windows of ``size`` words, and their form (None: the words themselves).
 
         A shorter text is one window. Windows of different sizes never have the
-        same hash. A window with few real words is widened to the right until it
+        same hash. One of fewer than ``whole`` words counts only where it stands
+        alone, between stops, colons or line ends; one of three words may also end
+        before a capital. A window with few real words is widened to the right until it
         has enough, and another time to the left, so that one of both stays
         inside a passage.
         """
         size = np.minimum(size, self.end - self.begin)
         at = np.flatnonzero(np.arange(len(self.words)) + size <= self.end)
         stop = at + size[at]
+        ended = self.stops[stop - 1] | self.turns[stop - 1] & (size[at] >= REAL_WORDS)
+        kept = (size[at] >= whole) | self.begins[at] & ended
+        at, stop = at[kept], stop[kept]
         yield at, stop, self.hashes(self.words, at, stop, 2 * size[at]), None
         slots = 0
         for form in self.forms:
@@ -134,8 +141,8 @@ def running(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, kind), np.cumsum(values, dtype=kind)])
 
 
-def window_rows(texts: DataFrame, sizes: list[int], table: object = None) -> DataFrame:
-    """Rows ``id``, ``at``, ``size``, ``window``, ``slots`` for the windows of all texts that the bit table lets through.
+def window_rows(texts: DataFrame, sizes: list[int], whole: int, table: object = None) -> DataFrame:
+    """The first column, ``at``, ``size``, ``window`` and ``slots`` for all windows that the bit table lets through.
 
     ``slots`` holds the hashes of the words that placeholders stand for.
     """
@@ -147,7 +154,7 @@ def window_rows(texts: DataFrame, sizes: list[int], table: object = None) -> Dat
         for batch in batches:
             for part in text_slices(batch):
                 row = Words(part.column(1).to_pylist(), codes)
-                for at, stop, found, form in itertools.chain.from_iterable(map(row.windows, sizes)):
+                for at, stop, found, form in itertools.chain.from_iterable(row.windows(size, whole) for size in sizes):
                     if table is not None:
                         spot = found >> np.uint64(64 - FILTER_BITS)
                         passed = table.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1 > 0
@@ -196,24 +203,27 @@ def benchmark_matches(
     typed placeholders. Windows with placeholders count only where these are
     filled consistently: along one copy of the passage, equal words of the item
     must stand for equal words in the document. A shorter item is one window of
-    its own length, so an item of one word is found wherever that word stands.
+    its own length, and found only where it stands alone between stops, colons or
+    line ends: an item "Yes" is not in every text with that word.
 
-    Null or empty texts match nothing; repeated documents or items are one
-    match; empty tables give an empty result.
+    Texts are judged one by one, also if they share an id or have none. Null or
+    empty texts match nothing; repeated documents or items are one match; empty
+    tables give an empty result; very long texts are read whole.
     """
     context = docs.sparkSession.sparkContext
     # Different texts under one id are looked for one by one.
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select(
         F.struct("item_id", F.xxhash64("text").alias("text")).alias("item"), F.col("text").cast("binary").alias("text")
     )
-    wanted = window_rows(items, [size]).withColumnsRenamed({"slots": "item_slots", "at": "item_at"})
+    wanted = saved(window_rows(items, [size], size).withColumnsRenamed({"slots": "item_slots", "at": "item_at"}))
     table, sizes = bit_table(wanted)
     named = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    texts = docs.select(named.alias("id"), F.col("text").cast("binary"))
-    # The few windows that pass are used twice below; saving them reads the texts once.
-    found = saved(window_rows(texts, sizes, context.broadcast(table)).drop("size"))
-    pairs = found.join(wanted, "window").withColumn("shift", F.col("at") - F.col("item_at"))
-    copy = ["id", "item", "shift"]
+    texts = docs.select(F.struct(named.alias("id"), F.xxhash64("text").alias("text")).alias("doc"), F.col("text").cast("binary"))
+    # The few windows that pass are used several times below; saving them reads the texts once.
+    found = saved(window_rows(texts, sizes, size, context.broadcast(table)).drop("size"))
+    pairs = candidates(found, wanted, share).join(wanted, "item").join(found, ["doc", "window"])
+    pairs = pairs.withColumn("shift", F.col("at") - F.col("item_at"))
+    copy = ["doc", "item", "shift"]
     filled = pairs.select(*copy, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).groupBy(*copy, "slot.item_slots")
     clashing = filled.agg(F.min("slot.slots").alias("least"), F.max("slot.slots").alias("most")).where("least != most")
     clashing = clashing.groupBy(*copy).agg(F.collect_set("item_slots").alias("clashing"))
@@ -221,11 +231,29 @@ def benchmark_matches(
     clear = F.col("clashing").isNull() | ~F.arrays_overlap("item_slots", "clashing")
     kept = pairs.join(clashing, copy, "left").where(clear)
     totals = wanted.groupBy("item").agg(F.count_distinct("item_at").alias("total"))
-    shares = kept.groupBy("id", "item").agg(F.count_distinct("item_at").alias("found")).join(totals, "item")
-    best = shares.groupBy("id", "item.item_id").agg(F.max(F.col("found") / F.col("total")).alias("share"))
+    shares = kept.groupBy("doc", "item").agg(F.count_distinct("item_at").alias("found")).join(totals, "item")
+    best = shares.groupBy("doc.id", "item.item_id").agg(F.max(F.col("found") / F.col("total")).alias("share"))
     return best.where(F.col("share") >= share)
 
 
+def candidates(found: DataFrame, wanted: DataFrame, share: float) -> DataFrame:
+    """The pairs ``doc`` and ``item`` that may match: those with one of the item's rarest windows in common.
+
+    A match lacks at most 1 - ``share`` of the item's places, so it can't avoid all
+    of one place more. Taking the places whose windows are rarest in the documents
+    keeps apart the many texts and items that share a stock phrase only.
+    """
+    often = wanted.join(found.groupBy("window").agg(F.count("*").alias("often")), "window", "left")
+    places = often.groupBy("item", "item_at").agg(F.coalesce(F.sum("often"), F.lit(0)).alias("often"), F.collect_set("window").alias("windows"))
+    by_item = Window.partitionBy("item")
+    ranked = places.withColumns(
+        {"total": F.count("*").over(by_item), "rank": F.row_number().over(by_item.orderBy("often", "item_at"))}
+    )
+    # The small addend keeps rounding errors from leaving out a place.
+    rarest = ranked.where(F.col("rank") <= F.floor(F.col("total") * (1 - share) + 1e-6) + 1)
+    return rarest.select("item", F.explode("windows").alias("window")).join(found, "window").select("doc", "item").distinct()
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return ``doc_id``, ``n_items``, ``items`` and ``share`` for every document with a benchmark item.
 

@@ -42,6 +42,13 @@ BESIDE_NAMES = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
+
+# Class names such as no-sidebar, has-header-image or comments-open tell what else a
+# page has or does, not what the element itself is.
+ABOUT_OTHERS = re.compile(r"(?:no|not|has|with|without)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
+
+# These hold the article; what their names say is about the whole page.
+WHOLE_TAGS = frozenset(("html", "body", "main", "article"))
 SEEN_BEFORE = 200
 
 # Bounds for log odds: that a label differs from the parent's without a sign for
@@ -108,9 +115,12 @@ class Page(HTMLParser):
         self.fresh = True
         if tag in VOID:
             return
-        said = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        said = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
+        if tag in WHOLE_TAGS and not (tag == "article" and any(self.tags[i] == "article" for i in self.open)):
+            # Only an article inside another one may be a reader's comment.
+            said = []
         self.tags.append(tag)
-        self.names.append(tuple(dict.fromkeys(WORDS.findall(said))))
+        self.names.append(tuple(dict.fromkeys(WORDS.findall(" ".join(name for name in said if not ABOUT_OTHERS.fullmatch(name))))))
         self.parents.append(self.open[-1])
         self.open.append(len(self.tags) - 1)
 
@@ -302,6 +312,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel, keep: list, html_co
 
     Each block element gives one line; white space inside becomes one space.
     Menus, headers, footers, adverts, notices, forms and comments are left out.
+    A page is read whole, however long.
     A null or empty page gives an empty text; repeated pages are read one by one.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
