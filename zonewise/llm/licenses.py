@@ -18,15 +18,29 @@ PHRASES = {
     b"mit license": "mit",
 }
 
+# Words that tell variants of a license apart. A notice with one of them is no notice of the plain license.
+TELLING = frozenset((b"lesser", b"affero", b"noncommercial", b"noderivatives", b"sharealike"))
+
 # Opening sentences of well-known licenses and notices.
 NOTICES = {
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "Affero General Public License as published by the Free Software Foundation",
     "apache": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
     "compliance with the License",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+    "International License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+    "International License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
     "General Public License as published by the Free Software Foundation",
+    "lgpl": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "Lesser General Public License as published by the Free Software Foundation",
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files (the Software), to deal in the Software without restriction",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -54,7 +68,9 @@ class NoticeIndex:
 
     A block contains a template if it holds at least ``share`` of its words.
     Ordered by frequency, such a block shares a word with the template's prefix,
-    which holds one word more than may be missing.
+    which holds one word more than may be missing. It must also hold the words of
+    ``TELLING`` that are in the template; of several variants that fit, the one
+    with most of these counts.
     """
 
     def __init__(self, notices: dict[str, str], frequencies: dict[bytes, int], share: float):
@@ -63,6 +79,14 @@ class NoticeIndex:
         self.order = {word: n for n, word in enumerate(words)}
         self.templates = [(label, sorted(map(self.order.get, words))) for label, words in sets.items() if words]
         self.needed = [math.ceil(share * len(words) - 1e-9) for _, words in self.templates]
+        self.telling = [TELLING & sets[label] for label, _ in self.templates]
+        self.stricter = {
+            label: {
+                other for (other, also), more in zip(self.templates, self.telling)
+                if own < more and len({*template} & {*also}) >= share * len(template) - 1
+            }
+            for (label, template), own in zip(self.templates, self.telling)
+        }
         self.prefixes = defaultdict(list)
         for t, (_, template) in enumerate(self.templates):
             for place, word in enumerate(template[: len(template) - self.needed[t] + 1]):
@@ -83,11 +107,12 @@ class NoticeIndex:
         Blocks are twice as long as their distance, so every passage of up to
         twice the longest template lies whole in one.
         """
-        found: dict[tuple[int, int, str], float] = {}
+        found = []
         if self.rare.isdisjoint(words):
             return []
         for start in range(0, len(words), self.stride):
-            block = sorted({self.order[w] for w in words[start : start + 2 * self.stride] if w in self.order})
+            said = words[start : start + 2 * self.stride]
+            block, alike = sorted({self.order[w] for w in said if w in self.order}), {}
             for at, word in enumerate(block):
                 for t, place in self.prefixes.get(word, ()):
                     label, template = self.templates[t]
@@ -95,9 +120,11 @@ class NoticeIndex:
                     if len(block) < self.needed[t] or possible < self.needed[t]:
                         continue
                     shared = len(set(block).intersection(template))
-                    if shared >= self.needed[t]:
-                        found[start, min(start + 2 * self.stride, len(words)) - 1, label] = shared / len(template)
-        return sorted((*place, share) for place, share in found.items())
+                    if shared >= self.needed[t] and self.telling[t].issubset(said):
+                        alike[label] = shared / len(template)
+            last = min(start + 2 * self.stride, len(words)) - 1
+            found += [(start, last, label, alike[label]) for label in sorted(alike) if self.stricter[label].isdisjoint(alike)]
+        return found
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, int, str]]:
@@ -105,9 +132,9 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, int, str]]:
     line = b" " + b" ".join(words) + b" "
     found = []
     for phrase, label in PHRASES.items():
-        at = line.find(b" " + phrase + b" ")
+        at, first, counted = line.find(b" " + phrase + b" "), 0, 0
         while at >= 0:
-            first = line.count(b" ", 0, at)
+            first, counted = first + line.count(b" ", counted, at), at
             found.append((first, first + phrase.count(b" "), label))
             at = line.find(b" " + phrase + b" ", at + 1)
     return found
@@ -125,7 +152,8 @@ def license_notices(
     their words, and ``score`` is 1 for a phrase, else the largest such share.
     Labels are sorted and comma-joined. ``blocks`` lists every such block as
     ``label:first word:last word:share`` by place, comma-joined; blocks overlap,
-    so a notice can lie in two. Null texts count as empty.
+    so a notice can lie in two. Null texts count as empty, very long ones are read
+    whole; repeated rows are scanned one by one; an empty table gives an empty result.
     """
     notices = NOTICES if notices is None else notices
     vocabulary = frozenset(word for text in notices.values() for word in plain_words(text.encode()))

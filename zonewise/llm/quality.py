@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.llm.components import saved
@@ -28,6 +28,9 @@ COMMON_WORDS = {
     "fr": "de la le et les des en du",
 }
 
+# Stands for texts of no language with common words above.
+OTHER = "other"
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often it is used."""
@@ -160,14 +163,21 @@ def quality_signals(docs: DataFrame, keep: list, text_col: str = "text") -> Data
 
 
 def references(measured: DataFrame) -> DataFrame:
-    """The histograms of each ``language`` over all its texts, as shares."""
+    """``usual``, the histograms that texts of each ``language`` are compared with, as shares.
+
+    A language has its own, over all its texts. Texts of no known language may be
+    in any of them, so they have all.
+    """
     n_common = len({word for words in COMMON_WORDS.values() for word in words.split()}) + 1
     sums = {
         name: F.array(*(F.sum(F.get(name, F.lit(i))).cast("double") for i in range(size)))
         for name, size in (("classes", len(CLASSES) + 1), ("common", n_common))
     }
     totals = measured.groupBy("language").agg(*(total.alias(name) for name, total in sums.items()))
-    return totals.select("language", *(shares(F.col(name)).alias(f"usual_{name}") for name in sums))
+    usual = totals.select("language", F.struct(*(shares(F.col(name)).alias(name) for name in sums)).alias("usual"))
+    # A few rows, so one task sees them all.
+    every = F.collect_list("usual").over(Window.partitionBy(F.lit(0)))
+    return usual.select("language", F.when(F.col("language") == OTHER, every).otherwise(F.array("usual")).alias("usual"))
 
 
 def quality_rules(
@@ -181,22 +191,25 @@ def quality_rules(
     for these, and for texts whose characters or common words are distributed
     unlike their language's: at a Jensen-Shannon distance above ``most_classes``
     or ``most_common``. The first counts from ``class_words`` words on, the second
-    from ``common_words``, since shorter texts differ by chance. Languages without
-    a list of common words, and null, share one reference.
+    from ``common_words``, since shorter texts differ by chance. Texts with a null
+    language, or one without a list of common words, share one reference, but are
+    judged by the nearest of all.
 
     Null texts count as empty; repeated rows are judged one by one; an empty
     table gives an empty result. The texts are read once: the references add up
     saved counts.
     """
-    language = F.when(F.col(lang_col).isin(list(COMMON_WORDS)), F.col(lang_col)).otherwise("other")
+    language = F.when(F.col(lang_col).isin(list(COMMON_WORDS)), F.col(lang_col)).otherwise(OTHER)
     measured = saved(quality_signals(docs, [F.col(id_col).alias("id"), language.alias("language")], text_col))
     # One row for each language that has a list of common words, and one for the others.
     judged = measured.join(F.broadcast(references(measured)), "language")
-    far = {
-        name: jensen_shannon(shares(F.col(name).cast("array<double>")), F.col(f"usual_{name}"))
-        for name in ("classes", "common")
-    }
-    judged = judged.withColumns({f"{name}_distance": distance for name, distance in far.items()})
+
+    def nearest(name: str) -> Column:
+        """The distance of one histogram to the nearest usual one."""
+        own = shares(F.col(name).cast("array<double>"))
+        return let(own, lambda own: F.array_min(F.transform("usual", lambda usual: jensen_shannon(own, usual[name]))))
+
+    judged = judged.withColumns({f"{name}_distance": nearest(name) for name in ("classes", "common")})
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     unlike = ((F.col("n_words") >= class_words) & (F.col("classes_distance") > most_classes)) | (
         (F.col("n_words") >= common_words) & (F.col("common_distance") > most_common)

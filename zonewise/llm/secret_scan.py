@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -150,11 +152,17 @@ def thresholds(docs: DataFrame, text_col: str = "text", rate: float = 0.01) -> d
 def all_spans(text: bytes | None, least: dict[int, int]) -> list[tuple[int, int, int]]:
     """Known forms, and random strings that no known form touches."""
     known = known_spans(text or b"")
+    starts, reached = [start for start, _, _ in known], list(accumulate((end for _, _, end in known), max))
+
+    def touched(start: int, end: int) -> bool:
+        """Whether one of the known forms that start before ``end`` reaches beyond ``start``."""
+        before = bisect_left(starts, end)
+        return before > 0 and reached[before - 1] > start
+
     free = [
         (start, 3, end)
         for start, end, value in candidates(text or b"")
-        if length_class(value) in least and all(end <= a or start >= b for a, _, b in known)
-        and step(randomness(value)) >= least[length_class(value)]
+        if length_class(value) in least and not touched(start, end) and step(randomness(value)) >= least[length_class(value)]
     ]
     return sorted(known + free)
 
