@@ -74,6 +74,9 @@ CASES = [
     (zones.flight_reports, flights_sql.FLIGHT_REPORTS_SQL),
     (flights.delay_chains, flights_sql.DELAY_CHAINS_SQL),
     (zones.flight_delay_features, flights_sql.FLIGHT_DELAY_FEATURES_SQL),
+    (zones.flights_intake, flights_sql.FLIGHTS_INTAKE_SQL),
+    (customers.contract_churn, customers_sql.CONTRACT_CHURN_SQL),
+    (viewing.viewer_retention, viewing_sql.VIEWER_RETENTION_SQL),
     (flights.airborne_flights, flights_sql.AIRBORNE_FLIGHTS_SQL),
     (flights.delay_rank, flights_sql.DELAY_RANK_SQL),
     (flights.delay_rate_cube, flights_sql.DELAY_RATE_CUBE_SQL),

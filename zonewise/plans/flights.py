@@ -64,6 +64,14 @@ def clean_flight_column(name: str, dtype: str) -> Column:
     return whole_number(name, dtype)
 
 
+def clean_flight_columns(raw: DataFrame) -> list[Column]:
+    """The 26 clean columns as expressions over the landing text."""
+    return [
+        (flight_date(raw) if name == "Date" else clean_flight_column(name, dtype)).cast(dtype).alias(name)
+        for name, dtype in CLEAN_FLIGHT_TYPES
+    ]
+
+
 def clean_flights(raw: DataFrame) -> DataFrame:
     """Type the 29 landing text columns into 26 clean ones, in one projection.
 
@@ -72,11 +80,7 @@ def clean_flights(raw: DataFrame) -> DataFrame:
     ``NA`` in TailNum and CancellationCode becomes NULL; Year, Month and
     DayofMonth fold into ``Date`` and DayOfWeek is dropped. Repeated rows stay.
     """
-    cols = [
-        (flight_date(raw) if name == "Date" else clean_flight_column(name, dtype)).cast(dtype).alias(name)
-        for name, dtype in CLEAN_FLIGHT_TYPES
-    ]
-    return raw.select(*cols)
+    return raw.select(*clean_flight_columns(raw))
 
 
 def carrier_periods(carriers: DataFrame) -> DataFrame:

@@ -25,6 +25,23 @@ def _untypable(name: str) -> Column:
     return present & whole_number(c, RAW_INTEGER_TYPES[name]).isNull()
 
 
+def _no_real_day(raw: DataFrame) -> Column:
+    """Three valid date parts that form no real day."""
+    parts_valid = F.lit(True)
+    for part, dtype in (("Year", "smallint"), ("Month", "tinyint"), ("DayofMonth", "tinyint")):
+        parts_valid = parts_valid & whole_number(part, dtype).isNotNull()
+    return parts_valid & flight_date(raw).isNull()
+
+
+def with_reasons(raw: DataFrame) -> DataFrame:
+    """Add ``reasons``: the columns whose values cleansing would lose, comma-joined, and ``Date`` for a day that isn't real.
+
+    Empty for rows that are fit for the clean zone; missing values make no row unfit.
+    """
+    failed = [F.when(_untypable(name), F.lit(name)) for name in RAW_FLIGHT_COLUMNS]
+    return raw.withColumn("reasons", F.concat_ws(",", *failed, F.when(_no_real_day(raw), F.lit("Date"))))
+
+
 def validate_raw_flights(raw: DataFrame) -> DataFrame:
     """Per landing column: NULL values, exact ``NA`` tokens and other untypable values.
 
@@ -39,10 +56,7 @@ def validate_raw_flights(raw: DataFrame) -> DataFrame:
             F.count_if(c == F.lit("NA")).alias(f"{name}__na"),
             F.count_if(_untypable(name)).alias(f"{name}__invalid"),
         ]
-    parts_valid = F.lit(True)
-    for part, dtype in (("Year", "smallint"), ("Month", "tinyint"), ("DayofMonth", "tinyint")):
-        parts_valid = parts_valid & whole_number(part, dtype).isNotNull()
-    measures.append(F.count_if(parts_valid & flight_date(raw).isNull()).alias("Date__invalid"))
+    measures.append(F.count_if(_no_real_day(raw)).alias("Date__invalid"))
     wide = raw.agg(*measures)
     zero = F.lit(0).cast("long")
     rows = [

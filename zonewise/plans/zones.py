@@ -20,6 +20,7 @@ from zonewise.plans import flights as plan
 from zonewise.plans.customer_features import customer_features
 from zonewise.plans.delay_summaries import daily_delay_summaries
 from zonewise.plans.departures import flight_delay_features
+from zonewise.plans.quality import with_reasons
 from zonewise.sources.catalog import Catalog, zone_catalog
 from zonewise.sources.files import dated_snapshot
 
@@ -29,6 +30,17 @@ def clean_flights_job(spark: SparkSession, catalog: Catalog) -> None:
     catalog.write(plan.clean_flights(catalog.read(spark, "raw_flights")), "clean_flights")
 
 
+def flights_intake_job(spark: SparkSession, catalog: Catalog) -> None:
+    """Type the landing flights that are fit for the clean zone, and set the others aside with the reasons.
+
+    The rows set aside stay as they landed, so they can be corrected and delivered
+    again. Both datasets are replaced, and each landing row is in one of them.
+    """
+    judged = with_reasons(catalog.read(spark, "raw_flights"))
+    catalog.write(plan.clean_flights(judged.where("reasons = ''")), "clean_flights")
+    catalog.write(judged.where("reasons <> ''"), "quarantined_flights")
+
+
 def clean_airports_job(spark: SparkSession, catalog: Catalog) -> None:
     """Copy the airport lookup unchanged into the clean zone."""
     catalog.write(catalog.read(spark, "raw_airports"), "clean_airports")

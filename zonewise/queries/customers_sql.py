@@ -117,3 +117,18 @@ SELECT customer_id, coalesce(contracts.n, 0) AS contracts, customer_id IN (SELEC
 FROM known LEFT JOIN contracts USING (customer_id) LEFT JOIN located USING (customer_id)
 LEFT JOIN viewing USING (customer_id) LEFT JOIN binges USING (customer_id)
 """
+
+CONTRACT_CHURN_SQL = f"""
+WITH typed AS (SELECT {whole_number_sql('Customer_ID', 'BIGINT')} AS id, {_iso('Start_Date')} AS s,
+                      CASE WHEN regexp_replace(End_Date, '{_WS}', '', 'g') = '9999-12-31' THEN DATE '9999-12-31' ELSE {_iso('End_Date')} END AS e
+               FROM customer_contracts),
+known AS (SELECT * FROM typed WHERE id IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(s)), date_trunc('month', max(s)), INTERVAL 1 MONTH)) AS DATE) AS month FROM known),
+held AS (SELECT DISTINCT m.month, k.id, s <= m.month - 1 AND e >= m.month - 1 AS was, s <= last_day(m.month) AND e >= last_day(m.month) AS is_now
+         FROM months m, known k),
+customers AS (SELECT month, id, bool_or(was) AS was, bool_or(is_now) AS is_now FROM held GROUP BY month, id)
+SELECT month, count(*) FILTER (WHERE was) AS opening, count(*) FILTER (WHERE is_now AND NOT was) AS joined,
+       count(*) FILTER (WHERE was AND NOT is_now) AS lost, count(*) FILTER (WHERE is_now) AS closing,
+       CASE WHEN opening > 0 THEN lost / opening END AS churn_rate
+FROM customers GROUP BY month
+"""

@@ -459,3 +459,19 @@ pairs AS (SELECT iata, neighbour, {_KM} AS km FROM terms)
 SELECT iata, row_number() OVER (PARTITION BY iata ORDER BY round(km, 6), neighbour) AS rank, neighbour, km
 FROM pairs QUALIFY rank <= 5
 """
+
+
+def _reason(c: str) -> str:
+    if c in _FREE_TEXT:
+        return "NULL"
+    typed = f"{c} IN ('0', '1')" if c in ("Cancelled", "Diverted") else f"({whole_number_sql(c, _RAW_TYPES.get(c, 'SMALLINT'))}) IS NOT NULL"
+    return f"CASE WHEN {c} <> 'NA' AND NOT ({typed}) THEN '{c}' END"
+
+
+_PARTS = [f"({whole_number_sql(c, _RAW_TYPES[c])})" for c in ("Year", "Month", "DayofMonth")]
+
+FLIGHTS_INTAKE_SQL = f"""
+SELECT * FROM (SELECT {', '.join(_RAW)}, concat_ws(',', {', '.join(map(_reason, _RAW))},
+  CASE WHEN {' IS NOT NULL AND '.join(_PARTS)} IS NOT NULL AND TRY(make_date({', '.join(_PARTS)})) IS NULL THEN 'Date' END) AS reasons
+FROM raw_flights) WHERE reasons <> ''
+"""

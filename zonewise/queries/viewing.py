@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewise.plans import audience
+from zonewise.plans import audience, retention
 from zonewise.plans import viewing as plan
 from zonewise.queries.tables import read_input
 from zonewise.session import work_path
@@ -81,3 +81,7 @@ def incremental_series_audience(spark: SparkSession, root: str) -> DataFrame:
     for delivered in ("year = 2017", "year = 2018", "year NOT IN (2017, 2018)", "year = 2018"):
         audience.load_series_audience(spark, sessions.where(delivered), store)
     return audience.read_series_audience(spark, store)
+
+
+def viewer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return retention.viewer_retention(tv_sessions(spark, root))

@@ -136,3 +136,13 @@ SELECT customerNumber, min(sessionRecordStartTime) AS sitting_start, max(session
        count(*) AS viewings, count(DISTINCT programSeriesName) AS series
 FROM numbered GROUP BY customerNumber, sitting
 """
+
+VIEWER_RETENTION_SQL = """
+WITH watched AS (SELECT DISTINCT customerNumber, CAST(date_trunc('month', sessionRecordStartTime) AS DATE) AS month FROM tv_sessions),
+firsts AS (SELECT customerNumber, min(month) AS cohort FROM watched GROUP BY customerNumber),
+cohorts AS (SELECT cohort, count(*) AS cohort_viewers FROM firsts GROUP BY cohort),
+spans AS (SELECT *, unnest(range(date_diff('month', cohort, (SELECT max(month) FROM watched)) + 1)) AS months_since FROM cohorts)
+SELECT cohort, CAST(months_since AS INTEGER) AS months_since, cohort_viewers, v AS viewers, v / cohort_viewers AS retention
+FROM (SELECT s.*, (SELECT count(*) FROM watched w JOIN firsts f USING (customerNumber)
+                   WHERE f.cohort = s.cohort AND date_diff('month', s.cohort, w.month) = s.months_since) AS v FROM spans s)
+"""

@@ -94,6 +94,11 @@ class Catalog:
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", **kwargs) -> None:
         self.link(name).write(df, mode=mode, **kwargs)
 
+    def exists(self, spark: SparkSession, name: str) -> bool:
+        """True if a dataset has been written."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.link(name).path)
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def with_links(self, **links: DatasetLink) -> "Catalog":
         return Catalog({**self._links, **links})
 
@@ -120,7 +125,7 @@ def zone_catalog(root: str, landing_format: str = "csv") -> Catalog:
         name: DatasetLink(landing_format, f"{root}/landing/{name}", landing_options, LANDING_SCHEMAS[name])
         for name in ("raw_flights", "raw_airports", "raw_carriers")
     }
-    for name in ("clean_flights", "clean_airports", "clean_carriers"):
+    for name in ("clean_flights", "clean_airports", "clean_carriers", "clean_flights_by_year", "quarantined_flights"):
         links[name] = DatasetLink("parquet", f"{root}/clean/{name}")
     landing = LANDING_SCHEMAS["customer_contracts"]
     links["customer_contracts"] = DatasetLink(landing_format, f"{root}/landing/customer_contracts", landing_options, landing)
@@ -131,7 +136,7 @@ def zone_catalog(root: str, landing_format: str = "csv") -> Catalog:
     links["carrier_snapshots"] = DatasetLink(
         "parquet", f"{root}/clean/carrier_snapshots", {}, StructType.fromDDL(CARRIER_SNAPSHOTS_DDL)
     )
-    for name in ("master_flights", "flight_reports", "flight_delay_features", "customer_features", "carrier_history", "delay_summaries"):
+    for name in ("master_flights", "flight_reports", "flight_delay_features", "customer_features", "carrier_history", "delay_summaries", "master_flights_by_year"):
         links[name] = DatasetLink("parquet", f"{root}/business/{name}")
     return Catalog(links)
 
