@@ -15,7 +15,8 @@ from zonewise.operators.ranking import value_ranks
 from zonewise.plans import routes
 from zonewise.plans.carrier_history import load_carrier_snapshots
 from zonewise.plans.delay_summaries import daily_delay_summaries, delay_figures
-from zonewise.plans.flights import clean_flights
+from zonewise.plans.flights import carrier_periods, clean_flights, master_flights
+from zonewise.plans.refresh import read_master_flights, refresh_master_flights
 from zonewise.queries.flights_sql import CLEAN_FLIGHTS_SQL
 from zonewise.queries.tables import read_input
 from zonewise.sources.catalog import zone_catalog
@@ -158,3 +159,22 @@ def test_carrier_history_depends_on_the_snapshots_alone(spark, tmp_out):
             load_carrier_snapshots(spark, catalog, table, years)
         got = sorted(map(tuple, catalog.read(spark, "carrier_history").collect()), key=str)
         assert got == sorted(expected, key=str)
+
+
+def test_refreshed_master_flights_do_not_depend_on_the_order_of_runs(spark, tables_root, tmp_out):
+    root = f"{tables_root}/sf0.001"
+    raw, carriers = read_input(spark, root, "raw_flights"), read_input(spark, root, "raw_carriers")
+    airports = read_input(spark, root, "raw_airports")
+    catalog = zone_catalog(tmp_out)
+    catalog.write(airports, "clean_airports")
+    some = raw.where("Year = '2006'")
+    refresh_master_flights(spark, catalog, flights=raw.where("Year IN ('2005', '2006')"), carriers=carriers.where("false"))
+    assert read_master_flights(spark, catalog).isEmpty()
+    refresh_master_flights(spark, catalog, carriers=carriers)
+    # The year comes again without most of its flights, then with none that a carrier operates.
+    fewer = some.where("Origin < 'F'")
+    refresh_master_flights(spark, catalog, flights=fewer)
+    both = raw.where("Year = '2005'").union(fewer)
+    assert frames_equal(read_master_flights(spark, catalog), master_flights(clean_flights(both), airports, carrier_periods(carriers)), False)
+    refresh_master_flights(spark, catalog, flights=some.limit(3).selectExpr(*(f"IF('{c}' = 'UniqueCarrier', '??', `{c}`) AS `{c}`" for c in some.columns)))
+    assert {r[0] for r in read_master_flights(spark, catalog).selectExpr("year(Date)").distinct().collect()} == {2005}
