@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -59,6 +60,24 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, texts).where("false")).isEmpty()
 
 
+def test_vantage_trees_split_and_miss_no_near_pair():
+    draw = random.Random(9)
+    codes = {draw.getrandbits(64) for _ in range(1500)}
+    # Codes that share most bits make the circles of a tree overlap.
+    codes |= {0x0F0F << 48 | sum(1 << b for b in draw.sample(range(30), draw.randrange(6))) for _ in range(1500)}
+    codes = sorted(codes)
+    array = np.array(codes, np.uint64)
+    tree = simhash.VantageTree(array)
+    assert tree.inner.inner is not None and tree.outer.inner is not None
+    links = [(int(a), int(b)) for a, others in simhash.shard_links(array, 4) for b in others]
+    assert len(links) < len(codes)
+    near = [(code, int(other)) for code in codes for other in array[simhash.far(array, np.uint64(code)) <= 4]]
+    assert groups(codes, links) == groups(codes, near)
+    for code in draw.sample(codes, 40):
+        found = np.concatenate([*simhash.VantageTree(array).take(np.uint64(code), 9), array[:0]])
+        assert sorted(found.tolist()) == array[simhash.far(array, np.uint64(code)) <= 9].tolist()
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     draw = random.Random(1)
     links = [(i, i + 1) for i in range(40)] + [(100, n) for n in range(101, 140)] + [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(60)]
@@ -192,6 +211,24 @@ def test_a_stock_phrase_makes_no_pairs_of_texts_and_items(spark):
     assert benchmarks.candidates(found, wanted.where("item < 3 AND item_at < 5"), 0.8).count() == 900
 
 
+@pytest.mark.parametrize("block", [1, 16])
+def test_blocks_go_to_the_highest_quotients(spark, block):
+    draw = random.Random(6)
+    parts, expected = [], {}
+    for group in range(40):
+        weights = [draw.choice((0, 1, 5, draw.randrange(1, 4000))) for _ in range(draw.randrange(1, 12))]
+        words = draw.choice((0, 1, 3, draw.randrange(300 * block))) if any(weights) else 0
+        blocks, given = [0] * len(weights), [0] * len(weights)
+        for left in range(words, 0, -block):
+            winner = max(range(len(weights)), key=lambda i: (weights[i] / (blocks[i] + 0.5), -i))
+            blocks[winner] += 1
+            given[winner] += min(block, left)
+        parts += [(group, i, weight, words) for i, weight in enumerate(weights)]
+        expected |= {(group, i): n for i, n in enumerate(given) if weights[i]}
+    got = mixing.hand_out(spark.createDataFrame(parts, "g int, part int, weight long, words long"), ["g"], "part", block)
+    assert {(r.g, r.part): r.given for r in got.collect()} == expected
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(2)
     rows, counts = [], {"a": 5, "b": 400, "c": 30, "d": 1, "é": 60, None: 20}
@@ -209,6 +246,7 @@ def test_mix_meets_its_targets(spark):
         assert {r.source_size for r in own} == {size}
         assert own[0].target == pytest.approx(target)
         assert abs(sum(r.taken for r in own) - target) <= 8
+    assert abs(sum(r.taken for r in got) - sum(sizes)) <= 8
     again = mixing.mix_sources(docs.repartition(3), ["doc_id"]).collect()
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in got)
 
@@ -217,7 +255,8 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, tmp_out):
     # The key is made up for this test.
     prose = [" ".join(f"{w} stone{i * k % 97} river{k}" for k, w in enumerate("the of and to in is that it was for".split() * 4)) for i in range(1, 30)]
     texts = [*prose, prose[0], None, "123", prose[4] + " " + ITEM, prose[5] + " password = hunter22"]
-    docs = documents(spark, texts).withColumn("rejected", F.lit(True))
+    clashing = {"rejected": F.lit(True), "key": F.lit("k"), "a.b": F.lit(1), "low": F.lit(None).cast("int")}
+    docs = documents(spark, texts).withColumns(clashing)
     docs.write.parquet(f"{tmp_out}/documents.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_out}/benchmark.parquet")
     table = spark.read.parquet(f"{tmp_out}/documents.parquet")
@@ -229,6 +268,7 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, tmp_out):
     kept = {r.doc_id: r.text for r in table.collect()}
     assert not kept.keys() & {29, 30, 31, 32}
     assert not any("hunter22" in text for text in kept.values())
-    assert corpus_pipeline.run(spark, tmp_out).where("taken > 0").count() > 0
+    mixed = corpus_pipeline.run(spark, tmp_out)
+    assert set(docs.columns) < set(mixed.columns) and mixed.where("taken > 0").count() > 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("false"), tmp_out).isEmpty()

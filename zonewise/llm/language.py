@@ -129,8 +129,22 @@ class LanguageModels:
         return [self.names[b] if ok else UNKNOWN for b, ok in zip(best, has_letter)], share, rejected
 
 
-def gram_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """How often each 4-gram hash occurs in the documents of each language."""
+def labelled_sample(docs: DataFrame, max_docs: int, id_col: str, lang_col: str, text_col: str) -> DataFrame:
+    """``lang`` and ``text`` of about ``max_docs`` documents of each language, all if it has fewer.
+
+    A hash of id and text picks them, so reruns agree.
+    """
+    order = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 40))
+    labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), text_col, id_col)
+    part = F.least(max_docs / F.count("*"), F.lit(1.0)) * (1 << 40)
+    # One row a language, of which each also has a model on every worker.
+    parts = F.broadcast(labelled.groupBy("lang").agg(part.alias("part")))
+    picked = labelled.where(F.col(text_col).isNotNull()).join(parts, "lang").where(order < F.col("part"))
+    return picked.select("lang", F.col(text_col).cast("binary").alias("text"))
+
+
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """How often each 4-gram hash occurs in the texts of each language, given as ``lang`` and ``text``."""
 
     def run(batches):
         for batch in batches:
@@ -145,19 +159,21 @@ def gram_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
                     ["lang", "gram", "n"],
                 )
 
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    texts = labelled.select(F.col(lang_col).cast("string"), F.col(text_col).cast("binary"))
     counts = texts.mapInArrow(run, "lang string, gram long, n long")
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModels:
-    """Fit one model per non-null language on all given documents.
+def train(
+    docs: DataFrame, max_docs: int = 20_000, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text"
+) -> LanguageModels:
+    """Fit one model per non-null language on about ``max_docs`` of its documents.
 
-    The counting runs in Spark over every text. What comes back is one row for
-    each language and 4-gram hash, at most 2**24 a language.
+    Whole texts are counted in Spark. What comes back is one row for each language
+    and different 4-gram hash of the sample, which ``max_docs`` keeps small: texts of
+    one language repeat most of their 4-grams. Null texts are left out, repeated rows
+    count one by one, and an empty table gives no model.
     """
-    return LanguageModels(gram_counts(docs, lang_col, text_col).toPandas())
+    return LanguageModels(gram_counts(labelled_sample(docs, max_docs, id_col, lang_col, text_col)).toPandas())
 
 
 def identify(docs: DataFrame, models: LanguageModels, keep: list, text_col: str = "text") -> DataFrame:
@@ -166,7 +182,9 @@ def identify(docs: DataFrame, models: LanguageModels, keep: list, text_col: str
     The language with the lowest cross-entropy per character wins; ``score`` is
     its share of the likelihood. A text that is null or has no letter is ``und``
     with score 0, and rejected; so is every text if no language was learned.
-    Only the text is read, so other columns may hold nulls or any names.
+    Very long texts are judged whole, repeated rows one by one, and an empty table
+    gives an empty result. Only the text is read, so other columns may hold nulls
+    or any names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 

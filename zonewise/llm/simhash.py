@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.llm.components import components, saved
-from zonewise.llm.text import Worker, map_texts
+from zonewise.llm.text import Worker, map_texts, whole_rows
 
 BITS = 64
 SEED = 42
@@ -21,6 +21,9 @@ LEAF = 48
 # Rows of shards gathered before whole shards among them are searched.
 SHARD_ROWS = 200_000
 
+# Places among which the fingerprints of one component are dealt.
+SPREAD = 32
+
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
     """SimHash of the text's word shingles, as a signed 64-bit number."""
@@ -184,26 +187,32 @@ def near_duplicates(
 
 
 def fingerprint_roots(distinct: DataFrame, reach: int) -> DataFrame:
-    """The smallest ``low`` of each fingerprint's component, as ``component_id``."""
+    """The smallest ``low`` of each fingerprint's component, as ``component_id``.
+
+    A component may hold much of the corpus. Its smallest id therefore goes to
+    ``SPREAD`` places, among which the component's fingerprints are dealt.
+    """
     linked = components(near_links(distinct.select("code"), reach)).withColumnRenamed("node", "code")
-    rooted = distinct.join(linked, "code", "left").select("code", "low", F.coalesce("root", "code").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    return rooted.join(lowest, "root").select("code", "component_id")
+    lowest = distinct.join(linked, "code").groupBy("root").agg(F.min("low").alias("component_id"))
+    lowest = lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64("code"), F.lit(SPREAD)).cast("int")
+    rooted = distinct.join(linked, "code", "left").select("code", "low", F.coalesce("root", "code").alias("root"), part.alias("part"))
+    return rooted.join(lowest, ["root", "part"], "left").select("code", F.coalesce("component_id", "low").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, reach: int = 4) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest id stays.
 
-    All columns are returned. Groups are those of ``near_duplicates``. Among
-    documents with the same smallest id, one text stays; a document without id
-    stays only in a group that has no id at all.
+    All columns are returned, whatever their names. Groups are those of
+    ``near_duplicates``. Among documents with the same smallest id, one text stays;
+    a document without id stays only in a group that has no id at all.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     coded = saved(fingerprints(docs, [key.alias("key")], shingle))
     distinct = coded.groupBy("code").agg(F.min("key").alias("low"))
     chosen = fingerprint_roots(distinct, reach).select(F.col("component_id").alias("key")).distinct()
     copies = coded.join(chosen, "key").groupBy("key").agg(F.count("*").alias("copies"))
-    keyed = docs.withColumn("key of row", key)
-    once = keyed.join(copies.where("copies = 1"), F.col("key of row") == F.col("key"), "left_semi")
-    repeated = keyed.join(copies.where("copies > 1"), F.col("key of row") == F.col("key"), "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["key of row"])).drop("key of row")
+    keyed = whole_rows(docs, key.alias("key"))
+    once = keyed.join(copies.where("copies = 1"), "key", "left_semi")
+    repeated = keyed.join(copies.where("copies > 1"), "key", "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["key"])).select("row.*")

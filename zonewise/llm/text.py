@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 
@@ -90,6 +90,6 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def whole_rows(docs: DataFrame) -> DataFrame:
-    """All columns as one column ``row`` beside the text, so that added columns clash with none."""
-    return docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"), F.col("text"))
+def whole_rows(docs: DataFrame, *more: Column) -> DataFrame:
+    """All columns as one column ``row`` beside the text and ``more``, so that added columns clash with none."""
+    return docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"), F.col("text"), *more)

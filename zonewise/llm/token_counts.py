@@ -16,16 +16,13 @@ from zonewise.llm.text import Worker, map_texts
 # The pre-token pattern of byte-level BPE tokenizers.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Where no white space stands before a space, every space starts a pre-token,
-# so the text falls into words that are each made of whole pre-tokens.
-SPACE_AFTER_SPACE = re.compile(r"\s ")
-SPACED_WORD = re.compile(r" ?[^ ]+| ")
-
-# Texts whose distinct words are looked up together, and words kept per task.
+# Texts whose distinct pre-tokens are looked up together.
 TEXTS_AT_ONCE = 500
-KEPT_WORDS = 1_000_000
 
-# Stands for any special token of the tokenizer in a table of words.
+# Pre-tokens kept per task, and the characters of the longest one kept.
+KEPT, LONGEST = 1_000_000, 40
+
+# Stands for any special token of the tokenizer in a table of pre-tokens.
 SPECIAL = None
 
 
@@ -47,11 +44,12 @@ def merge_ranks(spec: dict) -> dict[bytes, int]:
 
 
 class TokenCounter:
-    """Counts tokens by way of distinct words: each is encoded once and its count reused.
+    """Counts tokens by way of distinct pre-tokens: each is encoded once and its count reused.
 
-    Only the number of tokens of a word is kept, never their ids. The table of
-    words is emptied when it outgrows ``KEPT_WORDS``, which bounds memory and
-    changes no count.
+    Only the number of tokens of a pre-token is kept, never their ids. The table of
+    pre-tokens is emptied when it outgrows ``KEPT``, and those longer than
+    ``LONGEST`` characters stay in it for one lookup only. This bounds memory, also
+    in texts without spaces, and changes no count.
     """
 
     def __init__(self, spec: str):
@@ -67,30 +65,29 @@ class TokenCounter:
         self.sizes: dict[str | None, int] = {SPECIAL: 1}
 
     def frequencies(self, text: str) -> Counter:
-        """How often each distinct word of the text occurs."""
+        """How often each distinct pre-token of the text occurs."""
         found: Counter = Counter()
         start = 0
         for match in self.special.finditer(text):
-            found += self.frequencies_between(text[start : match.start()])
+            found.update(PRE_TOKEN.findall(text[start : match.start()]))
             found[SPECIAL] += 1
             start = match.end()
-        rest = self.frequencies_between(text[start:] if start else text)
-        return found + rest if found else rest
-
-    @staticmethod
-    def frequencies_between(text: str) -> Counter:
-        pattern = PRE_TOKEN if SPACE_AFTER_SPACE.search(text) else SPACED_WORD
-        return Counter(pattern.findall(text))
+        found.update(PRE_TOKEN.findall(text[start:]))
+        return found
 
     def count(self, texts: list[str]) -> list[int]:
         frequencies = [self.frequencies(text) for text in texts]
         new = set().union(*frequencies) - self.sizes.keys()
-        if len(self.sizes) + len(new) > KEPT_WORDS:
+        if len(self.sizes) + len(new) > KEPT:
             self.sizes = {SPECIAL: 1}
             new = set().union(*frequencies) - {SPECIAL}
-        self.sizes.update((word, len(self.encode(word))) for word in new)
+        self.sizes.update((piece, len(self.encode(piece))) for piece in new)
         size = self.sizes.__getitem__
-        return [sum(map(mul, found.values(), map(size, found))) for found in frequencies]
+        counts = [sum(map(mul, found.values(), map(size, found))) for found in frequencies]
+        for piece in new:
+            if len(piece) > LONGEST:
+                del self.sizes[piece]
+        return counts
 
 
 def token_counts(
@@ -98,11 +95,11 @@ def token_counts(
 ) -> DataFrame:
     """Return ``id_col``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for every document.
 
-    Each task counts the tokens of a distinct word once and joins these counts to
-    the word frequencies of its documents, so nothing is shuffled. The tokenizer's
+    Each task counts the tokens of a distinct pre-token once and joins these counts
+    to the pre-token frequencies of its documents, so nothing is shuffled. The tokenizer's
     own special strings inside a text count as one token. A null text counts as
-    empty (0 bytes, 0 tokens); repeated rows are counted one by one; an empty
-    table gives an empty result; further columns are ignored.
+    empty (0 bytes, 0 tokens); very long texts are counted whole, repeated rows one
+    by one; an empty table gives an empty result; further columns are ignored.
 
     ``tokenizer_file`` is read here and sent along, so executors need no copy.
     """
