@@ -21,14 +21,13 @@ LEAST_WORDS = 10
 # Letters in lower case and white space make up the rest.
 CLASSES = {"capital": r"\p{Lu}", "digit": r"\p{N}", "stop": r"[.,;:'’\-]", "mark": r"[^\p{L}\p{M}\p{N}\s.,;:'’\-]"}
 
-COMMON_WORDS = {
-    "de": "der die und in den von zu mit",
-    "en": "the of and to in is that it",
-    "es": "de la que el en y los se",
-    "fr": "de la le et les des en du",
-}
-
-# Stands for texts of no language with common words above.
+# The most frequent words of a language that make its histogram, and the longest word among them.
+COMMON, LONGEST = 8, 40
+
+# Languages with references of their own: those with the most words.
+LANGUAGES = 200
+
+# Stands for texts of all other languages and of none.
 OTHER = "other"
 
 
@@ -108,21 +107,6 @@ def class_counts(text: Column, rest: Column) -> Column:
     return F.array(*(occurrences(rest, pattern) for pattern in CLASSES.values()), F.length(text) - F.length(rest))
 
 
-def common_counts(words: Column) -> Column:
-    """How often each common word of any language occurs, all other words last."""
-    common = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
-
-    def count(line: Column) -> Column:
-        gone = (F.length(line) - F.length(F.replace(line, F.lit(f" {word} "))) for word in common)
-        return F.array(*(n / (len(word) + 2) for n, word in zip(gone, common)))
-
-    def all_counts(kept: Column) -> Column:
-        line = F.concat(F.lit(" "), F.array_join(kept, "  "), F.lit(" "))
-        return F.concat(let(line, count), F.array((F.size(words) - F.size(kept)).cast("double")))
-
-    return let(F.filter(words, lambda word: word.isin(common)), all_counts)
-
-
 def shares(counts: Column) -> Column:
     total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
     return let(total, lambda t: F.transform(counts, lambda c: F.when(t > 0, c / t).otherwise(0.0)))
@@ -138,8 +122,59 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def quality_signals(docs: DataFrame, keep: list, text_col: str = "text") -> DataFrame:
-    """Add ``signals``: word, symbol and repetition counts and both histograms, to the columns ``keep``."""
+def common_words(docs: DataFrame, text_col: str) -> DataFrame:
+    """The ``COMMON`` most frequent words of every ``language`` with their shares of all its words.
+
+    Counts cover every word of every text. Languages beyond the ``LANGUAGES`` with
+    the most words are left out, so the result has a fixed largest size.
+    """
+    word = F.explode(words_of(F.col(text_col))).alias("word")
+    # Longer words only count towards the total.
+    short = F.when(F.length("word") <= LONGEST, F.col("word")).alias("word")
+    counts = saved(docs.select("language", word).groupBy("language", short).agg(F.count("*").alias("n")))
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "language").limit(LANGUAGES)
+    best = Window.partitionBy("language").orderBy(F.desc("n"), "word")
+    top = counts.where("word IS NOT NULL").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMMON)
+    share = F.struct("word", (F.col("n") / F.col("total")).alias("share"))
+    return top.join(F.broadcast(totals), "language").groupBy("language").agg(F.sort_array(F.collect_list(share)).alias("common"))
+
+
+def compared_with(usual: DataFrame, name: str) -> DataFrame:
+    """``name`` of each ``language`` as an array: its own, and for ``OTHER`` those of all languages.
+
+    Texts of no known language may be in any of them. ``usual`` has one row a
+    language, ``LANGUAGES`` and one at most.
+    """
+    every = usual.agg(F.collect_list(name).alias(name)).select(F.lit(OTHER).alias("language"), name)
+    return usual.where(F.col("language") != OTHER).select("language", F.array(name).alias(name)).unionByName(every)
+
+
+def common_distance(words: Column, listed: list[str]) -> Column:
+    """Distance of a text's common words to those of the nearest language in column ``common``.
+
+    ``listed`` holds the common words of all languages; the others only count as rest.
+    """
+
+    def distance(line: Column, common: Column) -> Column:
+        def share(entry: Column) -> Column:
+            gone = F.length(line) - F.length(F.replace(line, F.concat(F.lit(" "), entry["word"], F.lit(" "))))
+            return gone / (F.length(entry["word"]) + 2) / F.size(words)
+
+        def with_rest(parts: Column) -> Column:
+            rest = F.lit(1.0) - F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
+            return F.concat(parts, F.array(F.greatest(rest, F.lit(0.0))))
+
+        usual = with_rest(F.transform(common, lambda entry: entry["share"]))
+        return jensen_shannon(with_rest(F.transform(common, share)), usual)
+
+    kept = F.filter(words, lambda word: word.isin(listed))
+    line = F.concat(F.lit(" "), F.array_join(kept, "  "), F.lit(" "))
+    nearest = let(line, lambda line: F.array_min(F.transform("common", lambda common: distance(line, common))))
+    return F.when(F.size(words) > 0, nearest)
+
+
+def quality_signals(docs: DataFrame, keep: list, listed: list[str], text_col: str = "text") -> DataFrame:
+    """Add word, symbol and repetition counts, character classes and ``common_distance`` to the columns ``keep``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     by_words = let(
         words_of(text),
@@ -147,7 +182,7 @@ def quality_signals(docs: DataFrame, keep: list, text_col: str = "text") -> Data
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
-            common_counts(words).cast("array<int>").alias("common"),
+            common_distance(words, listed).alias("common_distance"),
         ),
     )
     by_characters = let(
@@ -162,27 +197,15 @@ def quality_signals(docs: DataFrame, keep: list, text_col: str = "text") -> Data
     return measured.select(*kept, "by_words.*", "by_characters.*", "n_dup_lines")
 
 
-def references(measured: DataFrame) -> DataFrame:
-    """``usual``, the histograms that texts of each ``language`` are compared with, as shares.
-
-    A language has its own, over all its texts. Texts of no known language may be
-    in any of them, so they have all.
-    """
-    n_common = len({word for words in COMMON_WORDS.values() for word in words.split()}) + 1
-    sums = {
-        name: F.array(*(F.sum(F.get(name, F.lit(i))).cast("double") for i in range(size)))
-        for name, size in (("classes", len(CLASSES) + 1), ("common", n_common))
-    }
-    totals = measured.groupBy("language").agg(*(total.alias(name) for name, total in sums.items()))
-    usual = totals.select("language", F.struct(*(shares(F.col(name)).alias(name) for name in sums)).alias("usual"))
-    # A few rows, so one task sees them all.
-    every = F.collect_list("usual").over(Window.partitionBy(F.lit(0)))
-    return usual.select("language", F.when(F.col("language") == OTHER, every).otherwise(F.array("usual")).alias("usual"))
+def usual_classes(measured: DataFrame) -> DataFrame:
+    """The shares of the character classes in all texts of each ``language``, as ``usual``."""
+    sums = F.array(*(F.sum(F.get("classes", F.lit(i))).cast("double") for i in range(len(CLASSES) + 1)))
+    return measured.groupBy("language").agg(sums.alias("sums")).select("language", shares(F.col("sums")).alias("usual"))
 
 
 def quality_rules(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    class_words: int = 50, most_classes: float = 0.25, common_words: int = 200, most_common: float = 0.24,
+    class_words: int = 50, most_classes: float = 0.25, common_words_from: int = 200, most_common: float = 0.24,
 ) -> DataFrame:
     """Return word and repetition counts and a verdict for every document.
 
@@ -191,28 +214,31 @@ def quality_rules(
     for these, and for texts whose characters or common words are distributed
     unlike their language's: at a Jensen-Shannon distance above ``most_classes``
     or ``most_common``. The first counts from ``class_words`` words on, the second
-    from ``common_words``, since shorter texts differ by chance. Texts with a null
-    language, or one without a list of common words, share one reference, but are
-    judged by the nearest of all.
+    from ``common_words_from``, since shorter texts differ by chance. The common words
+    of each language are learned from its texts here. Texts with a null language, and
+    those beyond the ``LANGUAGES`` largest, are judged by the nearest of all.
 
-    Null texts count as empty; repeated rows are judged one by one; an empty
-    table gives an empty result. The texts are read once: the references add up
-    saved counts.
+    Null texts count as empty; very long texts are judged whole, repeated rows one
+    by one; an empty table gives an empty result. The texts are read twice: to count
+    words, and to measure each text.
     """
-    language = F.when(F.col(lang_col).isin(list(COMMON_WORDS)), F.col(lang_col)).otherwise(OTHER)
-    measured = saved(quality_signals(docs, [F.col(id_col).alias("id"), language.alias("language")], text_col))
-    # One row for each language that has a list of common words, and one for the others.
-    judged = measured.join(F.broadcast(references(measured)), "language")
-
-    def nearest(name: str) -> Column:
-        """The distance of one histogram to the nearest usual one."""
-        own = shares(F.col(name).cast("array<double>"))
-        return let(own, lambda own: F.array_min(F.transform("usual", lambda usual: jensen_shannon(own, usual[name]))))
-
-    judged = judged.withColumns({f"{name}_distance": nearest(name) for name in ("classes", "common")})
+    named = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(lang_col).cast("string"), F.lit(OTHER)).alias("language"), F.col(text_col).alias("text")
+    )
+    common = saved(common_words(named, "text"))
+    # At most LANGUAGES rows of COMMON short words.
+    known = common.collect()
+    listed = sorted({entry.word for row in known for entry in row.common})
+    language = F.when(F.col("language").isin([row.language for row in known]), F.col("language")).otherwise(OTHER)
+    compared = named.withColumn("language", language).join(F.broadcast(compared_with(common, "common")), "language")
+    measured = saved(quality_signals(compared, ["id", "language"], listed))
+    judged = measured.join(F.broadcast(compared_with(usual_classes(measured), "usual")), "language")
+    own = shares(F.col("classes").cast("array<double>"))
+    nearest = let(own, lambda own: F.array_min(F.transform("usual", lambda usual: jensen_shannon(own, usual))))
+    judged = judged.withColumn("classes_distance", nearest)
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     unlike = ((F.col("n_words") >= class_words) & (F.col("classes_distance") > most_classes)) | (
-        (F.col("n_words") >= common_words) & (F.col("common_distance") > most_common)
+        (F.col("n_words") >= common_words_from) & (F.col("common_distance") > most_common)
     )
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
