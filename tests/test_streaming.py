@@ -10,7 +10,7 @@ from zonewise.plans.viewing import binge_watchers, series_sessions
 from zonewise.queries.tables import read_input
 from zonewise.sources.schemas import TV_SESSIONS_DDL
 from zonewise.streaming.flights import start_clean_flights_stream
-from zonewise.streaming.sittings import read_viewing_sittings, start_viewing_sittings_stream
+from zonewise.streaming.sittings import CUSTOMER_GROUPS, read_viewing_sittings, start_viewing_sittings_stream
 from zonewise.streaming.viewing import read_binge_watchers, start_binge_watchers_stream
 
 
@@ -100,3 +100,14 @@ def test_late_viewings_join_sittings(spark, tmp_out):
         run_to_end(start_viewing_sittings_stream(spark, landing, sink, checkpoint))
         got = sorted(tuple(r)[1:] for r in read_viewing_sittings(spark, sink).collect())
         assert got == expected
+
+
+def test_sittings_keep_few_states_for_many_customers(spark, tmp_out):
+    # Made-up viewings: 200 customers watch once on one day.
+    rows = [(2018, 3, "films", 1, "box", customer, dt.datetime(2018, 3, 1, 21), None, "A", None) for customer in range(200)]
+    spark.createDataFrame(rows, TV_SESSIONS_DDL).write.parquet(f"{tmp_out}/landing")
+    query = start_viewing_sittings_stream(spark, f"{tmp_out}/landing", f"{tmp_out}/parts", f"{tmp_out}/checkpoint")
+    query.awaitTermination()
+    states = max(progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress if progress["stateOperators"])
+    assert 0 < states <= CUSTOMER_GROUPS
+    assert read_viewing_sittings(spark, f"{tmp_out}/parts").count() == 200

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,16 +19,21 @@ from zonewise.streaming.viewing import sessions_stream, start_append
 # Only start times are recorded, so the gap has to span an episode.
 SITTING_GAP = dt.timedelta(minutes=90)
 
+# Customers are dealt to so many groups, and a day's viewings of one group are worked on together.
+CUSTOMER_GROUPS = 8
+
 PARTS_DDL = "customerNumber bigint, day int, version int, first bigint, last bigint, viewings bigint, series array<string>"
-DAY_DDL = "version int, records array<bigint>, times array<bigint>, series array<string>"
+DAY_DDL = "version int, viewings binary"
 
 
-def sitting_parts(sessions: DataFrame, gap: dt.timedelta = SITTING_GAP) -> DataFrame:
+def sitting_parts(sessions: DataFrame, gap: dt.timedelta = SITTING_GAP, groups: int = CUSTOMER_GROUPS) -> DataFrame:
     """The sittings within each customer's day, again with a higher version whenever a batch adds to that day.
 
-    Spark keeps one state for each customer and day, so a box with very many
-    viewings is spread over its days. Rows equal in all columns count once.
-    Times are microseconds since 1970.
+    Spark keeps one state for each day and group of customers: most customers have
+    one or two viewings a day, so a state for each would cost far more than the
+    viewings in it. A box with very many viewings is spread over its days. Rows
+    equal in all columns count once. Times are microseconds since 1970. A running
+    stream must keep its number of ``groups``.
     """
     columns = StructType.fromDDL(PARTS_DDL).names
     micros = gap // dt.timedelta(microseconds=1)
@@ -34,33 +41,36 @@ def sitting_parts(sessions: DataFrame, gap: dt.timedelta = SITTING_GAP) -> DataF
     # A nested function travels with the task by value, so executors need not
     # import this package.
     def revise(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        version, records, times, series = state.get if state.exists else (0, [], [], [])
-        known = dict(zip(records, zip(times, series)))
-        before = len(known)
-        for frame in frames:
-            for record, time, name in zip(frame["record"].tolist(), frame["time"].tolist(), frame["series"]):
-                known.setdefault(record, (time, name))
-        if len(known) == before:
+        version, stored = state.get if state.exists else (0, None)
+        added = pd.concat(list(frames))[["record", "customerNumber", "time", "series"]].drop_duplicates("record")
+        viewings = added
+        if stored is not None:
+            known = pa.ipc.open_stream(stored).read_pandas()
+            added = added[~added["record"].isin(known["record"])]
+            viewings = pd.concat([known, added])
+        if added.empty:
             return
-        state.update((version + 1, list(known), [time for time, _ in known.values()], [name for _, name in known.values()]))
-        parts: list[list] = []
-        for time, name in sorted(known.values(), key=lambda seen: seen[0]):
-            if not parts or time - parts[-1][1] >= micros:
-                parts.append([time, time, 0, set()])
-            parts[-1][1] = time
-            parts[-1][2] += 1
-            parts[-1][3].add(name)
-        rows = [(*key, version + 1, first, last, n, [name for name in names if name is not None]) for first, last, n, names in parts]
-        yield pd.DataFrame(rows, columns=columns)
+        table, packed = pa.Table.from_pandas(viewings, preserve_index=False), pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, table.schema) as writer:
+            writer.write_table(table)
+        state.update((version + 1, packed.getvalue().to_pybytes()))
+        changed = viewings[viewings["customerNumber"].isin(added["customerNumber"])].sort_values(["customerNumber", "time"])
+        customers, times, names = (changed[name].to_numpy() for name in ("customerNumber", "time", "series"))
+        apart = (customers[1:] != customers[:-1]) | (times[1:] - times[:-1] >= micros)
+        starts = np.flatnonzero(np.append(True, apart))
+        ends = np.append(starts[1:], len(times))
+        series = [[name for name in set(names[start:end]) if name is not None] for start, end in zip(starts, ends)]
+        parts = (customers[starts], key[0], version + 1, times[starts], times[ends - 1], ends - starts, series)
+        yield pd.DataFrame(dict(zip(columns, parts)))
 
     started = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', sessionRecordStartTime)")
     # Hashing passes over NULLs, so which values are NULL is hashed as well.
     record = F.xxhash64(*sessions.columns, *(F.col(name).isNull() for name in sessions.columns))
     known = sessions.where(F.col("customerNumber").isNotNull() & F.col("sessionRecordStartTime").isNotNull()).select(
-        "customerNumber", F.unix_date(F.to_date("sessionRecordStartTime")).alias("day"),
-        record.alias("record"), started.alias("time"), F.col("programSeriesName").alias("series"),
+        F.unix_date(F.to_date("sessionRecordStartTime")).alias("day"), F.pmod(F.xxhash64("customerNumber"), F.lit(groups)).alias("customers"),
+        "customerNumber", record.alias("record"), started.alias("time"), F.col("programSeriesName").alias("series"),
     )
-    return known.groupBy("customerNumber", "day").applyInPandasWithState(revise, PARTS_DDL, DAY_DDL, "append", "NoTimeout")
+    return known.groupBy("day", "customers").applyInPandasWithState(revise, PARTS_DDL, DAY_DDL, "append", "NoTimeout")
 
 
 def start_viewing_sittings_stream(
