@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructField
 
+from zonewise.operators.packing import PACKED, packed, text_columns, unpacked
 from zonewise.session import stored
 
 
@@ -54,27 +55,30 @@ def table_diff(left: DataFrame, right: DataFrame, check_nullability: bool = True
 
     Both sides are tagged +1 / -1 and summed per distinct row in a single
     aggregation with map-side partial sums, so a row repeated millions of times
-    is reduced before the shuffle; surplus copies are
-    then generated in blocks of bounded size.
+    is reduced before the shuffle. Text columns are shuffled as one packed text;
+    surplus copies are then generated in blocks of bounded size.
     """
     assert_same_schema(left, right, check_nullability)
     cols = left.columns
     types = {f.name: f.dataType for f in left.schema.fields}
     needs_map_fix = any(isinstance(t, MapType) for t in types.values())
 
+    texts = text_columns(left)
+    others = [c for c in cols if c not in texts]
+
     def tagged(df: DataFrame, weight: int) -> DataFrame:
-        return df.select(*[F.col(c) for c in cols], F.lit(weight).cast("long").alias("__w"))
+        return df.select(*[F.col(c) for c in others], packed(texts), F.lit(weight).cast("long").alias("__w"))
 
     both = tagged(left, 1).unionByName(tagged(right.select(*cols), -1))
     if needs_map_fix:
-        group_cols = [_comparable(F.col(c), types[c]).alias(f"__k_{i}") for i, c in enumerate(cols)]
+        group_cols = [_comparable(F.col(c), types[c]).alias(f"__k_{i}") for i, c in enumerate(others)]
         # Keep one original value per group to return, since entry arrays are not maps.
-        counts = both.groupBy(*group_cols).agg(
-            F.sum("__w").alias("__n"), *[F.first(c).alias(c) for c in cols]
+        counts = both.groupBy(*group_cols, PACKED).agg(
+            F.sum("__w").alias("__n"), *[F.first(c).alias(c) for c in others]
         )
     else:
-        counts = both.groupBy(*cols).agg(F.sum("__w").alias("__n"))
-    surplus = counts.where(F.col("__n") != 0).withColumn("__left", F.abs("__n"))
+        counts = both.groupBy(*others, PACKED).agg(F.sum("__w").alias("__n"))
+    surplus = unpacked(counts.where(F.col("__n") != 0), texts).withColumn("__left", F.abs("__n"))
     # First one row for every block of copies, then the copies of each block.
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("__left") - 1, F.lit(COPIES_AT_ONCE).cast("long")))
     surplus = surplus.withColumn("__done", blocks)
