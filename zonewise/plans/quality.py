@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.cleansing import whole_number
+from zonewise.operators.packing import row_counts
 from zonewise.plans.flights import CLEAN_FLIGHT_TYPES, FLAG_COLUMNS, FREE_TEXT_COLUMNS, flight_date
 from zonewise.sources.schemas import RAW_FLIGHT_COLUMNS
 
@@ -71,7 +72,7 @@ def validate_raw_flights(raw: DataFrame) -> DataFrame:
 
 def dedupe_raw_flights(raw: DataFrame) -> DataFrame:
     """One row per distinct landing row (NULLs equal) with the number of ``copies``."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return row_counts(raw, "copies")
 
 
 def unknown_flight_codes(raw: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
