@@ -193,3 +193,9 @@ def test_queries_write_named_datasets_and_replace_them(spark, tables_root, tmp_o
     dimension = catalog.read(spark, "province_dimension")
     assert keyed.where("province_key IS NOT NULL").join(dimension, "province_key", "left_anti").isEmpty()
     assert "is_belgian_holiday" in zones.master_flights_holidays(spark, root).columns
+
+
+def test_dated_snapshot_writes_rows_where_they_are(spark, tmp_out):
+    # Rows of one date need no shuffle to reach its directory: each of the four tasks writes a file.
+    dated_snapshot(spark.range(0, 40, 1, 4), f"{tmp_out}/dated", dt.date(2024, 1, 1))
+    assert len(glob.glob(f"{tmp_out}/dated/execution_date=2024-01-01/*.parquet")) == 4
