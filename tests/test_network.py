@@ -16,10 +16,12 @@ from zonewise.plans import routes
 from zonewise.plans.carrier_history import load_carrier_snapshots
 from zonewise.plans.delay_summaries import daily_delay_summaries, delay_figures
 from zonewise.plans.flights import carrier_periods, clean_flights, master_flights
+from zonewise.plans.quality import plainly_fit, with_reasons
 from zonewise.plans.refresh import read_master_flights, refresh_master_flights
 from zonewise.queries.flights_sql import CLEAN_FLIGHTS_SQL
 from zonewise.queries.tables import read_input
 from zonewise.sources.catalog import zone_catalog
+from zonewise.sources.schemas import RAW_FLIGHT_COLUMNS, RAW_FLIGHTS_SCHEMA
 
 
 def dijkstra(legs, start):
@@ -178,3 +180,19 @@ def test_refreshed_master_flights_do_not_depend_on_the_order_of_runs(spark, tabl
     assert frames_equal(read_master_flights(spark, catalog), master_flights(clean_flights(both), airports, carrier_periods(carriers)), False)
     refresh_master_flights(spark, catalog, flights=some.limit(3).selectExpr(*(f"IF('{c}' = 'UniqueCarrier', '??', `{c}`) AS `{c}`" for c in some.columns)))
     assert {r[0] for r in read_master_flights(spark, catalog).selectExpr("year(Date)").distinct().collect()} == {2005}
+
+
+def test_reasons_of_unusual_values(spark):
+    usual = {name: "12" for name in RAW_FLIGHT_COLUMNS} | {"Year": "2008", "DayOfWeek": "3", "Cancelled": "0", "Diverted": "1"}
+    # Values made up for the test, with the reasons they give.
+    cases = [
+        ({}, ""), ({"DepTime": None, "Month": None}, ""), ({"ArrDelay": "NA", "Cancelled": "NA"}, ""), ({"ArrDelay": "-7"}, ""),
+        ({"ArrDelay": " +7\n", "Distance": "123456"}, ""), ({"ArrDelay": "40000"}, "ArrDelay"), ({"LateAircraftDelay": "1\u0085"}, "LateAircraftDelay"),
+        ({"DepTime": "1,2"}, "DepTime"), ({"DepTime": "", "Diverted": "2"}, "DepTime,Diverted"), ({"Origin": "x,y", "TailNum": ""}, ""),
+        ({"Month": "2", "DayofMonth": "29"}, ""), ({"Year": "2007", "Month": "2", "DayofMonth": "29"}, "Date"),
+        ({"Month": "4", "DayofMonth": "31"}, "Date"), ({"Month": "4", "DayofMonth": "30"}, ""), ({"Month": "13"}, "Date"), ({"Month": "0"}, "Date"),
+    ]
+    raw = spark.createDataFrame([tuple((usual | odd)[name] for name in RAW_FLIGHT_COLUMNS) for odd, _ in cases], RAW_FLIGHTS_SCHEMA)
+    assert [r.reasons for r in with_reasons(raw).collect()] == [reasons for _, reasons in cases]
+    # One look at the whole row is enough for usual values.
+    assert [r[0] for r in raw.select(plainly_fit(raw)).collect()][:4] == [True, False, True, True]

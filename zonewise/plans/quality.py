@@ -34,13 +34,30 @@ def _no_real_day(raw: DataFrame) -> Column:
     return parts_valid & flight_date(raw).isNull()
 
 
+# A month and day that every year has, and what other typed columns hold in an ordinary row.
+_USUAL_DAY = "(?:(?:[1-9]|1[0-2]),(?:[1-9]|1[0-9]|2[0-8])|(?:[13-9]|1[0-2]),(?:29|30))"
+_USUAL_FLAG, _USUAL_NUMBER = "(?:NA|[01])", "(?:NA|-?[0-9]{1,4})"
+
+
+def plainly_fit(raw: DataFrame) -> Column:
+    """True only for rows without reasons; rows with unusual spellings or days are left undecided.
+
+    One pattern reads all typed columns at once, which costs far less than testing each.
+    """
+    others = [name for name in RAW_FLIGHT_COLUMNS if name not in (*_DATE_PART_TYPES, *FREE_TEXT_COLUMNS)]
+    usual = ["[1-9][0-9]{3}", _USUAL_DAY, "(?:NA|[0-9])", *(_USUAL_FLAG if name in FLAG_COLUMNS else _USUAL_NUMBER for name in others)]
+    values = F.concat_ws(",", *(F.coalesce(raw[name], F.lit("NA")) for name in (*_DATE_PART_TYPES, *others)))
+    return values.rlike("^" + ",".join(usual) + r"\z")
+
+
 def with_reasons(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the columns whose values cleansing would lose, comma-joined, and ``Date`` for a day that isn't real.
 
     Empty for rows that are fit for the clean zone; missing values make no row unfit.
     """
     failed = [F.when(_untypable(name), F.lit(name)) for name in RAW_FLIGHT_COLUMNS]
-    return raw.withColumn("reasons", F.concat_ws(",", *failed, F.when(_no_real_day(raw), F.lit("Date"))))
+    reasons = F.concat_ws(",", *failed, F.when(_no_real_day(raw), F.lit("Date")))
+    return raw.withColumn("reasons", F.when(plainly_fit(raw), F.lit("")).otherwise(reasons))
 
 
 def validate_raw_flights(raw: DataFrame) -> DataFrame:
