@@ -182,6 +182,15 @@ def test_refreshed_master_flights_do_not_depend_on_the_order_of_runs(spark, tabl
     assert {r[0] for r in read_master_flights(spark, catalog).selectExpr("year(Date)").distinct().collect()} == {2005}
 
 
+def test_one_delivered_year_is_written_by_all_its_tasks(spark, tables_root, tmp_out):
+    root = f"{tables_root}/sf0.001"
+    catalog = zone_catalog(tmp_out)
+    catalog.write(read_input(spark, root, "raw_airports"), "clean_airports")
+    year = read_input(spark, root, "raw_flights").where("Year = '2006'").repartition(4)
+    refresh_master_flights(spark, catalog, flights=year, carriers=read_input(spark, root, "raw_carriers"))
+    assert len(catalog.read(spark, "clean_flights_by_year").inputFiles()) == 4
+
+
 def test_reasons_of_unusual_values(spark):
     usual = {name: "12" for name in RAW_FLIGHT_COLUMNS} | {"Year": "2008", "DayOfWeek": "3", "Cancelled": "0", "Diverted": "1"}
     # Values made up for the test, with the reasons they give.

@@ -26,7 +26,7 @@ def refresh_master_flights(
         catalog.write(carriers.select("Code", "Description"), "clean_carriers")
     if flights is not None:
         typed = flights.select(*clean_flight_columns(flights), whole_number("Year", "smallint").cast("int").alias("flight_year"))
-        catalog.write(typed.hint("rebalance", "flight_year"), "clean_flights_by_year", **REPLACE_YEARS)
+        catalog.write(typed, "clean_flights_by_year", **REPLACE_YEARS)
     if not catalog.exists(spark, "clean_flights_by_year"):
         return
     stored = catalog.read(spark, "clean_flights_by_year")
@@ -37,8 +37,7 @@ def refresh_master_flights(
     # A year that lost its last flight keeps one unlisted row, so that its old flights are replaced.
     listed = master.select("*", F.lit(True).alias("listed"), F.year("Date").alias("flight_year"))
     years = stored.select("flight_year").distinct().select(F.lit(False).alias("listed"), "flight_year")
-    written = listed.unionByName(years, allowMissingColumns=True).hint("rebalance", "flight_year")
-    catalog.write(written, "master_flights_by_year", **REPLACE_YEARS)
+    catalog.write(listed.unionByName(years, allowMissingColumns=True), "master_flights_by_year", **REPLACE_YEARS)
 
 
 def read_master_flights(spark: SparkSession, catalog: Catalog) -> DataFrame:
