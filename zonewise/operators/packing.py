@@ -45,8 +45,10 @@ def unpacked(df: DataFrame, names: Sequence[str]) -> DataFrame:
         plain = _replaced(_replaced(c, ESCAPE + "s", SEPARATOR), ESCAPE + "e", ESCAPE)
         return F.when(c != ESCAPE + "n", plain)
 
-    values = df.withColumn(PACKED, F.split(PACKED, SEPARATOR))
-    return values.select("*", *(value(F.col(PACKED)[i]).alias(name) for i, name in enumerate(names))).drop(PACKED)
+    # Most rows hold no escape sign, so their values are taken as they are.
+    parts = F.split(PACKED, SEPARATOR)
+    values = df.withColumn(PACKED, F.when(F.contains(F.col(PACKED), F.lit(ESCAPE)), F.transform(parts, value)).otherwise(parts))
+    return values.select("*", *(F.col(PACKED)[i].alias(name) for i, name in enumerate(names))).drop(PACKED)
 
 
 def row_counts(df: DataFrame, count: str) -> DataFrame:
