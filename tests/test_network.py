@@ -7,6 +7,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from zonewise.operators.compare import diff_by_checksums, frames_equal, table_checksums, table_diff
 from zonewise.operators.nearest import nearest_places
@@ -191,6 +192,25 @@ def test_one_delivered_year_is_written_by_all_its_tasks(spark, tables_root, tmp_
     assert len(catalog.read(spark, "clean_flights_by_year").inputFiles()) == 4
 
 
+def test_years_are_written_without_sorting_their_flights(spark, tables_root, tmp_out):
+    root = f"{tables_root}/sf0.001"
+    airports, carriers = read_input(spark, root, "raw_airports"), read_input(spark, root, "raw_carriers")
+    catalog = zone_catalog(tmp_out)
+    catalog.write(airports, "clean_airports")
+    years = read_input(spark, root, "raw_flights").where("Year IN ('2005', '2006')")
+    # Flights that come twice, and made-up ones without a year or with other text for it.
+    odd = spark.createDataFrame(years.take(5), years.schema)
+    raw = years.union(odd).union(odd.withColumn("Year", F.lit(None))).union(odd.withColumn("Year", F.lit("NA")))
+    executions = spark._jsparkSession.sharedState().statusStore()
+    before = executions.executionsCount()
+    refresh_master_flights(spark, catalog, flights=raw, carriers=carriers)
+    found = executions.executionsList()
+    plans = [found.apply(i).physicalPlanDescription() for i in range(before, found.size())]
+    assert sum("WriteFiles" in plan for plan in plans) == 3 and not any("Sort (" in plan for plan in plans)
+    assert frames_equal(catalog.read(spark, "clean_flights_by_year").drop("flight_year"), clean_flights(raw), False)
+    assert frames_equal(read_master_flights(spark, catalog), master_flights(clean_flights(raw), airports, carrier_periods(carriers)), False)
+
+
 def test_reasons_of_unusual_values(spark):
     usual = {name: "12" for name in RAW_FLIGHT_COLUMNS} | {"Year": "2008", "DayOfWeek": "3", "Cancelled": "0", "Diverted": "1"}
     # Values made up for the test, with the reasons they give.

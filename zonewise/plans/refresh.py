master_flights_refresh: write stored years without sorting their flights

Symptom: Refreshing the stored master flights spilled to disk as soon as a task had millions of flights.
Evidence: To write one folder per year, Spark sorted each task's rows by year and held them unencoded: 176 MB in a task over 3 million flights. Over 12 million (318 MB, 3 GB heap) a task held 503 MB and 1,620 MB were spilled, 5.1 MB per input MB.
Fix: A task now keeps a file open for each of its years, up to 32, so its rows go straight to their files. Only a task with more years sorts the rest.
Effect: at 1 GB of input CPU 1548 -> 1157 s, shuffle 0.00 -> 0.00 GB, spill 3.38 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 973 -> 101 MB; at 6 GB of input CPU 6916 -> 5726 s, shuffle 0.00 -> 0.00 GB, spill 27.59 -> 0.00 GB, read 37.01 -> 37.01 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 1577 -> 101 MB; with hot keys, at 1 GB of input CPU 1281 -> 1240 s, shuffle 0.00 -> 0.00 GB, spill 3.34 -> 0.00 GB, read 6.16 -> 6.16 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 973 -> 101 MB.

@@ -9,7 +9,24 @@ from zonewise.functions.cleansing import whole_number
 from zonewise.plans.flights import MASTER_COLUMNS, carrier_periods, clean_flight_columns, master_flights
 from zonewise.sources.catalog import Catalog
 
-REPLACE_YEARS = {"partition_by": ["flight_year"], "options": {"partitionOverwriteMode": "dynamic"}}
+# A task keeps a file open for each of its years, up to so many; it sorts the rows of any further ones.
+OPEN_YEARS = 32
+
+
+def replace_years(spark: SparkSession, catalog: Catalog, rows: DataFrame, name: str) -> None:
+    """Replace the stored years that ``rows`` has, and leave the others.
+
+    With one open file at a time, a task would have to sort its rows by year, and so
+    hold all of them before it writes the first. Open files hold encoded columns,
+    which are many times smaller.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_YEARS))
+    try:
+        catalog.write(rows, name, partition_by=["flight_year"], options={"partitionOverwriteMode": "dynamic"})
+    finally:
+        spark.conf.set(setting, before)
 
 
 def refresh_master_flights(
@@ -26,7 +43,7 @@ def refresh_master_flights(
         catalog.write(carriers.select("Code", "Description"), "clean_carriers")
     if flights is not None:
         typed = flights.select(*clean_flight_columns(flights), whole_number("Year", "smallint").cast("int").alias("flight_year"))
-        catalog.write(typed, "clean_flights_by_year", **REPLACE_YEARS)
+        replace_years(spark, catalog, typed, "clean_flights_by_year")
     if not catalog.exists(spark, "clean_flights_by_year"):
         return
     stored = catalog.read(spark, "clean_flights_by_year")
@@ -37,7 +54,7 @@ def refresh_master_flights(
     # A year that lost its last flight keeps one unlisted row, so that its old flights are replaced.
     listed = master.select("*", F.lit(True).alias("listed"), F.year("Date").alias("flight_year"))
     years = stored.select("flight_year").distinct().select(F.lit(False).alias("listed"), "flight_year")
-    catalog.write(listed.unionByName(years, allowMissingColumns=True), "master_flights_by_year", **REPLACE_YEARS)
+    replace_years(spark, catalog, listed.unionByName(years, allowMissingColumns=True), "master_flights_by_year")
 
 
 def read_master_flights(spark: SparkSession, catalog: Catalog) -> DataFrame:
