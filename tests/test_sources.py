@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonewise.operators.compare import frames_equal
-from zonewise.plans.zones import run_flight_zones
+from zonewise.plans.flights import clean_flights
+from zonewise.plans.zones import dated_clean_flights_job, run_flight_zones
 from zonewise.queries.tables import read_input
-from zonewise.sources.catalog import DatasetLink, UnknownDatasetError, zone_catalog
+from zonewise.sources.catalog import DatasetLink, UnknownDatasetError, table_catalog, zone_catalog
 from zonewise.sources.files import (
     compressed_csv_scan,
     convert_format,
@@ -199,3 +200,23 @@ def test_dated_snapshot_writes_rows_where_they_are(spark, tmp_out):
     # Rows of one date need no shuffle to reach its directory: each of the four tasks writes a file.
     dated_snapshot(spark.range(0, 40, 1, 4), f"{tmp_out}/dated", dt.date(2024, 1, 1))
     assert len(glob.glob(f"{tmp_out}/dated/execution_date=2024-01-01/*.parquet")) == 4
+
+
+def test_flights_of_several_dates_are_typed_once(spark, tables_root, tmp_out):
+    some = read_input(spark, f"{tables_root}/sf0.001", "raw_flights").limit(50)
+    # Flights that come twice, and made-up ones with nothing but a carrier.
+    odd = some.select(*(F.when(F.lit(name == "UniqueCarrier"), F.col(name)).alias(name) for name in some.columns))
+    some.union(some.limit(5)).union(odd).write.parquet(f"{tmp_out}/raw_flights.parquet")
+    catalog = table_catalog(tmp_out, ["raw_flights"])
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    executions = spark._jsparkSession.sharedState().statusStore()
+    before = executions.executionsCount()
+    dated_clean_flights_job(spark, catalog, f"{tmp_out}/dated", first, second, first)
+    found = executions.executionsList()
+    writes = [plan for i in range(before, found.size()) if "WriteFiles" in (plan := found.apply(i).physicalPlanDescription())]
+    assert len(writes) == 3 and all("InMemoryTableScan" in plan for plan in writes)
+    clean = clean_flights(catalog.read(spark, "raw_flights"))
+    assert not clean.storageLevel.useDisk
+    written = spark.read.parquet(f"{tmp_out}/dated")
+    for date in (first, second):
+        assert frames_equal(written.where(F.col("execution_date") == date).drop("execution_date"), clean, False)

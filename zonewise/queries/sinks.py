@@ -56,6 +56,5 @@ def flights_dated_snapshot(spark: SparkSession, root: str, dates=("2024-01-01",
     """
     path = work_path(spark, "dated-flights")
     catalog = table_catalog(root, INPUT_TABLES)
-    for day in dates:
-        dated_clean_flights_job(spark, catalog, path, dt.date.fromisoformat(day))
+    dated_clean_flights_job(spark, catalog, path, *map(dt.date.fromisoformat, dates))
     return spark.read.parquet(path)
